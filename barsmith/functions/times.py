@@ -19,9 +19,11 @@ def parse_bar_time(text: Column) -> Column:
 
 
 def ntz_literal(value: dt.datetime | str) -> Column:
+    """A naive wall-clock literal, independent of any zone setting."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    text = value.replace(tzinfo=None).isoformat(sep=" ")
+    return F.expr(f"TIMESTAMP_NTZ'{text}'")
 
 
 def days_before(ts: Column, days: int) -> Column:
