@@ -55,26 +55,25 @@ def _symbols(rows: DataFrame) -> list[str]:
     return sorted(r["symbol"] for r in rows.select("symbol").distinct().collect())
 
 
-def train_per_symbol(
+def fit_per_symbol(
     train: DataFrame,
-    model_root: str,
     seed: int = 42,
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     parallelism: int = 4,
-) -> dict[str, str]:
-    """Fit and save one forest per symbol of ``train``; returns symbol ->
-    model path. ``train`` holds the five features and ``label``."""
+) -> dict[str, PipelineModel]:
+    """Fit one forest per symbol of ``train`` (five features and ``label``).
+
+    The training set is cached once; fits run concurrently from a bounded
+    thread pool, each reading only its symbol's rows.
+    """
     cached = train.select("symbol", *FEATURES, LABEL).persist()
     try:
         symbols = _symbols(cached)
         pipeline = forest_pipeline(seed, num_trees, max_depth)
 
-        def fit(symbol: str) -> tuple[str, str]:
-            model = pipeline.fit(cached.where(F.col("symbol") == F.lit(symbol)))
-            path = model_path(model_root, symbol)
-            model.write().overwrite().save(path)
-            return symbol, path
+        def fit(symbol: str) -> tuple[str, PipelineModel]:
+            return symbol, pipeline.fit(cached.where(F.col("symbol") == F.lit(symbol)))
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             return dict(pool.map(fit, symbols))
@@ -82,6 +81,28 @@ def train_per_symbol(
         cached.unpersist()
 
 
+def save_models(models: dict[str, PipelineModel], model_root: str) -> dict[str, str]:
+    """Save each model under its symbol's path, overwriting; symbol -> path."""
+    paths = {}
+    for symbol, model in models.items():
+        path = model_path(model_root, symbol)
+        model.write().overwrite().save(path)
+        paths[symbol] = path
+    return paths
+
+
+def train_per_symbol(
+    train: DataFrame,
+    model_root: str,
+    seed: int = 42,
+    num_trees: int = NUM_TREES,
+    max_depth: int = MAX_DEPTH,
+    parallelism: int = 4,
+) -> dict[str, str]:
+    """Fit and save one forest per symbol; returns symbol -> model path."""
+    return save_models(fit_per_symbol(train, seed, num_trees, max_depth, parallelism), model_root)
+
+
 def load_models(paths: dict[str, str]) -> dict[str, PipelineModel]:
     return {symbol: PipelineModel.load(path) for symbol, path in paths.items()}
 

@@ -109,18 +109,12 @@ def model_round_trip(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     """Fit each model, save it, save again (overwrite), reload it, and score
     the symbol's training rows with both: the largest difference is 0."""
     split = X.split_shuffled(X.training_rows(_history(spark, data_dir)), seed).persist()
-    train = split.where(~F.col("is_test"))
+    fitted = forest.fit_per_symbol(split.where(~F.col("is_test")), seed=seed)
     root = run_folder(spark, "models")
-    fitted = {}
-    pipeline = forest.forest_pipeline(seed)
-    for symbol in sorted(r["symbol"] for r in train.select("symbol").distinct().collect()):
-        model = pipeline.fit(train.where(F.col("symbol") == F.lit(symbol)))
-        path = forest.model_path(root, symbol)
-        model.write().overwrite().save(path)
-        model.write().overwrite().save(path)
-        fitted[symbol] = (model, path)
-    in_memory = forest.score(split, {s: m for s, (m, _) in fitted.items()}, output="_a")
-    reloaded = forest.score(split, forest.load_models({s: p for s, (_, p) in fitted.items()}), output="_b")
+    forest.save_models(fitted, root)
+    paths = forest.save_models(fitted, root)
+    in_memory = forest.score(split, fitted, output="_a")
+    reloaded = forest.score(split, forest.load_models(paths), output="_b")
     both = in_memory.select("symbol", "window_start", "_a").join(
         reloaded.select("symbol", "window_start", "_b"), ["symbol", "window_start"]
     )
