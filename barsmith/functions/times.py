@@ -32,8 +32,15 @@ def days_before(ts: Column, days: int) -> Column:
 
 
 def wall_micros(ts: Column) -> Column:
-    """Microseconds of a naive timestamp since 1970-01-01 00:00:00 (zone free)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+    """Microseconds of a naive timestamp since 1970-01-01 00:00:00.
+
+    Built from the calendar fields of the naive value, so no session zone
+    enters the computation.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long")
+    micros_of_minute = (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return (days * 86_400 + seconds) * 1_000_000 + micros_of_minute
 
 
 def to_instant(ts: Column) -> Column:
@@ -46,10 +53,11 @@ def to_instant(ts: Column) -> Column:
 
 
 def to_wall_clock(instant: Column) -> Column:
-    """Inverse of :func:`to_instant`."""
+    """Inverse of :func:`to_instant`: the UTC reading of an instant, as a
+    naive timestamp (pure microsecond arithmetic, no zone)."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
 def day_of(ts: Column) -> Column:
     """Calendar day of a naive timestamp as whole days since 1970-01-01."""
-    return F.floor(wall_micros(ts) / F.lit(86_400_000_000)).cast("long")
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
