@@ -52,4 +52,8 @@ def stream_messages(spark: SparkSession, source: str, kafka_options: dict[str, s
     reader = spark.readStream.schema(MESSAGE_TABLE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if source.endswith(".parquet"):
+        # A single table file: stream its folder, filtered to that file.
+        folder, _, name = source.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
