@@ -11,7 +11,7 @@ from barsmith.sources.tables import read_table
 EXAMPLE_QUERY = """
 SELECT store, symbol, count(*) AS stored_rows, max(batch_id) AS latest_batch
 FROM processed_windows
-WHERE window_start >= :since
+WHERE window_start >= CAST(:since AS TIMESTAMP_NTZ)
 GROUP BY store, symbol
 """
 EXAMPLE_PARAMS = {"since": "2025-02-13 00:00:00"}
@@ -29,11 +29,10 @@ def adhoc_sql(
     query: str = EXAMPLE_QUERY,
     params: dict | None = None,
 ) -> DataFrame:
-    """Run ``query`` (Spark SQL) with named parameters bound, over the raw
-    and processed tables. A statement without rows returns an empty result.
-    Parameters are bound, never spliced into the text."""
+    """Run ``query`` (Spark SQL) over the raw and processed tables with its
+    named parameters bound, never spliced into the text. A statement
+    without rows returns an empty result."""
     register_tables(spark, data_dir)
-    bound = EXAMPLE_PARAMS if params is None and query is EXAMPLE_QUERY else (params or {})
-    if query is EXAMPLE_QUERY:
-        bound = {"since": spark.sql("SELECT TIMESTAMP_NTZ'2025-02-13 00:00:00' AS t").first()["t"]}
-    return spark.sql(query, args=bound)
+    if params is None:
+        params = EXAMPLE_PARAMS if query == EXAMPLE_QUERY else {}
+    return spark.sql(query, args=params)
