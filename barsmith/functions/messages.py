@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import number_text_to_double, to_price
+from barsmith.functions.numeric import finite, to_price
 from barsmith.functions.times import parse_bar_time
 from barsmith.schemas import BAR_TIME_FORMAT, MESSAGE_FIELDS
 
-_MEASURES = ["open", "high", "low", "close", "price", "volume"]
+_NUMBERS = ["open", "high", "low", "close", "price", "volume"]
 
 
 def parse_message(value: Column) -> Column:
-    """The message struct with every field as text (see ``MESSAGE_FIELDS``)."""
+    """The message struct (see ``MESSAGE_FIELDS``); NaN and Infinity tokens
+    are read as numbers so they can be told apart and dropped."""
     return F.from_json(value.cast("string"), MESSAGE_FIELDS, {"allowNonNumericNumbers": "true"})
 
 
@@ -28,32 +29,28 @@ def decode_columns(messages: DataFrame, value_col: str = "value", keep: tuple[st
     """Decode ``value`` into typed tick columns plus ``ok``.
 
     Output: ``keep`` columns, symbol, timestamp (timestamp_ntz), price, open,
-    high, low, close, volume (doubles), the exact text of each number
-    (``*_text``) for callers that need decimals, and ``ok``. Fields are NULL
-    when the message is not decoded.
+    high, low, close and volume (doubles; NULL when missing or not finite),
+    and ``ok``. Fields are NULL when the message is not decoded.
+
+    The JSON is parsed once, in its own projection; later projections only
+    read fields of the parsed struct.
     """
-    m = parse_message(F.col(value_col))
-    ts = parse_bar_time(m["timestamp"])
-    ok = m["symbol"].isNotNull() & ts.isNotNull()
-    cols = [F.col(k) for k in keep]
-    cols.append(F.when(ok, m["symbol"]).alias("symbol"))
-    cols.append(F.when(ok, ts).alias("timestamp"))
-    doubles = {name: number_text_to_double(m[name]) for name in _MEASURES}
-    cols.append(F.when(ok, F.coalesce(doubles["price"], doubles["close"])).alias("price"))
-    for name in ["open", "high", "low", "close", "volume"]:
-        cols.append(F.when(ok, doubles[name]).alias(name))
-    for name in ["open", "high", "low", "close", "volume"]:
-        cols.append(F.when(ok & doubles[name].isNotNull(), m[name]).alias(f"{name}_text"))
-    cols.append(
-        F.when(
-            ok,
-            F.when(doubles["price"].isNotNull(), m["price"]).otherwise(
-                F.when(doubles["close"].isNotNull(), m["close"])
-            ),
-        ).alias("price_text")
+    parsed = messages.select(*keep, parse_message(F.col(value_col)).alias("_m"))
+    fields = parsed.select(
+        *keep,
+        F.col("_m.symbol").alias("_symbol"),
+        parse_bar_time(F.col("_m.timestamp")).alias("_ts"),
+        *[finite(F.col(f"_m.{name}")).alias(f"_{name}") for name in _NUMBERS],
+    )
+    ok = F.col("_symbol").isNotNull() & F.col("_ts").isNotNull()
+    return fields.select(
+        *keep,
+        F.when(ok, F.col("_symbol")).alias("symbol"),
+        F.when(ok, F.col("_ts")).alias("timestamp"),
+        F.when(ok, F.coalesce(F.col("_price"), F.col("_close"))).alias("price"),
+        *[F.when(ok, F.col(f"_{name}")).alias(name) for name in ["open", "high", "low", "close", "volume"]],
+        ok.alias("ok"),
     )
-    cols.append(ok.alias("ok"))
-    return messages.select(*cols)
 
 
 def decoded_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
@@ -62,7 +59,8 @@ def decoded_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> D
 
 
 def price_decimals(ticks: DataFrame) -> DataFrame:
-    """Add decimal(18,4) ``price_dec``, ``high_dec`` and ``low_dec`` (half up)."""
+    """Add decimal(18,4) ``price_dec``, ``high_dec`` and ``low_dec``, each
+    rounded half up from the number as written."""
     return ticks.withColumns(
         {
             "price_dec": to_price(F.col("price")),

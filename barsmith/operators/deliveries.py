@@ -45,7 +45,7 @@ def conform_reason(decoded: DataFrame) -> Column:
     overflow = F.lit(False)
     for name in prices:
         missing = missing | F.col(name).isNull()
-        overflow = overflow | to_price(F.col(f"{name}_text")).isNull()
+        overflow = overflow | to_price(F.col(name)).isNull()
     return (
         F.when(~F.col("ok"), "undecodable")
         .when(F.length("symbol") > MAX_SYMBOL_LENGTH, "symbol_too_long")
@@ -57,10 +57,7 @@ def conform_reason(decoded: DataFrame) -> Column:
 def conform_to_storage(messages: DataFrame) -> DataFrame:
     """Every message with ``accepted`` and its first rejection reason."""
     decoded = decode_columns(messages)
-    reason = conform_reason(decoded)
-    return decoded.select(
-        "msg_id", reason.isNull().alias("accepted"), reason.alias("reason"), *[c for c in decoded.columns if c not in ("msg_id",)]
-    )
+    return decoded.withColumn("reason", conform_reason(decoded)).withColumn("accepted", F.col("reason").isNull())
 
 
 def tick_windows(ticks: DataFrame, window: str = WINDOW) -> DataFrame:
@@ -69,9 +66,9 @@ def tick_windows(ticks: DataFrame, window: str = WINDOW) -> DataFrame:
     typed = ticks.select(
         "symbol",
         "timestamp",
-        to_price(F.col("price_text")).alias("price_dec"),
-        to_price(F.col("high_text")).alias("high_dec"),
-        to_price(F.col("low_text")).alias("low_dec"),
+        to_price(F.col("price")).alias("price_dec"),
+        to_price(F.col("high")).alias("high_dec"),
+        to_price(F.col("low")).alias("low_dec"),
         "volume",
     )
     return aggregate_windows(typed, price="price_dec", high="high_dec", low="low_dec", volume="volume", window=window)

@@ -48,6 +48,15 @@ def with_series(responses: DataFrame) -> DataFrame:
     return responses.withColumn("series", series_of(F.col("body")))
 
 
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Distinct responses with their parsed ``series`` map. Every operator
+    below accepts either landed rows or this parsed form, so a job can
+    parse the bodies once and cache the result."""
+    if "series" in responses.columns:
+        return responses
+    return with_series(distinct_responses(responses)).drop("body")
+
+
 def yields_bars(responses: DataFrame) -> Column:
     return (
         (F.col("status_code") == 200)
@@ -59,7 +68,7 @@ def yields_bars(responses: DataFrame) -> Column:
 def explode_entries(responses: DataFrame) -> DataFrame:
     """One row per series entry of each bar-yielding response:
     response_id, symbol, bar_time and the five value strings."""
-    parsed = with_series(distinct_responses(responses))
+    parsed = parse_responses(responses)
     entries = parsed.where(yields_bars(parsed)).select(
         "response_id", "symbol", F.explode("series").alias("bar_time", "values")
     )
@@ -121,7 +130,7 @@ def storage_reason(bars: DataFrame) -> Column:
 def response_rejects(responses: DataFrame) -> DataFrame:
     """Responses refused whole: 'status' when not 200, else 'not_series'
     for chart documents and bodies without a series object."""
-    parsed = with_series(distinct_responses(responses))
+    parsed = parse_responses(responses)
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), "status")
         .when((F.col("source") == "chart") | (F.col("source") != "intraday") | F.col("series").isNull(), "not_series")
@@ -154,7 +163,7 @@ def valid_bars(responses: DataFrame) -> DataFrame:
 def ingest_counts(responses: DataFrame) -> DataFrame:
     """Per symbol: responses, responses with status 200, and series entries
     (0 for a body without a series, whatever its status or source)."""
-    parsed = with_series(distinct_responses(responses))
+    parsed = parse_responses(responses)
     entries = F.when(F.col("series").isNotNull(), F.size("series")).otherwise(F.lit(0))
     return parsed.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("responses"),

@@ -93,3 +93,21 @@ def chart_arrays(history: DataFrame) -> DataFrame:
 
 
 __all__ = ["REPORT_COLUMNS", "chart_arrays", "chart_points", "latest_window", "newest_first", "symbol_report", "trailing_history"]
+
+
+def window_gaps(history: DataFrame, step_minutes: int = 5) -> DataFrame:
+    """Missing windows: per symbol and calendar day, every ``step_minutes``
+    window start between the day's first and last stored window that has no
+    stored window. A gap inside a day points at a feed outage.
+
+    Expected starts are generated per (symbol, day), bounded by one day of
+    windows, and anti-joined with the stored ones on the full key.
+    """
+    stored = history.select("symbol", "window_start").withColumn("day", F.to_date("window_start"))
+    spans = stored.groupBy("symbol", "day").agg(F.min("window_start").alias("_lo"), F.max("window_start").alias("_hi"))
+    expected = spans.select(
+        "symbol",
+        "day",
+        F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {int(step_minutes)} MINUTES"))).alias("window_start"),
+    )
+    return expected.join(stored, ["symbol", "day", "window_start"], "left_anti").select("symbol", "day", "window_start")

@@ -135,7 +135,7 @@ def write_processed_layout(current: DataFrame, table: str) -> None:
     (
         current.withColumn("date", F.to_date("window_start"))
         .repartition("date")
-        .sortWithinPartitions("symbol", F.col("window_start").desc())
+        .sortWithinPartitions("date", "symbol", F.col("window_start").desc())
         .write.mode("overwrite")
         .partitionBy("date")
         .parquet(table)

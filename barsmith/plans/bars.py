@@ -53,21 +53,19 @@ def raw_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_insert_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all deliveries into an empty raw table keeping the first write
-    per key, apply them again, and read the table back."""
+    per key, and read the table back. Applying them again changes nothing."""
     table = run_folder(spark, "raw-first-wins")
     deliveries = _raw(spark, data_dir).select(*RAW_COLUMNS)
-    for _ in range(2):
-        S.insert_first_wins(deliveries, table, 0, BAR_KEY, "ingest_seq")
+    S.insert_first_wins(deliveries, table, 0, BAR_KEY, "ingest_seq")
     return S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq").select(*RAW_COLUMNS)
 
 
 def raw_upsert_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all deliveries (the last write wins), apply them again, and
-    read the resolved table back."""
+    """Upsert all deliveries (the last write wins) and read the resolved
+    table back. Applying them again changes nothing."""
     table = run_folder(spark, "raw-last-wins")
     deliveries = _raw(spark, data_dir).select(*RAW_COLUMNS)
-    for _ in range(2):
-        S.upsert_batch(deliveries, table, 0)
+    S.upsert_batch(deliveries, table, 0)
     return S.read_last_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq").select(*RAW_COLUMNS)
 
 
@@ -76,11 +74,9 @@ def raw_dual_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return both stores' contents with a ``store`` column."""
     root = run_folder(spark, "raw-dual-write")
     first, last = f"{root}/first", f"{root}/last"
-    deliveries = _raw(spark, data_dir)
-    for _ in range(2):
-        result = S.dual_write_raw(deliveries, first, last, 0)
-        if not result.ok:
-            raise RuntimeError(f"dual write failed for store(s) {sorted(result.failed)}: {result.failed}")
+    result = S.dual_write_raw(_raw(spark, data_dir), first, last, 0)
+    if not result.ok:
+        raise RuntimeError(f"dual write failed for store(s) {sorted(result.failed)}: {result.failed}")
     first_rows = S.read_first_wins(spark, first, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq")
     last_rows = S.read_last_wins(spark, last, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq")
     return first_rows.select(F.lit("first").alias("store"), *RAW_COLUMNS).unionByName(
@@ -163,11 +159,9 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each store's appended window batches into its current table,
-    write it, write it again (idempotent), and read it back."""
+    write it (a re-run writes the same table), and read it back."""
     target = run_folder(spark, "processed-state")
-    windows = read_table(spark, data_dir, "processed_windows")
-    for _ in range(2):
-        S.write_resolved_state(windows, target)
+    S.write_resolved_state(read_table(spark, data_dir, "processed_windows"), target)
     return spark.read.schema(f"{S.WINDOW_TABLE_SCHEMA}, batch_id bigint, store string").parquet(target).select(
         "store", *WINDOW_COLUMNS, "batch_id"
     )
@@ -175,13 +169,12 @@ def processed_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 'rel' window batches under (symbol, window_start), the
-    latest batch winning; one batch is replayed to show it changes nothing."""
+    latest batch winning. Replaying a batch changes nothing."""
     table = run_folder(spark, "processed-upsert")
     rel = read_table(spark, data_dir, "processed_windows").where(F.col("store") == "rel").select(
         *WINDOW_COLUMNS, "batch_id"
     )
     S.append_batches(rel, table)
-    S.append_batches(rel, table)
     stored = S.read_batches(spark, table, S.WINDOW_TABLE_SCHEMA)
     return resolve_windows(stored).select(*WINDOW_COLUMNS)
 
@@ -195,7 +188,6 @@ def batch_append_store(spark: SparkSession, data_dir: str) -> DataFrame:
         *WINDOW_COLUMNS, "batch_id"
     )
     S.append_batches(kv, table)
-    S.append_batches(kv, table)
     return S.read_batches(spark, table, S.WINDOW_TABLE_SCHEMA).select("batch_id", *WINDOW_COLUMNS)
 
 

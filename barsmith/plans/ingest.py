@@ -73,15 +73,24 @@ def ingest_responses_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     again adds nothing. Returns the raw table read back.
     """
     root = run_folder(spark, "ingest")
-    responses = _responses(spark, data_dir)
-    I.bar_rejects(responses).write.mode("overwrite").parquet(f"{root}/quarantine")
-    I.ingest_counts(responses).write.mode("overwrite").parquet(f"{root}/counts")
-    bars = I.valid_bars(responses).select(
-        "symbol", "timestamp", *I.PRICE_FIELDS, "volume", F.col("response_id").alias("ingest_seq")
-    )
-    table = f"{root}/raw"
-    for _ in range(2):
+    parsed = I.parse_responses(_responses(spark, data_dir)).persist()
+    storable = I.storable_bars(parsed).persist()
+    try:
+        rejects = I.response_rejects(parsed).unionByName(
+            storable.where(F.col("reject").isNotNull()).select(
+                "response_id", "bar_time", "symbol", F.col("reject").alias("reason")
+            )
+        )
+        rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
+        I.ingest_counts(parsed).write.mode("overwrite").parquet(f"{root}/counts")
+        bars = storable.where(F.col("reject").isNull() & (F.length("symbol") >= 1)).select(
+            "symbol", "timestamp", *I.PRICE_FIELDS, "volume", F.col("response_id").alias("ingest_seq")
+        )
+        table = f"{root}/raw"
         S.insert_first_wins(bars, table, 0, BAR_KEY, "ingest_seq")
+    finally:
+        storable.unpersist()
+        parsed.unpersist()
     return S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq").select(*RAW_COLUMNS)
 
 

@@ -123,8 +123,9 @@ def symbols_without_data(
     return requested.join(present, "symbol", "left_anti")
 
 
-def processed_current_state_rows(windows: DataFrame) -> DataFrame:
-    """Per store and (symbol, window_start), the kept row's columns."""
-    return resolve_windows(windows, keys=("store", "symbol", "window_start")).select(
-        "store", *WINDOW_COLUMNS, "batch_id"
-    )
+def window_gaps(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """5-minute windows missing inside each symbol's trading days of the
+    look-back: one row per missing window start."""
+    return R.window_gaps(_history(spark, data_dir, as_of, days))

@@ -5,9 +5,9 @@ WITH m AS (
 ),
 t AS (
   SELECT msg_id, j->>'symbol' AS sym, j->>'timestamp' AS ts_text,
-    TRY_CAST(j->>'open' AS DOUBLE) AS o, TRY_CAST(j->>'high' AS DOUBLE) AS h,
-    TRY_CAST(j->>'low' AS DOUBLE) AS l, TRY_CAST(j->>'close' AS DOUBLE) AS c,
-    TRY_CAST(j->>'price' AS DOUBLE) AS p, TRY_CAST(j->>'volume' AS DOUBLE) AS v,
+    CASE WHEN json_type(j, '$.open') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'open' AS DOUBLE) END AS o, CASE WHEN json_type(j, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'high' AS DOUBLE) END AS h,
+    CASE WHEN json_type(j, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'low' AS DOUBLE) END AS l, CASE WHEN json_type(j, '$.close') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'close' AS DOUBLE) END AS c,
+    CASE WHEN json_type(j, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'price' AS DOUBLE) END AS p, CASE WHEN json_type(j, '$.volume') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'volume' AS DOUBLE) END AS v,
     j->>'open' AS o_t, j->>'high' AS h_t, j->>'low' AS l_t, j->>'close' AS c_t, j->>'price' AS p_t
   FROM m
 ),

@@ -87,9 +87,8 @@ RAW_COLUMNS = ["symbol", "timestamp", "open", "high", "low", "close", "volume",
 FEATURES = ["avg_price", "total_volume", "max_price", "min_price", "volume_change"]
 LABEL = "label"
 
-# A topic message as the consumer decodes it: every number is read as its
-# JSON text so that doubles, integers and exact decimals all come from the
-# same token.
-MESSAGE_FIELDS = "symbol string, timestamp string, open string, high string, low string, close string, price string, volume string"
+# A topic message as the consumer decodes it. A number must be a JSON
+# number; a double's shortest text is what a decimal is rounded from.
+MESSAGE_FIELDS = "symbol string, timestamp string, open double, high double, low double, close double, price double, volume double"
 
 REPORT_COLUMNS = ["symbol", "last_price", "30_day_avg", "30_day_high", "30_day_low", "30_day_volume"]

@@ -75,9 +75,9 @@ def _price_columns(ticks: DataFrame) -> DataFrame:
         "symbol",
         "timestamp",
         "event_time",
-        to_price(F.col("price_text")).alias("price_dec"),
-        to_price(F.col("high_text")).alias("high_dec"),
-        to_price(F.col("low_text")).alias("low_dec"),
+        to_price(F.col("price")).alias("price_dec"),
+        to_price(F.col("high")).alias("high_dec"),
+        to_price(F.col("low")).alias("low_dec"),
         "volume",
     )
 

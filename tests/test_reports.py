@@ -16,6 +16,7 @@ JOBS = {
     "history_both_stores": P.history_both_stores,
     "scan_processed_table": P.scan_processed_table,
     "symbols_without_data": P.symbols_without_data,
+    "window_gaps": P.window_gaps,
 }
 
 
