@@ -37,38 +37,84 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def append_batches(batches: DataFrame, table: str, batch_col: str = "batch_id") -> None:
+DATE_COLUMN = "bar_date"
+
+
+def append_batches(
+    batches: DataFrame, table: str, batch_col: str = "batch_id", date_from: str | None = None
+) -> None:
     """Append rows that carry their write batch in ``batch_col``.
 
     One write may hold many batches. Rows are only ever added; readers see
-    each batch as its most recent write.
+    each batch as its most recent write. With ``date_from`` the rows are
+    also partitioned by the date of that time column, so readers that know
+    their dates prune the rest of the table.
     """
     stamped = batches.withColumn("write_seq", F.lit(time.time_ns()).cast("bigint"))
-    stamped.write.mode("append").parquet(table)
-
-
-def read_batches(spark: SparkSession, table: str, schema: str, batch_col: str = "batch_id") -> DataFrame:
-    """Every row of the table as of each batch's latest write."""
+    writer = stamped
+    if date_from:
+        writer = stamped.withColumn(DATE_COLUMN, F.to_date(F.col(date_from)))
+        writer.write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
+    else:
+        writer.write.mode("append").parquet(table)
+
+
+def read_batches(
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    batch_col: str = "batch_id",
+    dated: bool = False,
+    dates: tuple | None = None,
+) -> DataFrame:
+    """Every row of the table as of each batch's latest write.
+
+    ``dated`` tables carry a date partition; ``dates`` (first, last) limits
+    the read to those partitions. A replayed batch rewrites the same rows,
+    hence the same dates, so its latest write is found within any date
+    range it touches.
+    """
     if not _exists(spark, table):
         return spark.createDataFrame([], f"{schema}, {batch_col} bigint")
-    rows = spark.read.schema(f"{schema}, {batch_col} bigint, write_seq bigint").parquet(table)
+    full_schema = f"{schema}, {batch_col} bigint, write_seq bigint"
+    if dated:
+        full_schema += f", {DATE_COLUMN} date"
+    rows = spark.read.schema(full_schema).parquet(table)
+    if dated and dates is not None:
+        rows = rows.where(F.col(DATE_COLUMN).between(F.lit(dates[0]), F.lit(dates[1])))
     latest = rows.groupBy(batch_col).agg(F.max("write_seq").alias("write_seq"))
-    return rows.join(latest, [batch_col, "write_seq"], "left_semi").drop("write_seq")
+    result = rows.join(latest, [batch_col, "write_seq"], "left_semi").drop("write_seq")
+    return result.drop(DATE_COLUMN) if dated else result
 
 
-def insert_first_wins(incoming: DataFrame, table: str, batch_id: int, keys: list[str], order: str) -> None:
+def insert_first_wins(
+    incoming: DataFrame, table: str, batch_id: int, keys: list[str], order: str, date_from: str | None = None
+) -> None:
     """Insert rows whose key the table does not hold yet (a first write wins).
 
     Within the batch the lowest ``order`` wins. The batch is checked against
-    every other batch folder, so replaying it writes the same rows again.
+    every other batch, so replaying it writes the same rows again. With
+    ``date_from`` (a time column among the keys) the table is partitioned by
+    date and the check reads only the dates the incoming rows cover.
     """
     spark = incoming.sparkSession
     columns = [c for c in incoming.columns if c not in keys and c != order]
-    fresh = first_wins(incoming, keys, order, columns)
-    stored = read_batches(spark, table, _schema_of(incoming.select(*keys, order, *columns)))
-    stored_keys = stored.where(F.col("batch_id") != F.lit(batch_id)).select(*keys)
-    new_rows = fresh.join(stored_keys, keys, "left_anti")
-    append_batches(new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table)
+    fresh = first_wins(incoming, keys, order, columns).persist()
+    try:
+        dates = None
+        if date_from:
+            span = fresh.agg(F.min(F.to_date(date_from)).alias("lo"), F.max(F.to_date(date_from)).alias("hi")).first()
+            if span["lo"] is None:
+                return
+            dates = (span["lo"], span["hi"])
+        stored = read_batches(
+            spark, table, _schema_of(incoming.select(*keys, order, *columns)), dated=bool(date_from), dates=dates
+        )
+        stored_keys = stored.where(F.col("batch_id") != F.lit(batch_id)).select(*keys)
+        new_rows = fresh.join(stored_keys, keys, "left_anti")
+        append_batches(new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, date_from=date_from)
+    finally:
+        fresh.unpersist()
 
 
 def upsert_batch(incoming: DataFrame, table: str, batch_id: int) -> None:
@@ -76,8 +122,10 @@ def upsert_batch(incoming: DataFrame, table: str, batch_id: int) -> None:
     append_batches(incoming.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table)
 
 
-def read_first_wins(spark: SparkSession, table: str, schema: str, keys: list[str], order: str) -> DataFrame:
-    rows = read_batches(spark, table, schema)
+def read_first_wins(
+    spark: SparkSession, table: str, schema: str, keys: list[str], order: str, dated: bool = False
+) -> DataFrame:
+    rows = read_batches(spark, table, schema, dated=dated)
     columns = [c for c in rows.columns if c not in keys and c not in (order, "batch_id")]
     return first_wins(rows, keys, order, columns)
 
@@ -116,7 +164,7 @@ def dual_write_raw(deliveries: DataFrame, first_table: str, last_table: str, bat
     batch = deliveries.select(*RAW_COLUMNS).persist()
     try:
         for name, write in (
-            ("first", lambda: insert_first_wins(batch, first_table, batch_id, ["symbol", "timestamp"], "ingest_seq")),
+            ("first", lambda: insert_first_wins(batch, first_table, batch_id, ["symbol", "timestamp"], "ingest_seq", "timestamp")),
             ("last", lambda: upsert_batch(batch, last_table, batch_id)),
         ):
             try:

@@ -56,8 +56,8 @@ def raw_insert_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     per key, and read the table back. Applying them again changes nothing."""
     table = run_folder(spark, "raw-first-wins")
     deliveries = _raw(spark, data_dir).select(*RAW_COLUMNS)
-    S.insert_first_wins(deliveries, table, 0, BAR_KEY, "ingest_seq")
-    return S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq").select(*RAW_COLUMNS)
+    S.insert_first_wins(deliveries, table, 0, BAR_KEY, "ingest_seq", date_from="timestamp")
+    return S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq", dated=True).select(*RAW_COLUMNS)
 
 
 def raw_upsert_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def raw_dual_write(spark: SparkSession, data_dir: str) -> DataFrame:
     result = S.dual_write_raw(_raw(spark, data_dir), first, last, 0)
     if not result.ok:
         raise RuntimeError(f"dual write failed for store(s) {sorted(result.failed)}: {result.failed}")
-    first_rows = S.read_first_wins(spark, first, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq")
+    first_rows = S.read_first_wins(spark, first, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq", dated=True)
     last_rows = S.read_last_wins(spark, last, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq")
     return first_rows.select(F.lit("first").alias("store"), *RAW_COLUMNS).unionByName(
         last_rows.select(F.lit("last").alias("store"), *RAW_COLUMNS)

@@ -87,11 +87,11 @@ def ingest_responses_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
             "symbol", "timestamp", *I.PRICE_FIELDS, "volume", F.col("response_id").alias("ingest_seq")
         )
         table = f"{root}/raw"
-        S.insert_first_wins(bars, table, 0, BAR_KEY, "ingest_seq")
+        S.insert_first_wins(bars, table, 0, BAR_KEY, "ingest_seq", date_from="timestamp")
     finally:
         storable.unpersist()
         parsed.unpersist()
-    return S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq").select(*RAW_COLUMNS)
+    return S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq", dated=True).select(*RAW_COLUMNS)
 
 
 def publish_bars_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

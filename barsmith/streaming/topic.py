@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions.messages import decode_columns
 from barsmith.functions.numeric import to_price
-from barsmith.functions.times import ntz_literal, to_instant, to_wall_clock
+from barsmith.functions.times import to_instant, to_wall_clock
 from barsmith.operators import sinks as S
 from barsmith.operators.current import first_wins, resolve_windows
 from barsmith.operators.windows import aggregate_windows
@@ -237,16 +237,15 @@ def topic_to_windows(
             batch.where(~F.col("ok")).select("msg_id", F.lit("undecodable").alias("reason"), F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(quarantine)
             ticks = _price_columns(batch.where(F.col("ok")))
             firsts = first_wins(ticks, ["symbol", "timestamp"], "msg_id", ["price_dec", "high_dec", "low_dec", "volume"])
-            S.append_batches(firsts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), bars_table)
+            S.append_batches(firsts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), bars_table, date_from="timestamp")
             touched = ticks.select("symbol", F.window("timestamp", window).start.alias("window_start")).distinct()
             bounds = ticks.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
             if bounds["lo"] is None:
                 return
-            # Only bars near this batch's bar times can share its windows.
-            margin = F.expr(f"INTERVAL {window}")
-            stored = S.read_batches(spark, bars_table, BAR_TABLE_SCHEMA).where(
-                (F.col("timestamp") >= ntz_literal(bounds["lo"]) - margin)
-                & (F.col("timestamp") <= ntz_literal(bounds["hi"]) + margin)
+            # A 5-minute window never crosses midnight, so only the dates of
+            # this batch's bars can hold bars of the windows it touched.
+            stored = S.read_batches(
+                spark, bars_table, BAR_TABLE_SCHEMA, dated=True, dates=(bounds["lo"].date(), bounds["hi"].date())
             )
             bars = first_wins(stored, ["symbol", "timestamp"], "msg_id", ["price_dec", "high_dec", "low_dec", "volume"])
             affected = bars.withColumn("window_start", F.window("timestamp", window).start).join(

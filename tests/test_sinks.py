@@ -23,15 +23,15 @@ def test_first_and_last_wins_and_replay(spark, tmp_path):
     existing = _bars(spark, [(30, "10", 1)])
     incoming = _bars(spark, [(30, "11", 2), (35, "20", 3), (35, "21", 4)])
     first, last = str(tmp_path / "first"), str(tmp_path / "last")
-    S.insert_first_wins(existing, first, 0, KEY, "ingest_seq")
+    S.insert_first_wins(existing, first, 0, KEY, "ingest_seq", date_from="timestamp")
     S.upsert_batch(existing, last, 0)
     for _ in range(2):  # the second pass replays batch 1
-        S.insert_first_wins(incoming, first, 1, KEY, "ingest_seq")
+        S.insert_first_wins(incoming, first, 1, KEY, "ingest_seq", date_from="timestamp")
         S.upsert_batch(incoming, last, 1)
-        assert _closes(S.read_first_wins(spark, first, S.RAW_TABLE_SCHEMA, KEY, "ingest_seq")) == [(30, 10.0), (35, 20.0)]
+        assert _closes(S.read_first_wins(spark, first, S.RAW_TABLE_SCHEMA, KEY, "ingest_seq", dated=True)) == [(30, 10.0), (35, 20.0)]
         assert _closes(S.read_last_wins(spark, last, S.RAW_TABLE_SCHEMA, KEY, "ingest_seq")) == [(30, 11.0), (35, 21.0)]
     # a replayed batch replaces only its own rows
-    assert S.read_batches(spark, first, S.RAW_TABLE_SCHEMA).count() == 2
+    assert S.read_batches(spark, first, S.RAW_TABLE_SCHEMA, dated=True).count() == 2
 
 
 def test_dual_write_reports_failed_store(spark, tmp_path):
