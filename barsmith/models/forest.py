@@ -3,7 +3,7 @@
 Each trainable symbol gets its own ``Pipeline`` of a ``VectorAssembler``
 over the five features and a ``RandomForestRegressor`` predicting the next
 window's fractional price change. MLlib distributes one fit at a time, so
-the fits are submitted from a small thread pool over a cached training
+the fits are submitted from a bounded thread pool over a cached training
 set; each fit reads only its symbol's rows, which a look-back bounds.
 Models are saved under a path derived from an escaped symbol, so any
 symbol text is safe, and saving again overwrites.
@@ -50,9 +50,11 @@ def forest_pipeline(seed: int = 42, num_trees: int = NUM_TREES, max_depth: int =
     return Pipeline(stages=[assembler, forest])
 
 
-def _symbols(rows: DataFrame) -> list[str]:
-    # One small row per symbol: the list of models to fit.
-    return sorted(r["symbol"] for r in rows.select("symbol").distinct().collect())
+ROWS_PER_PARTITION = 100_000
+
+
+def _default_parallelism(spark) -> int:
+    return min(16, max(2, spark.sparkContext.defaultParallelism))
 
 
 def fit_per_symbol(
@@ -60,35 +62,47 @@ def fit_per_symbol(
     seed: int = 42,
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> dict[str, PipelineModel]:
     """Fit one forest per symbol of ``train`` (five features and ``label``).
 
-    The training set is cached once; fits run concurrently from a bounded
-    thread pool, each reading only its symbol's rows.
+    The training set is cached once and fits run concurrently from a
+    bounded thread pool. Each fit reads only its symbol's rows, packed into
+    as few partitions as their count needs (one per ``ROWS_PER_PARTITION``
+    rows): a look-back history is small, and a forest fit runs one Spark job
+    per tree level, so spreading a few thousand rows over many tasks only
+    adds scheduling to every level.
     """
     cached = train.select("symbol", *FEATURES, LABEL).persist()
     try:
-        symbols = _symbols(cached)
+        # One small row per symbol: which models to fit, and how big each is.
+        sizes = {r["symbol"]: r["n"] for r in cached.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).collect()}
         pipeline = forest_pipeline(seed, num_trees, max_depth)
 
         def fit(symbol: str) -> tuple[str, PipelineModel]:
-            return symbol, pipeline.fit(cached.where(F.col("symbol") == F.lit(symbol)))
+            parts = max(1, -(-sizes[symbol] // ROWS_PER_PARTITION))
+            rows = cached.where(F.col("symbol") == F.lit(symbol)).coalesce(parts)
+            return symbol, pipeline.fit(rows)
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return dict(pool.map(fit, symbols))
+        workers = parallelism or _default_parallelism(train.sparkSession)
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            return dict(pool.map(fit, sorted(sizes)))
     finally:
         cached.unpersist()
 
 
-def save_models(models: dict[str, PipelineModel], model_root: str) -> dict[str, str]:
-    """Save each model under its symbol's path, overwriting; symbol -> path."""
-    paths = {}
-    for symbol, model in models.items():
+def save_models(models: dict[str, PipelineModel], model_root: str, parallelism: int = 8) -> dict[str, str]:
+    """Save each model under its symbol's path, overwriting; symbol -> path.
+    Saves run concurrently: each is a few small Spark writes."""
+
+    def save(item: tuple[str, PipelineModel]) -> tuple[str, str]:
+        symbol, model = item
         path = model_path(model_root, symbol)
         model.write().overwrite().save(path)
-        paths[symbol] = path
-    return paths
+        return symbol, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(save, sorted(models.items())))
 
 
 def train_per_symbol(
@@ -97,14 +111,22 @@ def train_per_symbol(
     seed: int = 42,
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
-    parallelism: int = 4,
-) -> dict[str, str]:
-    """Fit and save one forest per symbol; returns symbol -> model path."""
-    return save_models(fit_per_symbol(train, seed, num_trees, max_depth, parallelism), model_root)
+    parallelism: int | None = None,
+) -> tuple[dict[str, PipelineModel], dict[str, str]]:
+    """Fit and save one forest per symbol; returns the fitted models and
+    symbol -> model path."""
+    models = fit_per_symbol(train, seed, num_trees, max_depth, parallelism)
+    return models, save_models(models, model_root)
+
+
+def load_models(paths: dict[str, str], parallelism: int = 8) -> dict[str, PipelineModel]:
+    """Load each symbol's saved model once (concurrently)."""
 
+    def load(item: tuple[str, str]) -> tuple[str, PipelineModel]:
+        return item[0], PipelineModel.load(item[1])
 
-def load_models(paths: dict[str, str]) -> dict[str, PipelineModel]:
-    return {symbol: PipelineModel.load(path) for symbol, path in paths.items()}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(load, sorted(paths.items())))
 
 
 def score(

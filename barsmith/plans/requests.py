@@ -74,12 +74,12 @@ def predict_requests_replay(
     """
     windows = read_table(spark, data_dir, "processed_windows")
     train = X.split_shuffled(X.training_rows(history(windows, as_of, days)), seed)
-    paths = forest.train_per_symbol(train.where(~F.col("is_test")), run_folder(spark, "models"), seed=seed)
+    models, _ = forest.train_per_symbol(train.where(~F.col("is_test")), run_folder(spark, "models"), seed=seed)
     current = current_windows(windows)
     rows = RP.volume_changes_all(current).select(
         "symbol", "window_start", *[F.col(c).cast("double").alias(c) for c in FEATURES[:4]], "volume_change"
     )
     requests = _requests(spark, data_dir, "predict").select("request_id", "symbol", "requested_at")
     latest = RP.latest_at_or_before(requests, rows, FEATURES)
-    scored = forest.score(latest, forest.load_models(paths), keys=("request_id",))
+    scored = forest.score(latest, models, keys=("request_id",))
     return scored.select("request_id", "symbol", "window_start", "predicted_change")

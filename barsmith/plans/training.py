@@ -74,15 +74,15 @@ def train_test_split_chronological(spark: SparkSession, data_dir: str) -> DataFr
 def _fit(spark: SparkSession, data_dir: str, seed: int = 42, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS):
     """Training rows split by seed, and one fitted forest per symbol."""
     split = X.split_shuffled(X.training_rows(_history(spark, data_dir, as_of, days)), seed).persist()
-    paths = forest.train_per_symbol(split.where(~F.col("is_test")), run_folder(spark, "models"), seed=seed)
-    return split, paths
+    models, _ = forest.train_per_symbol(split.where(~F.col("is_test")), run_folder(spark, "models"), seed=seed)
+    return split, models
 
 
 def train_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Fit a 100-tree forest per trainable symbol on its training split and
     save it; one row per trained symbol with n_train and num_trees."""
-    split, paths = _fit(spark, data_dir, seed)
-    trained = spark.createDataFrame([(s,) for s in paths], "symbol string")
+    split, models = _fit(spark, data_dir, seed)
+    trained = spark.createDataFrame([(s,) for s in models], "symbol string")
     counts = split.where(~F.col("is_test")).groupBy("symbol").agg(F.count(F.lit(1)).alias("n_train"))
     return trained.join(counts, "symbol").select(
         "symbol", "n_train", F.lit(forest.NUM_TREES).cast("int").alias("num_trees")
@@ -92,8 +92,7 @@ def train_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
 def train_symbol_models(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Train, save and score one forest per symbol: n_train, n_test and the
     held-out R squared."""
-    split, paths = _fit(spark, data_dir, seed)
-    models = forest.load_models(paths)
+    split, models = _fit(spark, data_dir, seed)
     test = split.where(F.col("is_test"))
     scored = forest.score(test, models, output="prediction")
     r2 = X.r2_per_symbol(scored).select("symbol", "r2")
@@ -101,7 +100,7 @@ def train_symbol_models(spark: SparkSession, data_dir: str, seed: int = 42) -> D
         F.count(F.when(~F.col("is_test"), F.lit(1))).alias("n_train"),
         F.count(F.when(F.col("is_test"), F.lit(1))).alias("n_test"),
     )
-    trained = spark.createDataFrame([(s,) for s in paths], "symbol string")
+    trained = spark.createDataFrame([(s,) for s in models], "symbol string")
     return trained.join(counts, "symbol").join(r2, "symbol", "left").select("symbol", "n_train", "n_test", "r2")
 
 
@@ -134,18 +133,18 @@ def _history_features(hist: DataFrame) -> DataFrame:
 def predict_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Score every history row with its symbol's model; NULL when the symbol
     has no model or a feature is NULL."""
-    _, paths = _fit(spark, data_dir, seed)
+    _, models = _fit(spark, data_dir, seed)
     rows = _history_features(_history(spark, data_dir))
-    return forest.score(rows, forest.load_models(paths)).select("symbol", "window_start", "predicted_change")
+    return forest.score(rows, models).select("symbol", "window_start", "predicted_change")
 
 
 def predict_latest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Predict the next window's change from each symbol's latest window
     (the row training drops for lack of a label)."""
-    _, paths = _fit(spark, data_dir, seed)
+    _, models = _fit(spark, data_dir, seed)
     rows = _history_features(_history(spark, data_dir))
     latest = rows.join(latest_window(_history(spark, data_dir)).select("symbol", "window_start"), ["symbol", "window_start"], "left_semi")
-    return forest.score(latest, forest.load_models(paths)).select("symbol", "window_start", "predicted_change")
+    return forest.score(latest, models).select("symbol", "window_start", "predicted_change")
 
 
 def key_metrics(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -93,7 +93,7 @@ def test_planted_signal_is_learned(spark, tmp_path):
             for i in range(500)]
     hist = _history(spark, rows)
     split = X.split_shuffled(X.training_rows(hist), 42)
-    paths = forest.train_per_symbol(split.where(~F.col("is_test")), str(tmp_path / "models"), num_trees=20)
+    _, paths = forest.train_per_symbol(split.where(~F.col("is_test")), str(tmp_path / "models"), num_trees=20)
     models = forest.load_models(paths)
     scored = forest.score(split.where(F.col("is_test")), models, output="prediction")
     r2 = X.r2_per_symbol(scored).collect()[0]["r2"]
