@@ -129,6 +129,21 @@ def load_models(paths: dict[str, str], parallelism: int = 8) -> dict[str, Pipeli
         return dict(pool.map(load, sorted(paths.items())))
 
 
+STAGE_ABOVE_MODELS = 16
+
+
+def _staged_by_symbol(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to a symbol-partitioned table in the shared
+    scratch folder and read back, so each model's branch reads only its own
+    symbol's folder (and the lineage ends at the written table)."""
+    from barsmith.session import run_folder
+
+    spark = rows.sparkSession
+    table = run_folder(spark, "score-input")
+    rows.write.mode("overwrite").partitionBy("symbol").parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
 def score(
     rows: DataFrame,
     models: dict[str, PipelineModel],
@@ -137,13 +152,21 @@ def score(
 ) -> DataFrame:
     """``rows`` with ``output``: the symbol's model prediction, NULL when the
     symbol has no model or a feature is NULL. ``keys`` identify a row.
-    Other errors raise."""
+    Other errors raise.
+
+    Each model scores its own symbol's rows. With many models the rows are
+    first staged in a table partitioned by symbol, so a branch reads one
+    folder instead of filtering every row once per model.
+    """
     complete = F.lit(True)
     for name in FEATURES:
         complete = complete & F.col(name).isNotNull()
+    source = rows
+    if len(models) > STAGE_ABOVE_MODELS:
+        source = _staged_by_symbol(rows.select("symbol", *[k for k in keys if k != "symbol"], *[c for c in FEATURES if c not in keys]))
     parts = []
     for symbol, model in models.items():
-        part = rows.where((F.col("symbol") == F.lit(symbol)) & complete).select(
+        part = source.where((F.col("symbol") == F.lit(symbol)) & complete).select(
             *keys, *[F.col(c).cast("double").alias(c) for c in FEATURES if c not in keys]
         )
         parts.append(model.transform(part).select(*keys, F.col("prediction").alias(output)))

@@ -107,3 +107,23 @@ def test_planted_signal_is_learned(spark, tmp_path):
 def test_model_path_is_safe():
     assert forest.model_path("/m", "A/B C") != forest.model_path("/m", "a/b c")
     assert "/" not in forest.model_path("/m", "A/B C")[3:]
+
+
+def test_scoring_many_models_stages_by_symbol(spark, tmp_path, monkeypatch):
+    # Made-up rows for 3 symbols, each with a trivial planted relation.
+    from decimal import Decimal
+
+    start = dt.datetime(2024, 1, 2)
+    rows = []
+    for s_i, sym in enumerate(["A", "B", "C"]):
+        for i in range(150):
+            p = Decimal(100 + 10 * ((i + s_i) % 3))
+            rows.append((sym, start + dt.timedelta(minutes=5 * i), p, 1000 + i % 3, p + 1, p - 1))
+    hist = _history(spark, rows)
+    train = X.training_rows(hist)
+    models = forest.fit_per_symbol(train, num_trees=5)
+    direct = forest.score(train, models, output="p").select("symbol", "window_start", "p")
+    monkeypatch.setattr(forest, "STAGE_ABOVE_MODELS", 1)
+    staged = forest.score(train, models, output="p").select("symbol", "window_start", "p")
+    assert staged.count() == direct.count() == train.count()
+    assert direct.exceptAll(staged).count() == 0
