@@ -172,6 +172,21 @@ def ingest_counts(responses: DataFrame) -> DataFrame:
     )
 
 
+def bars_per_response(parsed: DataFrame, storable: DataFrame) -> DataFrame:
+    """Per distinct response: series entries, bars fit for the raw table and
+    bars refused (an observable count for every landed poll)."""
+    per_bar = storable.groupBy("response_id").agg(
+        F.count(F.when(F.col("reject").isNull(), F.lit(1))).alias("valid_bars"),
+        F.count(F.when(F.col("reject").isNotNull(), F.lit(1))).alias("rejected_bars"),
+    )
+    entries = F.when(F.col("series").isNotNull(), F.size("series")).otherwise(F.lit(0)).cast("bigint")
+    return (
+        parsed.select("response_id", "symbol", "status_code", entries.alias("entries"))
+        .join(per_bar, "response_id", "left")
+        .na.fill(0, ["valid_bars", "rejected_bars"])
+    )
+
+
 def flag_ok_responses(responses: DataFrame) -> DataFrame:
     """Every landed row, repeats kept, with accepted = (status 200)."""
     return responses.select(

@@ -69,7 +69,7 @@ def ingest_responses_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed responses into an empty raw table, first write wins.
 
     Refused responses and bars go to a quarantine folder with their reason;
-    bar counts per response are kept beside it. Loading the same responses
+    entry, loaded and refused bar counts per response are kept beside it. Loading the same responses
     again adds nothing. Returns the raw table read back.
     """
     root = run_folder(spark, "ingest")
@@ -82,7 +82,7 @@ def ingest_responses_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
         rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
-        I.ingest_counts(parsed).write.mode("overwrite").parquet(f"{root}/counts")
+        I.bars_per_response(parsed, storable).write.mode("overwrite").parquet(f"{root}/counts")
         bars = storable.where(F.col("reject").isNull() & (F.length("symbol") >= 1)).select(
             "symbol", "timestamp", *I.PRICE_FIELDS, "volume", F.col("response_id").alias("ingest_seq")
         )

@@ -76,3 +76,15 @@ def test_hand_sized_cases(spark):
     assert counts["AAA"]["responses"] == 10
     # responses 1, 2, 4, 5, 6 and 8 carry a two-entry series, whatever their status
     assert counts["AAA"]["entries"] == 2 * 6
+
+
+def test_bars_per_response(spark):
+    # Made-up poll responses for the test.
+    bad_close = GOOD.replace('"4. close": "10.75"', '"4. close": "x"')
+    df = _responses(spark, [(1, "AAA", "intraday", 200, GOOD), (2, "AAA", "intraday", 200, bad_close),
+                            (3, "AAA", "intraday", 500, "oops")])
+    parsed = I.parse_responses(df)
+    got = {r["response_id"]: r for r in I.bars_per_response(parsed, I.storable_bars(parsed)).collect()}
+    assert (got[1]["entries"], got[1]["valid_bars"], got[1]["rejected_bars"]) == (2, 2, 0)
+    assert (got[2]["entries"], got[2]["valid_bars"], got[2]["rejected_bars"]) == (2, 1, 1)
+    assert (got[3]["entries"], got[3]["valid_bars"], got[3]["rejected_bars"]) == (0, 0, 0)
