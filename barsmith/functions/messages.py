@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import finite, to_price
+from barsmith.functions.numeric import finite
 from barsmith.functions.times import parse_bar_time
 from barsmith.schemas import BAR_TIME_FORMAT, MESSAGE_FIELDS
 
@@ -58,18 +58,6 @@ def decoded_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> D
     return decode_columns(messages, keep=keep).where(F.col("ok"))
 
 
-def price_decimals(ticks: DataFrame) -> DataFrame:
-    """Add decimal(18,4) ``price_dec``, ``high_dec`` and ``low_dec``, each
-    rounded half up from the number as written."""
-    return ticks.withColumns(
-        {
-            "price_dec": to_price(F.col("price")),
-            "high_dec": to_price(F.col("high")),
-            "low_dec": to_price(F.col("low")),
-        }
-    )
-
-
 def encode_bar_json(
     symbol: Column,
     timestamp: Column,

@@ -27,11 +27,6 @@ def finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(_INF)), c)
 
 
-def number_text_to_double(text: Column) -> Column:
-    """Finite double from a JSON number's text; NULL for anything else."""
-    return finite(text.try_cast("double"))
-
-
 def is_finite_decimal_text(text: Column) -> Column:
     """True when ``text`` is a finite decimal number (NULL text gives false)."""
     return F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))

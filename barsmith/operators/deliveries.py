@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.messages import decode_columns, decoded_ticks
 from barsmith.functions.numeric import to_price
 from barsmith.operators.windows import aggregate_windows
-from barsmith.schemas import MAX_SYMBOL_LENGTH, PRICE, WINDOW
+from barsmith.schemas import MAX_SYMBOL_LENGTH, WINDOW
 
 TICK_COLUMNS = ["msg_id", "symbol", "timestamp", "price", "open", "high", "low", "close", "volume"]
 BAR_KEY = ["symbol", "timestamp"]
@@ -194,5 +194,4 @@ __all__ = [
     "project_processed",
     "tick_windows",
     "volume_inflation",
-    "PRICE",
 ]

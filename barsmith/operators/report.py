@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import exact_ratio
-from barsmith.schemas import HISTORY_COLUMNS, REPORT_COLUMNS
+from barsmith.schemas import HISTORY_COLUMNS
 
 
 def symbol_report(history: DataFrame, by: tuple[str, ...] = ("symbol",)) -> DataFrame:
@@ -92,7 +92,15 @@ def chart_arrays(history: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["REPORT_COLUMNS", "chart_arrays", "chart_points", "latest_window", "newest_first", "symbol_report", "trailing_history"]
+__all__ = [
+    "chart_arrays",
+    "chart_points",
+    "latest_window",
+    "newest_first",
+    "symbol_report",
+    "trailing_history",
+    "window_gaps",
+]
 
 
 def window_gaps(history: DataFrame, step_minutes: int = 5) -> DataFrame:

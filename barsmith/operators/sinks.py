@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.current import first_wins, last_wins, resolve_windows
-from barsmith.schemas import RAW_COLUMNS, TABLE_SCHEMAS, WINDOW_COLUMNS
+from barsmith.schemas import RAW_COLUMNS, WINDOW_COLUMNS
 
 RAW_TABLE_SCHEMA = (
     "symbol string, timestamp timestamp_ntz, open decimal(18,4), high decimal(18,4), "
@@ -209,7 +209,6 @@ def write_jdbc(batch: DataFrame, url: str, table: str, properties: dict[str, str
 __all__ = [
     "DualWriteResult",
     "RAW_TABLE_SCHEMA",
-    "TABLE_SCHEMAS",
     "WINDOW_TABLE_SCHEMA",
     "append_batches",
     "dual_write_raw",

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from barsmith.operators import deliveries as D
 from barsmith.plans import messages as P
