@@ -220,7 +220,8 @@ def topic_to_windows(
     or more stores.
 
     Per micro-batch (``foreachBatch``, the batch cached once for every
-    write): undecodable messages go to the quarantine; the first copy of
+    write): undecodable messages go to the quarantine (a keyed table, so a
+    replay does not repeat them); the first copy of
     each bar in the batch is upserted into a keyed bar table (lowest msg_id
     wins on read); every window the batch touched is recomputed from the
     resolved bar table and upserted into each store, tagged with the
@@ -234,7 +235,10 @@ def topic_to_windows(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.where(~F.col("ok")).select("msg_id", F.lit("undecodable").alias("reason"), F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(quarantine)
+            rejected = batch.where(~F.col("ok")).select(
+                "msg_id", F.lit("undecodable").alias("reason"), F.lit(batch_id).cast("bigint").alias("batch_id")
+            )
+            S.append_batches(rejected, quarantine)
             ticks = _price_columns(batch.where(F.col("ok")))
             firsts = first_wins(ticks, ["symbol", "timestamp"], "msg_id", ["price_dec", "high_dec", "low_dec", "volume"])
             S.append_batches(firsts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), bars_table, date_from="timestamp")
@@ -267,3 +271,11 @@ def topic_to_windows(
         .trigger(availableNow=True)
         .start()
     )
+
+
+QUARANTINE_SCHEMA = "msg_id bigint, reason string"
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Quarantined messages, each micro-batch at its latest write."""
+    return S.read_batches(spark, table, QUARANTINE_SCHEMA)
