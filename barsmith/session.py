@@ -3,7 +3,6 @@ scratch folder where jobs write tables and streaming checkpoints."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,9 +54,6 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the scratch root for one run of one job."""
-    root = scratch_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder path under the scratch root for one run of one
+    job. Nothing is created here: Spark's writers create what they write."""
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
