@@ -46,6 +46,10 @@ def forest_pipeline(seed: int = 42, num_trees: int = NUM_TREES, max_depth: int =
         maxDepth=max_depth,
         featureSubsetStrategy="all",
         seed=seed,
+        # Speed only: keep node ids cached between tree levels and split
+        # more nodes per pass. Neither changes the fitted trees.
+        cacheNodeIds=True,
+        maxMemoryInMB=1024,
     )
     return Pipeline(stages=[assembler, forest])
 
