@@ -17,7 +17,7 @@ GROUP BY store, symbol
 EXAMPLE_PARAMS = {"since": "2025-02-13 00:00:00"}
 
 
-def register_tables(spark: SparkSession, data_dir: str) -> None:
+def _register_tables(spark: SparkSession, data_dir: str) -> None:
     """Expose the raw and processed tables to SQL under their own names."""
     for name in ("raw_bars", "processed_windows"):
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
@@ -32,7 +32,7 @@ def adhoc_sql(
     """Run ``query`` (Spark SQL) over the raw and processed tables with its
     named parameters bound, never spliced into the text. A statement
     without rows returns an empty result."""
-    register_tables(spark, data_dir)
+    _register_tables(spark, data_dir)
     if params is None:
         params = EXAMPLE_PARAMS if query == EXAMPLE_QUERY else {}
     return spark.sql(query, args=params)
