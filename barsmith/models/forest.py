@@ -46,10 +46,6 @@ def forest_pipeline(seed: int = 42, num_trees: int = NUM_TREES, max_depth: int =
         maxDepth=max_depth,
         featureSubsetStrategy="all",
         seed=seed,
-        # Speed only: keep node ids cached between tree levels and split
-        # more nodes per pass. Neither changes the fitted trees.
-        cacheNodeIds=True,
-        maxMemoryInMB=1024,
     )
     return Pipeline(stages=[assembler, forest])
 
@@ -133,19 +129,20 @@ def load_models(paths: dict[str, str], parallelism: int = 8) -> dict[str, Pipeli
         return dict(pool.map(load, sorted(paths.items())))
 
 
-STAGE_ABOVE_MODELS = 16
+STAGE_ABOVE_MODELS = 1
 
 
 def _staged_by_symbol(rows: DataFrame) -> DataFrame:
     """``rows`` written once to a symbol-partitioned table in the shared
-    scratch folder and read back, so each model's branch reads only its own
-    symbol's folder (and the lineage ends at the written table)."""
+    scratch folder and read back: each model's branch reads only its own
+    symbol's folder, and the rows' lineage is computed once and ends at the
+    written table."""
     from barsmith.session import run_folder
 
     spark = rows.sparkSession
     table = run_folder(spark, "score-input")
     rows.write.mode("overwrite").partitionBy("symbol").parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return spark.read.schema(rows.schema).parquet(table).select(*rows.columns)
 
 
 def score(
@@ -158,16 +155,15 @@ def score(
     symbol has no model or a feature is NULL. ``keys`` identify a row.
     Other errors raise.
 
-    Each model scores its own symbol's rows. With many models the rows are
-    first staged in a table partitioned by symbol, so a branch reads one
-    folder instead of filtering every row once per model.
+    Each model scores its own symbol's rows. With more than one model the
+    rows are first staged in a table partitioned by symbol, so the input is
+    computed once and each branch reads one folder instead of filtering
+    every row once per model.
     """
     complete = F.lit(True)
     for name in FEATURES:
         complete = complete & F.col(name).isNotNull()
-    source = rows
-    if len(models) > STAGE_ABOVE_MODELS:
-        source = _staged_by_symbol(rows.select("symbol", *[k for k in keys if k != "symbol"], *[c for c in FEATURES if c not in keys]))
+    source = _staged_by_symbol(rows) if len(models) > STAGE_ABOVE_MODELS else rows
     parts = []
     for symbol, model in models.items():
         part = source.where((F.col("symbol") == F.lit(symbol)) & complete).select(
@@ -179,4 +175,4 @@ def score(
     predictions = parts[0]
     for part in parts[1:]:
         predictions = predictions.unionByName(part)
-    return rows.join(predictions, list(keys), "left")
+    return source.join(predictions, list(keys), "left")

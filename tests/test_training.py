@@ -122,6 +122,7 @@ def test_scoring_many_models_stages_by_symbol(spark, tmp_path, monkeypatch):
     hist = _history(spark, rows)
     train = X.training_rows(hist)
     models = forest.fit_per_symbol(train, num_trees=5)
+    monkeypatch.setattr(forest, "STAGE_ABOVE_MODELS", 100)
     direct = forest.score(train, models, output="p").select("symbol", "window_start", "p")
     monkeypatch.setattr(forest, "STAGE_ABOVE_MODELS", 1)
     staged = forest.score(train, models, output="p").select("symbol", "window_start", "p")
