@@ -57,3 +57,16 @@ def test_layout_is_partitioned_and_sorted(spark, sf_dir, tmp_path):
     assert keys == sorted(keys)
     pruned = S.read_processed_layout(spark, table).where(F.col("date") == F.lit(dates[0][5:]).cast("date"))
     assert "PartitionFilters: [isnotnull(date" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_store_round_trip_by_format(spark, sf_dir, tmp_path):
+    from barsmith.operators.current import current_windows
+    from barsmith.schemas import WINDOW_COLUMNS
+    from barsmith.sources.stores import read_window_store, write_store
+
+    current = current_windows(spark.read.parquet(f"{sf_dir}/processed_windows.parquet")).select(*WINDOW_COLUMNS)
+    for fmt in ("parquet", "orc"):
+        path = str(tmp_path / fmt)
+        write_store(current, path, fmt=fmt)
+        back = read_window_store(spark, path, fmt=fmt)
+        assert back.exceptAll(current).count() == 0 and current.exceptAll(back).count() == 0
