@@ -53,8 +53,13 @@ def append_batches(
     stamped = batches.withColumn("write_seq", F.lit(time.time_ns()).cast("bigint"))
     writer = stamped
     if date_from:
+        # Range-partition on (date, time) so each task writes few, sorted
+        # files per date rather than one small file for every date it holds.
+        order = [F.col(DATE_COLUMN), F.col(date_from)]
         writer = stamped.withColumn(DATE_COLUMN, F.to_date(F.col(date_from)))
-        writer.write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
+        writer.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy(
+            DATE_COLUMN
+        ).parquet(table)
     else:
         writer.write.mode("append").parquet(table)
 
@@ -180,10 +185,14 @@ def dual_write_raw(deliveries: DataFrame, first_table: str, last_table: str, bat
 def write_processed_layout(current: DataFrame, table: str) -> None:
     """Write windows partitioned by date, each file sorted by symbol and
     newest window first, so range reads prune dates and skip row groups."""
+    order = [F.col("date"), F.col("symbol"), F.col("window_start").desc()]
     (
         current.withColumn("date", F.to_date("window_start"))
-        .repartition("date")
-        .sortWithinPartitions("date", "symbol", F.col("window_start").desc())
+        # Range partitioning samples the keys, so a busy date or symbol is
+        # split across tasks instead of landing in one; each task then
+        # writes a few contiguous, sorted files.
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy("date")
         .parquet(table)
