@@ -129,3 +129,26 @@ def window_gaps(
     """5-minute windows missing inside each symbol's trading days of the
     look-back: one row per missing window start."""
     return R.window_gaps(_history(spark, data_dir, as_of, days))
+
+
+def report_by_store(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """The trailing report computed from each store's current windows, side
+    by side per symbol, with the difference in volume: what a reader of one
+    store sees versus the other after the non-transactional dual write."""
+    windows = read_table(spark, data_dir, "processed_windows")
+    kv = R.symbol_report(history(windows, as_of, days, store="kv"))
+    rel = R.symbol_report(history(windows, as_of, days, store="rel"))
+    figures = ["last_price", "30_day_avg", "30_day_volume"]
+    left = kv.select("symbol", *[F.col(c).alias(f"kv_{c}") for c in figures])
+    right = rel.select("symbol", *[F.col(c).alias(f"rel_{c}") for c in figures])
+    both = left.join(right, "symbol", "full_outer")
+    return both.select(
+        "symbol",
+        *[F.col(f"kv_{c}") for c in figures],
+        *[F.col(f"rel_{c}") for c in figures],
+        (F.coalesce(F.col("kv_30_day_volume"), F.lit(0)) - F.coalesce(F.col("rel_30_day_volume"), F.lit(0))).alias(
+            "volume_gap"
+        ),
+    )

@@ -17,6 +17,7 @@ JOBS = {
     "scan_processed_table": P.scan_processed_table,
     "symbols_without_data": P.symbols_without_data,
     "window_gaps": P.window_gaps,
+    "report_by_store": P.report_by_store,
 }
 
 
