@@ -46,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master; by default the session's own")
+    parser.add_argument(
+        "--input-gb", type=float, help="size of the input; sizes shuffle partitions for a cluster run"
+    )
     args = parser.parse_args(argv)
     if not args.job:
         print("\n".join(job_names()))
@@ -55,9 +58,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR")
     from pyspark.sql import SparkSession
 
+    from barsmith.session import cluster_settings
+
     builder = SparkSession.builder.appName(f"barsmith-{args.job}")
     if args.master:
         builder = builder.master(args.master)
+    if args.input_gb:
+        for key, value in cluster_settings(int(args.input_gb * 1024**3)).items():
+            builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = job(spark, args.data_dir)
     if args.out:

@@ -26,6 +26,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "barsm
     )
 
 
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 128 * 1024**2) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of input.
+
+    The initial shuffle width is sized so a partition holds about
+    ``target_partition_bytes``; adaptive execution then coalesces small
+    partitions and splits skewed ones, so the width is an upper bound that
+    keeps every task's share small enough to sort and spill in memory.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:

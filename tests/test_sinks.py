@@ -70,3 +70,13 @@ def test_store_round_trip_by_format(spark, sf_dir, tmp_path):
         write_store(current, path, fmt=fmt)
         back = read_window_store(spark, path, fmt=fmt)
         assert back.exceptAll(current).count() == 0 and current.exceptAll(back).count() == 0
+
+
+def test_cluster_settings_scale_with_input():
+    from barsmith.session import cluster_settings
+
+    small = cluster_settings(1024**3)
+    big = cluster_settings(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
