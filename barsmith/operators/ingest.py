@@ -33,9 +33,17 @@ PRICE_FIELDS = ["open", "high", "low", "close"]
 VALUE_KEYS = {"open": OPEN_KEY, "high": HIGH_KEY, "low": LOW_KEY, "close": CLOSE_KEY, "volume": VOLUME_KEY}
 
 
+RESPONSE_COLUMNS = ["response_id", "symbol", "source", "status_code", "body"]
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id (rows landed twice are identical copies)."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per response_id.
+
+    Rows landed twice are identical copies, so a plain ``distinct`` over the
+    needed columns removes them; it runs as a hash aggregation, where
+    dropping duplicates by id alone would sort every body.
+    """
+    return responses.select(*RESPONSE_COLUMNS).distinct()
 
 
 def series_of(body: Column) -> Column:
