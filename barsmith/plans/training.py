@@ -71,11 +71,12 @@ def train_test_split_chronological(spark: SparkSession, data_dir: str) -> DataFr
     return X.split_chronological(rows).select("symbol", "window_start", "is_test")
 
 
-def _fit(spark: SparkSession, data_dir: str, seed: int = 42, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS):
-    """Training rows split by seed, and one fitted forest per symbol."""
+def _fit(spark: SparkSession, data_dir: str, seed: int = 42, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS, with_paths: bool = False):
+    """Training rows split by seed, and one fitted (and saved) forest per
+    symbol; with ``with_paths`` also the saved models' paths."""
     split = X.split_shuffled(X.training_rows(_history(spark, data_dir, as_of, days)), seed).persist()
-    models, _ = forest.train_per_symbol(split.where(~F.col("is_test")), run_folder(spark, "models"), seed=seed)
-    return split, models
+    models, paths = forest.train_per_symbol(split.where(~F.col("is_test")), run_folder(spark, "models"), seed=seed)
+    return (split, models, paths) if with_paths else (split, models)
 
 
 def train_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -131,11 +132,12 @@ def _history_features(hist: DataFrame) -> DataFrame:
 
 
 def predict_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Score every history row with its symbol's model; NULL when the symbol
-    has no model or a feature is NULL."""
-    _, models = _fit(spark, data_dir, seed)
+    """Score every history row with its symbol's saved model (loaded from
+    where training saved it); NULL when the symbol has no model or a
+    feature is NULL."""
+    _, _, paths = _fit(spark, data_dir, seed, with_paths=True)
     rows = _history_features(_history(spark, data_dir))
-    return forest.score(rows, models).select("symbol", "window_start", "predicted_change")
+    return forest.score(rows, forest.load_models(paths)).select("symbol", "window_start", "predicted_change")
 
 
 def predict_latest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
