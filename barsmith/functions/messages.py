@@ -3,8 +3,9 @@
 A message value is decoded when it parses as a JSON object with a non-null
 ``symbol`` and a ``timestamp`` written exactly as ``yyyy-MM-dd HH:mm:ss``.
 Numbers that are null, absent or not finite count as missing. ``price`` is
-the message's own ``price`` when present, else its ``close`` (the producer
-only ever sends ``close``). Unknown fields are ignored.
+the message's own ``price`` when present, else its ``close``: bar messages
+carry ``close`` and only some carry a separate ``price``. Unknown fields are
+ignored. A number must be a JSON number; a quoted number counts as missing.
 """
 
 from __future__ import annotations
