@@ -19,18 +19,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import days_before, ntz_literal
-from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, WINDOW_COLUMNS
+from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, HISTORY_COLUMNS, WINDOW_COLUMNS
 
 CURRENT_STORE = "kv"
 
-_RANKED = ["batch_id", "total_volume", "avg_price", "max_price", "min_price", "window_end"]
+_RANKED = ["batch_id", "total_volume", "avg_price"]
+_CARRIED = ["max_price", "min_price", "window_end"]
 
 
-def resolve_windows(windows: DataFrame, keys: tuple[str, ...] = ("symbol", "window_start")) -> DataFrame:
+def resolve_windows(
+    windows: DataFrame, keys: tuple[str, ...] = ("symbol", "window_start"), carry: list[str] | None = None
+) -> DataFrame:
     """One row per ``keys``: the version with the greatest batch_id (ties:
-    larger total_volume, then larger avg_price, NULL lowest)."""
-    best = F.max(F.struct(*[F.col(c) for c in _RANKED])).alias("_best")
-    return windows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in _RANKED])
+    larger total_volume, then larger avg_price, NULL lowest; the carried
+    columns break any remaining tie). ``carry`` names the other columns to
+    keep (all by default); leaving some out lets the scan skip them."""
+    carried = _CARRIED if carry is None else [c for c in _CARRIED if c in carry]
+    ranked = [*_RANKED, *carried]
+    best = F.max(F.struct(*[F.col(c) for c in ranked])).alias("_best")
+    return windows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ranked])
 
 
 def current_windows(windows: DataFrame, store: str = CURRENT_STORE) -> DataFrame:
@@ -51,14 +58,16 @@ def history(
     store: str = CURRENT_STORE,
 ) -> DataFrame:
     """Current windows with window_start from ``as_of - days`` to ``as_of``,
-    both inclusive.
+    both inclusive: the six history columns and the winning batch_id.
 
     The bound is applied before resolution; it is on a grouping key, so it
     selects the same rows and reaches the Parquet scan as a pushed filter.
+    window_end is not carried, so the scan does not read it.
     """
     start, end = look_back_bounds(as_of, days)
-    in_range = windows.where(F.col("window_start").between(start, end))
-    return current_windows(in_range, store)
+    in_range = windows.where(F.col("window_start").between(start, end) & (F.col("store") == F.lit(store)))
+    current = resolve_windows(in_range, carry=["max_price", "min_price"])
+    return current.select(*HISTORY_COLUMNS, "batch_id")
 
 
 def first_wins(rows: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:

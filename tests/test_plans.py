@@ -69,3 +69,9 @@ def test_only_bounded_windows_are_unpartitioned(spark, sf_dir):
         for line in plan.split("\n"):
             if re.search(r"\bWindow \[", line) and "_carry" not in line:
                 assert re.search(r"\], \[[^\]]+\], \[", line), (job.__name__, line)
+
+
+def test_history_scan_skips_window_end(spark, sf_dir):
+    plan = _formatted(reports.symbol_report(spark, sf_dir))
+    schema = re.findall(r"ReadSchema: struct<([^>]*)>", plan)[0]
+    assert "window_end" not in schema and "avg_price" in schema
