@@ -70,16 +70,30 @@ def history(
     return current.select(*HISTORY_COLUMNS, "batch_id")
 
 
+def _pick(rows: DataFrame, keys: list[str], order: str, columns: list[str], lowest: bool) -> DataFrame:
+    """Per key, the row with the lowest (or highest) ``order``.
+
+    Deliveries repeat the same values many times, so the pass over every
+    row groups by key and values and keeps one fixed-width number per
+    version (a hash aggregation, combined map-side); the winning version is
+    then chosen among the far fewer versions of each key.
+    """
+    edge = F.min if lowest else F.max
+    versions = rows.groupBy(*keys, *columns).agg(edge(order).alias(order))
+    best = edge(F.struct(F.col(order), *[F.col(c) for c in columns])).alias("_best")
+    return versions.groupBy(*keys).agg(best).select(
+        *keys, F.col(f"_best.{order}").alias(order), *[F.col(f"_best.{c}").alias(c) for c in columns]
+    )
+
+
 def first_wins(rows: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:
     """Per key, the row with the lowest ``order`` value (a first write wins)."""
-    best = F.min(F.struct(F.col(order), *[F.col(c) for c in columns])).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, F.col(f"_best.{order}").alias(order), *[F.col(f"_best.{c}").alias(c) for c in columns])
+    return _pick(rows, keys, order, columns, lowest=True)
 
 
 def last_wins(rows: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:
     """Per key, the row with the highest ``order`` value (a last write wins)."""
-    best = F.max(F.struct(F.col(order), *[F.col(c) for c in columns])).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, F.col(f"_best.{order}").alias(order), *[F.col(f"_best.{c}").alias(c) for c in columns])
+    return _pick(rows, keys, order, columns, lowest=False)
 
 
 __all__ = [

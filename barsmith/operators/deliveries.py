@@ -89,19 +89,25 @@ def first_copies(ticks: DataFrame) -> DataFrame:
 
 def bar_revisions(messages: DataFrame) -> DataFrame:
     """Bars whose copies disagree on (open, high, low, close, volume), with
-    the first and last copy's close and volume."""
+    the first and last copy's close and volume.
+
+    The pass over every message groups by bar and version and keeps only
+    counts and the lowest and highest msg_id, all fixed-width, so it runs
+    as a hash aggregation combined map-side. Picking the first and last
+    version then works on versions, not messages.
+    """
     ticks = decoded_ticks(messages)
     values = ["open", "high", "low", "close", "volume"]
     versions = ticks.groupBy(*BAR_KEY, *values).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min(F.struct("msg_id", "close", "volume")).alias("_first"),
-        F.max(F.struct("msg_id", "close", "volume")).alias("_last"),
+        F.min("msg_id").alias("_lo"),
+        F.max("msg_id").alias("_hi"),
     )
     per_bar = versions.groupBy(*BAR_KEY).agg(
         F.sum("_n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("_versions"),
-        F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"),
+        F.min(F.struct("_lo", "close", "volume")).alias("_first"),
+        F.max(F.struct("_hi", "close", "volume")).alias("_last"),
     )
     return per_bar.where(F.col("_versions") > 1).select(
         *BAR_KEY,
@@ -123,10 +129,18 @@ def duplicate_delivery_stats(messages: DataFrame) -> DataFrame:
 
 def volume_inflation(messages: DataFrame, window: str = WINDOW) -> DataFrame:
     """Per symbol and window: volume summed over every copy and over first
-    copies only (missing ignored, 0 if none)."""
-    per_bar = decoded_ticks(messages).groupBy(*BAR_KEY).agg(
-        F.sum("volume").alias("_raw"),
-        F.min(F.struct("msg_id", "volume")).alias("_first"),
+    copies only (missing ignored, 0 if none).
+
+    The pass over every message groups by bar and volume with fixed-width
+    aggregates (hash aggregation); the first copy's volume is then chosen
+    among the few distinct volumes of each bar.
+    """
+    per_volume = decoded_ticks(messages).groupBy(*BAR_KEY, "volume").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("msg_id").alias("_lo")
+    )
+    per_bar = per_volume.groupBy(*BAR_KEY).agg(
+        F.sum(F.col("volume") * F.col("_n")).alias("_raw"),
+        F.min(F.struct("_lo", "volume")).alias("_first"),
     )
     per_window = per_bar.groupBy("symbol", F.window("timestamp", window).alias("w")).agg(
         F.sum("_raw").alias("_raw"), F.sum("_first.volume").alias("_dedup")
