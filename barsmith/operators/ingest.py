@@ -37,13 +37,9 @@ RESPONSE_COLUMNS = ["response_id", "symbol", "source", "status_code", "body"]
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id.
-
-    Rows landed twice are identical copies, so a plain ``distinct`` over the
-    needed columns removes them; it runs as a hash aggregation, where
-    dropping duplicates by id alone would sort every body.
-    """
-    return responses.select(*RESPONSE_COLUMNS).distinct()
+    """One row per response_id (rows landed twice are identical copies),
+    with only the columns ingestion reads."""
+    return responses.select(*RESPONSE_COLUMNS).dropDuplicates(["response_id"])
 
 
 def series_of(body: Column) -> Column:
