@@ -56,3 +56,27 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_bars_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct bars per symbol on the topic."""
     return D.distinct_bars_approx(_messages(spark, data_dir))
+
+
+def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the newest bar time on the topic (decoded messages), in
+    the raw table and among the current kv windows, to spot a stage that has
+    stopped receiving a symbol. Each side is one partial aggregation on
+    symbol; a symbol missing from a stage has NULL there. Resolving
+    versions does not change which windows exist, so the processed side
+    needs no resolution."""
+    topic = D.decode_messages(_messages(spark, data_dir)).where(F.col("ok")).groupBy("symbol").agg(
+        F.max("timestamp").alias("topic_latest")
+    )
+    raw = read_table(spark, data_dir, "raw_bars").groupBy("symbol").agg(F.max("timestamp").alias("raw_latest"))
+    stored = (
+        read_table(spark, data_dir, "processed_windows")
+        .where(F.col("store") == "kv")
+        .groupBy("symbol")
+        .agg(F.max("window_start").alias("processed_latest"))
+    )
+    return (
+        topic.join(raw, "symbol", "full_outer")
+        .join(stored, "symbol", "full_outer")
+        .select("symbol", "topic_latest", "raw_latest", "processed_latest")
+    )

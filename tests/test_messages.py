@@ -13,6 +13,7 @@ JOBS = {
     "duplicate_delivery_stats": P.duplicate_delivery_stats,
     "volume_inflation": P.volume_inflation,
     "late_messages": P.late_messages,
+    "symbol_freshness": P.symbol_freshness,
 }
 
 
