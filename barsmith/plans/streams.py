@@ -7,6 +7,8 @@ a fresh folder of the shared scratch root.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,12 @@ def stream_raw_feed_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded (symbol, timestamp) once, from its lowest msg_id copy."""
     root = run_folder(spark, "dedup-bars")
-    T.run(T.dedup_bars(_stream(spark, data_dir), f"{root}/bars", f"{root}/checkpoint"))
+    stats = T.run(T.dedup_bars(_stream(spark, data_dir), f"{root}/bars", f"{root}/checkpoint"))
+    if stats.dropped_by_watermark:
+        warnings.warn(
+            f"{stats.dropped_by_watermark} copies arrived later than the dedup state keeps; "
+            "raise max_lateness or use stream_topic_to_windows for unbounded lateness"
+        )
     return T.read_dedup_bars(spark, f"{root}/bars").select(
         "symbol", "timestamp", "msg_id", "price", "volume", "high", "low"
     )

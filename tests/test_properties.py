@@ -95,3 +95,53 @@ def test_price_change_matches_pandas_where_finite(spark, prices):
             assert g is None
         else:
             assert g == pytest.approx(e)
+
+
+window_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["A", "B"]),
+        st.integers(0, 12 * 24 * 6),  # window slot over six days, 5 minutes each
+        st.one_of(st.none(), st.integers(1, 999)),  # avg price in cents
+        st.one_of(st.none(), st.integers(0, 50)),  # volume
+    ),
+    min_size=0,
+    max_size=40,
+    unique_by=lambda r: (r[0], r[1]),
+)
+request_rows = st.lists(
+    st.tuples(st.sampled_from(["A", "B", "C"]), st.integers(0, 6 * 24 * 3600)),  # seconds into the six days
+    min_size=1,
+    max_size=12,
+)
+
+
+@SETTINGS
+@given(windows=window_rows, reqs=request_rows, days=st.integers(1, 3))
+def test_range_reports_match_brute_force(spark, windows, reqs, days):
+    from barsmith.operators.replay import range_reports
+
+    base = dt.datetime(2024, 1, 1)
+    wrows = [
+        (s, base + dt.timedelta(minutes=5 * slot), None if p is None else Decimal(p) / 100, None if p is None else Decimal(p) / 100,
+         None if p is None else Decimal(p) / 100, v)
+        for s, slot, p, v in windows
+    ]
+    # Some requests fall exactly on a window start or a range edge.
+    rrows = [(i, s, base + dt.timedelta(seconds=sec - sec % 300 if i % 3 == 0 else sec)) for i, (s, sec) in enumerate(reqs)]
+    current = spark.createDataFrame(
+        wrows, "symbol string, window_start timestamp_ntz, avg_price decimal(18,4), max_price decimal(18,4), "
+        "min_price decimal(18,4), total_volume bigint")
+    requests = spark.createDataFrame(rrows, "request_id bigint, symbol string, requested_at timestamp_ntz")
+    got = {r["request_id"]: r for r in range_reports(requests, current, days).collect()}
+    for rid, sym, t in rrows:
+        inside = [w for w in wrows if w[0] == sym and t - dt.timedelta(days=days) <= w[1] <= t]
+        row = got[rid]
+        assert row["n_win"] == len(inside)
+        if not inside:
+            continue
+        latest = max(inside, key=lambda w: w[1])
+        assert row["last_price"] == (None if latest[2] is None else float(latest[2]))
+        prices = [w[2] for w in inside if w[2] is not None]
+        assert row["30_day_avg"] == (pytest.approx(float(sum(prices)) / len(prices)) if prices else None)
+        vols = [w[5] for w in inside if w[5] is not None]
+        assert row["30_day_volume"] == sum(vols)
