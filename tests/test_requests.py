@@ -30,6 +30,7 @@ def _current(spark, rows):
 
 
 def test_range_edges_are_inclusive(spark):
+    # Made-up windows placed on and just outside both range edges.
     t0 = dt.datetime(2024, 1, 31, 12, 0)
     rows = [
         ("A", t0 - dt.timedelta(days=30), Decimal("1"), Decimal("1"), Decimal("1"), 1),  # exactly at the start

@@ -38,6 +38,7 @@ def _history(spark, rows):
 
 
 def test_changes_and_labels_hand_case(spark):
+    # Made-up history, fed newest first, with a zero-volume window.
     t = lambda m: dt.datetime(2024, 1, 2, 9, m)
     prices = [(30, 100, 1000), (35, 110, 2000), (40, 99, 0), (45, 99, 500), (50, 118.8, 1000), (55, 59.4, 1500)]
     rows = [("AAA", t(m), p, v, p + 1, p - 1) for m, p, v in reversed(prices)]
@@ -57,6 +58,7 @@ def test_changes_and_labels_hand_case(spark):
 
 
 def test_forward_fill(spark):
+    # Made-up prices 50, missing, 100.
     from decimal import Decimal
 
     rows = [("A", dt.datetime(2024, 1, 2, 9, 30 + 5 * i), None if p is None else Decimal(p), 1, Decimal(1), Decimal(1))
@@ -66,6 +68,7 @@ def test_forward_fill(spark):
 
 
 def test_r2_fixed_values(spark):
+    # Made-up labels and predictions with a known R squared of 0.5.
     df = spark.createDataFrame([("A", 1.0, 1.0), ("A", 2.0, 2.0), ("A", 3.0, 4.0), ("B", 0.1, 0.5), ("B", 0.1, 0.2)],
                                "symbol string, label double, prediction double")
     got = {r["symbol"]: r for r in X.r2_per_symbol(df).collect()}
