@@ -94,13 +94,14 @@ def read_batches(
 
 def insert_first_wins(
     incoming: DataFrame, table: str, batch_id: int, keys: list[str], order: str, date_from: str | None = None
-) -> None:
+) -> int:
     """Insert rows whose key the table does not hold yet (a first write wins).
 
     Within the batch the lowest ``order`` wins. The batch is checked against
     every other batch, so replaying it writes the same rows again. With
     ``date_from`` (a time column among the keys) the table is partitioned by
     date and the check reads only the dates the incoming rows cover.
+    Returns the number of rows the batch wrote.
     """
     spark = incoming.sparkSession
     columns = [c for c in incoming.columns if c not in keys and c != order]
@@ -110,14 +111,21 @@ def insert_first_wins(
         if date_from:
             span = fresh.agg(F.min(F.to_date(date_from)).alias("lo"), F.max(F.to_date(date_from)).alias("hi")).first()
             if span["lo"] is None:
-                return
+                return 0
             dates = (span["lo"], span["hi"])
         stored = read_batches(
             spark, table, _schema_of(incoming.select(*keys, order, *columns)), dated=bool(date_from), dates=dates
         )
         stored_keys = stored.where(F.col("batch_id") != F.lit(batch_id)).select(*keys)
-        new_rows = fresh.join(stored_keys, keys, "left_anti")
-        append_batches(new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, date_from=date_from)
+        # Cached so the count and the write (with its range sampling) share
+        # one computation of the anti join.
+        new_rows = fresh.join(stored_keys, keys, "left_anti").persist()
+        try:
+            inserted = new_rows.count()
+            append_batches(new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, date_from=date_from)
+        finally:
+            new_rows.unpersist()
+        return inserted
     finally:
         fresh.unpersist()
 

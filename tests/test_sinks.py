@@ -80,3 +80,12 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_insert_reports_rows_and_reload_adds_nothing(spark, tmp_path):
+    rows = _bars(spark, [(30, "10", 1), (35, "20", 2), (35, "21", 3)])
+    table = str(tmp_path / "raw")
+    assert S.insert_first_wins(rows, table, 0, KEY, "ingest_seq", date_from="timestamp") == 2
+    # loading the same deliveries again as a later batch adds nothing
+    assert S.insert_first_wins(rows, table, 1, KEY, "ingest_seq", date_from="timestamp") == 0
+    assert _closes(S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, KEY, "ingest_seq", dated=True)) == [(30, 10.0), (35, 20.0)]
