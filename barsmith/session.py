@@ -69,7 +69,6 @@ def scratch_root(spark: SparkSession) -> str:
         )
     path = tempfile.mkdtemp(prefix="barsmith-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
