@@ -273,7 +273,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Returns per row: doc_id, n_shingles, component_id (the smallest doc_id the
     row reaches by links, its own included; null ids only if it reaches no
-    other), n_links (rows it is linked with).
+    other), n_links (rows it is linked with), text_key (the text's hash) and group
+    (the same for all rows of a component; null without links).
     """
     found = checkpointed(document_sets(docs, words))
     total = found.agg(F.sum("n_shingles")).first()[0] or 0
@@ -299,13 +300,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     copies = distinct.select("signature", "copies")
     placed = found.join(copies, "signature", "left").join(similar, "signature", "left").select(
         "doc_id",
+        "text_key",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("root", "signature")).alias("root"),
         F.when(F.col("n_shingles") > 0, F.coalesce(F.col("links"), F.col("copies") - 1)).otherwise(0).alias("n_links"),
     )
     placed = checkpointed(placed)
     lowest = placed.where("n_links > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    return placed.join(lowest, "root", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"), "n_links")
+    return placed.join(lowest, "root", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"), "n_links", "text_key", F.when(F.col("n_links") > 0, F.col("root")).alias("group"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
