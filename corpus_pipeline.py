@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import byte_pairs, decontaminate, jaccard_join, personal_data, toxicity
-from barsmith.llm.tables import read
+from barsmith.llm.tables import checkpointed, read
 from barsmith.session import run_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -25,15 +25,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
+    """One document of each group of near duplicates, that with the smallest id.
 
-    Documents without an id, or without words, are in no group and stay. Of
-    rows that repeat an id, one stays per distinct text.
+    Documents that are linked with no other stay, empty ones too. A repeated
+    row counts as a copy, so only one of it stays.
     """
-    groups = jaccard_join.near_duplicates(docs)
-    gone = groups.where("n_links > 0 and doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.select(*COLUMNS).join(gone, "doc_id", "left_anti")
-    return kept
+    linked = checkpointed(jaccard_join.near_duplicates(docs).where("n_links > 0").select("group", "doc_id", "text_key"))
+    first = linked.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+    rows = linked.groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+    fate = rows.join(first, "group").select(
+        F.col("doc_id").alias("id"), "text_key", F.when(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key")), F.col("rows")).otherwise(0).alias("rows")
+    )
+    told = docs.select(*COLUMNS).join(fate, docs["doc_id"].eqNullSafe(fate["id"]) & (F.xxhash64(docs["text"]) == fate["text_key"]), "left")
+    told = told.where("rows is null or rows > 0").select(*COLUMNS, "rows")
+    repeated = told.where("rows > 1").dropDuplicates(["doc_id", "text"])
+    return told.where("rows is null or rows = 1").unionByName(repeated).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
