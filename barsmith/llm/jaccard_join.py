@@ -72,6 +72,7 @@ def _deal(sets: list[np.ndarray], signatures: np.ndarray, fragments: int) -> Ite
     """
     _, keep = np.unique(signatures, return_index=True)
     sets, signatures = [sets[i] for i in keep], signatures[keep]
+    batch = int(hashing.mix(signatures).sum().view(np.int64))
     shingles = np.concatenate(sets)
     owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = np.argsort(shingles)
@@ -95,6 +96,7 @@ def _deal(sets: list[np.ndarray], signatures: np.ndarray, fragments: int) -> Ite
         held = np.flatnonzero(known[f] + sent[f])
         if len(held):
             yield (
+                batch,
                 f,
                 signatures[held].tobytes(),
                 known[f][held].astype(np.uint32).tobytes(),
@@ -105,11 +107,11 @@ def _deal(sets: list[np.ndarray], signatures: np.ndarray, fragments: int) -> Ite
 
 
 def _count_shared(group: pd.DataFrame) -> pd.DataFrame:
-    """Per set, how many of its shingles in this fragment some other set holds."""
+    """Per batch, how many shingles in this fragment each set shares with others."""
     joined = lambda column, kind: np.frombuffer(b"".join(group[column]), kind)
     signatures, known, sent = joined("signatures", np.int64), joined("known", np.uint32), joined("sent", np.uint32)
     own, settled = joined("own", np.uint32), joined("settled", np.uint32)
-    distinct, which = np.unique(signatures, return_inverse=True)
+    _, which = np.unique(signatures, return_inverse=True)
     # settled shingles are held by many: as owner, -1 differs from any set
     names = np.concatenate((own, settled))
     owners = np.concatenate((np.repeat(which, sent), np.full(len(settled), -1))).astype(np.int64)
@@ -124,21 +126,28 @@ def _count_shared(group: pd.DataFrame) -> pd.DataFrame:
         hit[order] = np.repeat(many, np.diff(np.append(opens, len(names))))
         rows = np.repeat(np.arange(len(signatures)), sent)
         shared = shared + np.bincount(rows[hit[: len(own)]], minlength=len(signatures))
-    # copies of a set may have come from several batches, each with the same total
-    total = np.zeros(len(distinct), np.int64)
-    np.maximum.at(total, which, shared)
-    return pd.DataFrame({"signature": distinct[total > 0], "shared": total[total > 0]})
+    ends = np.cumsum([len(x) // 8 for x in group["signatures"]])[:-1]
+    counts = [part.astype(np.uint32).tobytes() for part in np.split(shared, ends)]
+    return pd.DataFrame({"batch": group["batch"], "fragment": group["fragment"], "signatures": group["signatures"], "shared": counts})
+
+
+def _sum_fragments(group: pd.DataFrame) -> pd.DataFrame:
+    """Add up one batch's counts; batches of the same sets share a name, and their counts are equal."""
+    group = group.drop_duplicates("fragment")
+    signatures, which = np.unique(np.frombuffer(b"".join(group["signatures"]), np.int64), return_inverse=True)
+    shared = np.bincount(which, np.frombuffer(b"".join(group["shared"]), np.uint32), len(signatures))
+    return pd.DataFrame({"signature": signatures, "shared": shared.astype(np.int64)})
 
 
 def shared_counts(docs: DataFrame, fragments: int, words: int = 5) -> DataFrame:
     """(signature, shared): how many shingles of each set occur in other sets."""
-    names = ["fragment", "signatures", "known", "sent", "own", "settled"]
+    names = ["batch", "fragment", "signatures", "known", "sent", "own", "settled"]
 
     def run(batches):
         def dealt():
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*_deal(sets, np.concatenate(marks), fragments)), types)], names)
 
-        types = [pa.int64(), *[pa.binary()] * 5]
+        types = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
         sets, marks, held = [], [], 0
         for _, more, signatures in _sets(batches, words):
             full = [i for i, s in enumerate(more) if len(s)]
@@ -152,9 +161,11 @@ def shared_counts(docs: DataFrame, fragments: int, words: int = 5) -> DataFrame:
         if sets:
             yield dealt()
 
-    dealt = docs.select("text").mapInArrow(run, "fragment long, signatures binary, known binary, sent binary, own binary, settled binary")
-    counted = dealt.groupBy("fragment").applyInPandas(_count_shared, "signature long, shared long")
-    return counted.groupBy("signature").agg(F.sum("shared").alias("shared"))
+    dealt = docs.select("text").mapInArrow(run, "batch long, fragment long, signatures binary, known binary, sent binary, own binary, settled binary")
+    counted = dealt.groupBy("fragment").applyInPandas(_count_shared, "batch long, fragment long, signatures binary, shared binary")
+    # a batch's counts come back in one row per fragment, not one per set and fragment
+    summed = counted.groupBy("batch").applyInPandas(_sum_fragments, "signature long, shared long")
+    return summed.groupBy("signature").agg(F.max("shared").alias("shared"))
 
 
 def _linked(overlap: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
