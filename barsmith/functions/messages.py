@@ -22,8 +22,13 @@ _NUMBERS = ["open", "high", "low", "close", "price", "volume"]
 
 def parse_message(value: Column) -> Column:
     """The message struct (see ``MESSAGE_FIELDS``); NaN and Infinity tokens
-    are read as numbers so they can be told apart and dropped."""
-    return F.from_json(value.cast("string"), MESSAGE_FIELDS, {"allowNonNumericNumbers": "true"})
+    are read as numbers so they can be told apart and dropped.
+
+    The value is parsed as the only item of an array: a parser stops at the
+    end of an object, and would accept any text after it."""
+    options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), f"array<struct<{MESSAGE_FIELDS}>>", options)
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
 def decode_columns(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:

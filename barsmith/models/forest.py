@@ -21,8 +21,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barsmith.schemas import FEATURES, LABEL, NUM_TREES
 
@@ -50,9 +51,6 @@ def forest_pipeline(seed: int = 42, num_trees: int = NUM_TREES, max_depth: int =
     return Pipeline(stages=[assembler, forest])
 
 
-ROWS_PER_PARTITION = 100_000
-
-
 def _default_parallelism(spark) -> int:
     return min(16, max(2, spark.sparkContext.defaultParallelism))
 
@@ -63,30 +61,30 @@ def fit_per_symbol(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     parallelism: int | None = None,
+    partitions: int = 1,
 ) -> dict[str, PipelineModel]:
     """Fit one forest per symbol of ``train`` (five features and ``label``).
 
     The training set is cached once and fits run concurrently from a
-    bounded thread pool. Each fit reads only its symbol's rows, packed into
-    as few partitions as their count needs (one per ``ROWS_PER_PARTITION``
-    rows): a look-back history is small, and a forest fit runs one Spark job
-    per tree level, so spreading a few thousand rows over many tasks only
-    adds scheduling to every level.
+    bounded thread pool. Each fit reads only its symbol's rows, in
+    ``partitions`` partitions. A forest's bootstrap samples depend on that
+    number, so it is the caller's choice and not taken from the row count. A
+    look-back history is small, and a fit runs one Spark job per tree level,
+    so spreading its rows over many tasks only adds scheduling.
     """
     cached = train.select("symbol", *FEATURES, LABEL).persist()
     try:
-        # One small row per symbol: which models to fit, and how big each is.
-        sizes = {r["symbol"]: r["n"] for r in cached.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).collect()}
+        # One small row per symbol: which models to fit.
+        symbols = [r["symbol"] for r in cached.select("symbol").distinct().collect()]
         pipeline = forest_pipeline(seed, num_trees, max_depth)
 
         def fit(symbol: str) -> tuple[str, PipelineModel]:
-            parts = max(1, -(-sizes[symbol] // ROWS_PER_PARTITION))
-            rows = cached.where(F.col("symbol") == F.lit(symbol)).coalesce(parts)
+            rows = cached.where(F.col("symbol") == F.lit(symbol)).coalesce(partitions)
             return symbol, pipeline.fit(rows)
 
         workers = parallelism or _default_parallelism(train.sparkSession)
         with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            return dict(pool.map(fit, sorted(sizes)))
+            return dict(pool.map(fit, sorted(symbols)))
     finally:
         cached.unpersist()
 
@@ -129,20 +127,21 @@ def load_models(paths: dict[str, str], parallelism: int = 8) -> dict[str, Pipeli
         return dict(pool.map(load, sorted(paths.items())))
 
 
-STAGE_ABOVE_MODELS = 1
-
-
 def _staged_by_symbol(rows: DataFrame) -> DataFrame:
-    """``rows`` written once to a symbol-partitioned table in the shared
-    scratch folder and read back: each model's branch reads only its own
-    symbol's folder, and the rows' lineage is computed once and ends at the
-    written table."""
+    """``rows`` written once to a table in the shared scratch folder and read
+    back with ``_part``, a digest of the symbol, as its partition: each model's
+    branch reads only its own symbol's folder. The symbol itself stays a plain
+    column, as folder names would turn an empty one into NULL."""
     from barsmith.session import run_folder
 
     spark = rows.sparkSession
     table = run_folder(spark, "score-input")
-    rows.write.mode("overwrite").partitionBy("symbol").parquet(table)
-    return spark.read.schema(rows.schema).parquet(table).select(*rows.columns)
+    rows.withColumn("_part", _part(F.col("symbol"))).write.partitionBy("_part").parquet(table)
+    return spark.read.schema(StructType([*rows.schema, StructField("_part", StringType())])).parquet(table)
+
+
+def _part(symbol: Column) -> Column:
+    return F.concat(F.lit("s"), F.sha1(symbol))
 
 
 def score(
@@ -155,24 +154,23 @@ def score(
     symbol has no model or a feature is NULL. ``keys`` identify a row.
     Other errors raise.
 
-    Each model scores its own symbol's rows. With more than one model the
-    rows are first staged in a table partitioned by symbol, so the input is
-    computed once and each branch reads one folder instead of filtering
-    every row once per model.
+    Each model scores its own symbol's rows. The rows are first staged in a
+    table partitioned by symbol, so the input is computed once and each branch
+    reads one folder instead of filtering every row once per model.
     """
     complete = F.lit(True)
     for name in FEATURES:
         complete = complete & F.col(name).isNotNull()
-    source = _staged_by_symbol(rows) if len(models) > STAGE_ABOVE_MODELS else rows
+    if not models:
+        return rows.withColumn(output, F.lit(None).cast("double"))
+    source = _staged_by_symbol(rows)
     parts = []
     for symbol, model in models.items():
-        part = source.where((F.col("symbol") == F.lit(symbol)) & complete).select(
+        part = source.where((F.col("_part") == _part(F.lit(symbol))) & (F.col("symbol") == F.lit(symbol)) & complete).select(
             *keys, *[F.col(c).cast("double").alias(c) for c in FEATURES if c not in keys]
         )
         parts.append(model.transform(part).select(*keys, F.col("prediction").alias(output)))
-    if not parts:
-        return rows.withColumn(output, F.lit(None).cast("double"))
     predictions = parts[0]
     for part in parts[1:]:
         predictions = predictions.unionByName(part)
-    return source.join(predictions, list(keys), "left")
+    return source.drop("_part").join(predictions, list(keys), "left")

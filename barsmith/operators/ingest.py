@@ -28,7 +28,7 @@ from barsmith.schemas import (
     VOLUME_KEY,
 )
 
-BODY_FIELDS = f"`{SERIES_KEY}` map<string, map<string, string>>"
+BODY_FIELDS = f"`{SERIES_KEY}` map<string, string>"
 PRICE_FIELDS = ["open", "high", "low", "close"]
 VALUE_KEYS = {"open": OPEN_KEY, "high": HIGH_KEY, "low": LOW_KEY, "close": CLOSE_KEY, "volume": VOLUME_KEY}
 
@@ -44,8 +44,10 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def series_of(body: Column) -> Column:
     """The ``Time Series (5min)`` map of a body; NULL when the body is not a
-    JSON object or holds no series object."""
-    return F.from_json(body, BODY_FIELDS)[SERIES_KEY]
+    JSON object or holds no series object. Each entry is parsed by itself, so
+    one that isn't an object has NULL values and spoils no other."""
+    entries = F.from_json(body, BODY_FIELDS)[SERIES_KEY]
+    return F.transform_values(entries, lambda _, entry: F.from_json(entry, "map<string, string>"))
 
 
 def with_series(responses: DataFrame) -> DataFrame:
@@ -72,7 +74,8 @@ def yields_bars(responses: DataFrame) -> Column:
 def explode_entries(responses: DataFrame) -> DataFrame:
     """One row per series entry of each bar-yielding response:
     response_id, symbol, bar_time and the five value strings."""
-    parsed = parse_responses(responses)
+    # copies are equal, so the other responses can go before they are shuffled
+    parsed = parse_responses(responses.where((F.col("status_code") == 200) & (F.col("source") == "intraday")))
     entries = parsed.where(yields_bars(parsed)).select(
         "response_id", "symbol", F.explode("series").alias("bar_time", "values")
     )

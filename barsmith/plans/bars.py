@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.messages import ENCODED_BAR_FIELDS
-from barsmith.functions.times import parse_bar_time, wall_micros
+from barsmith.functions.times import ntz_literal, parse_bar_time, wall_micros
 from barsmith.operators import bars as B
 from barsmith.operators import sinks as S
 from barsmith.operators.current import CURRENT_STORE, current_windows, first_wins, history, resolve_windows
@@ -35,12 +35,19 @@ def window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bar_windows(_raw(spark, data_dir))
 
 
+def within_look_back(rows: DataFrame, time: str, as_of: dt.datetime, days: int) -> DataFrame:
+    """Only rows whose 5-minute window can begin in the look-back; the bounds reach the scan."""
+    start, end = as_of - dt.timedelta(days=days), as_of + dt.timedelta(minutes=5)
+    return rows.where((F.col(time) >= ntz_literal(start)) & (F.col(time) < ntz_literal(end)))
+
+
 def report_from_raw_bars(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """The trailing report built straight from raw deliveries: first-wins
     dedup, windows, then the report over the look-back."""
-    windows = B.bar_windows(_raw(spark, data_dir)).withColumn("store", F.lit(CURRENT_STORE)).withColumn(
+    raw = within_look_back(_raw(spark, data_dir), "timestamp", as_of, days)
+    windows = B.bar_windows(raw).withColumn("store", F.lit(CURRENT_STORE)).withColumn(
         "batch_id", F.lit(0).cast("bigint")
     )
     return symbol_report(history(windows, as_of, days))
@@ -225,7 +232,7 @@ def events_symbol_report(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = EVENTS_AS_OF, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """Adapt the events table into bars, window them, and report per symbol."""
-    bars = events_bars(read_table(spark, data_dir, "events"))
+    bars = events_bars(within_look_back(read_table(spark, data_dir, "events"), "ts", as_of, days))
     deduped = first_wins(bars, BAR_KEY, "ingest_seq", ["high", "low", "close", "volume"])
     windows = aggregate_windows(deduped, price="close").withColumn("store", F.lit(CURRENT_STORE)).withColumn("batch_id", F.lit(0).cast("bigint"))
     return symbol_report(history(windows, as_of, days))

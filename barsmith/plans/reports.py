@@ -7,6 +7,7 @@ DataFrame. ``as_of`` and ``days`` are explicit so a replay is repeatable.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +19,25 @@ from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, WINDOW_COLUMNS
 from barsmith.sources.tables import read_table, scan_processed_table as _scan_store
 
 
-def _history(spark: SparkSession, data_dir: str, as_of, days) -> DataFrame:
-    return history(read_table(spark, data_dir, "processed_windows"), as_of, days)
+def _history(spark: SparkSession, data_dir: str, as_of, days, symbols: Sequence[str] | None = None) -> DataFrame:
+    """The look-back of all symbols, or only of those given, matched exactly.
+    The bounds and the symbols reach the scan."""
+    windows = read_table(spark, data_dir, "processed_windows")
+    if symbols is not None:
+        windows = windows.where(F.col("symbol").isin(list(symbols)))
+    return history(windows, as_of, days)
 
 
 def symbol_report(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """The trailing report for every symbol with history (case and spaces in
     symbols matter)."""
-    return R.symbol_report(_history(spark, data_dir, as_of, days))
+    return R.symbol_report(_history(spark, data_dir, as_of, days, symbols))
 
 
 def report_job(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Serve the report for every symbol with stored windows.
 
@@ -39,14 +45,14 @@ def report_job(
     the scan). Requested symbols without history are listed separately by
     :func:`symbols_without_data`.
     """
-    return R.symbol_report(_history(spark, data_dir, as_of, days))
+    return R.symbol_report(_history(spark, data_dir, as_of, days, symbols))
 
 
 def trailing_history(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Each symbol's current windows of the last ``days`` days before as_of."""
-    return R.trailing_history(_history(spark, data_dir, as_of, days))
+    return R.trailing_history(_history(spark, data_dir, as_of, days, symbols))
 
 
 def range_history(
@@ -68,31 +74,31 @@ def range_history(
 
 
 def history_newest_first(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """History with its rank, 1 for each symbol's newest window."""
-    return R.newest_first(_history(spark, data_dir, as_of, days))
+    return R.newest_first(_history(spark, data_dir, as_of, days, symbols))
 
 
 def latest_window(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Each symbol's latest current window in the look-back."""
-    return R.latest_window(_history(spark, data_dir, as_of, days))
+    return R.latest_window(_history(spark, data_dir, as_of, days, symbols))
 
 
 def chart_series(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Per symbol, the time-ordered price and volume lists for a chart."""
-    return R.chart_arrays(_history(spark, data_dir, as_of, days))
+    return R.chart_arrays(_history(spark, data_dir, as_of, days, symbols))
 
 
 def dashboard_chart_series(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Time-ordered price and volume points per symbol, numbered from 1."""
-    return R.chart_points(_history(spark, data_dir, as_of, days))
+    return R.chart_points(_history(spark, data_dir, as_of, days, symbols))
 
 
 def history_both_stores(

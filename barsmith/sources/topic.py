@@ -52,8 +52,15 @@ def stream_messages(spark: SparkSession, source: str, kafka_options: dict[str, s
     reader = spark.readStream.schema(MESSAGE_TABLE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if source.endswith(".parquet"):
-        # A single table file: stream its folder, filtered to that file.
-        folder, _, name = source.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    if _is_folder(spark, source):
+        return reader.parquet(source)
+    # A single table file: stream its folder, filtered to that file.
+    folder, _, name = source.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def _is_folder(spark: SparkSession, source: str) -> bool:
+    """Ask the path's own file system; a missing path raises its error."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(path).isDirectory()

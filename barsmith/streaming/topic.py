@@ -122,33 +122,24 @@ def relay_raw_feed(messages: DataFrame, sink: str, checkpoint: str) -> Streaming
     )
 
 
-def dedup_bars(messages: DataFrame, table: str, checkpoint: str, max_lateness: str = "7 days") -> StreamingQuery:
+def dedup_bars(messages: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Count each (symbol, timestamp) once: keep the copy with the lowest
     msg_id.
 
-    A streaming aggregation keyed on the bar holds the smallest copy seen;
-    the watermark (``max_lateness`` behind the newest bar time) bounds that
-    state. Updated keys are upserted into a keyed table each micro-batch;
-    the minimum is resolved again on read, so replays and keys that return
-    after eviction still give the lowest msg_id. Rows later than
-    ``max_lateness`` are counted in the run's ``dropped_by_watermark``.
+    Each micro-batch appends its own first copies to a keyed table, and
+    reading that table keeps the lowest msg_id of each bar. No streaming state
+    and no watermark is involved, so a copy or a backfill that arrives any
+    time later counts, and a replayed batch changes nothing.
     """
-    ticks = decoded_stream(messages).where(F.col("ok"))
-    best = F.min(F.struct("msg_id", "price", "volume", "high", "low")).alias("_c")
-    kept = (
-        ticks.withWatermark("event_time", max_lateness)
-        .groupBy("symbol", "timestamp", "event_time")
-        .agg(best)
-        .select("symbol", "timestamp", "_c.*")
-    )
+    ticks = decoded_stream(messages).where(F.col("ok")).select(*TICK_FIELDS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        S.append_batches(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table)
+        firsts = first_wins(batch, ["symbol", "timestamp"], "msg_id", ["price", "volume", "high", "low"])
+        S.append_batches(firsts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table)
 
     return (
-        kept.writeStream.foreachBatch(upsert)
+        ticks.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )

@@ -7,6 +7,7 @@ from barsmith.models import forest
 from barsmith.operators import features as X
 from barsmith.plans import reference_sql
 from barsmith.plans import training as P
+from barsmith.schemas import FEATURES
 from tests.oracle import assert_same
 
 JOBS = {
@@ -112,22 +113,15 @@ def test_model_path_is_safe():
     assert "/" not in forest.model_path("/m", "A/B C")[3:]
 
 
-def test_scoring_many_models_stages_by_symbol(spark, tmp_path, monkeypatch):
-    # Made-up rows for 3 symbols, each with a trivial planted relation.
-    from decimal import Decimal
-
-    start = dt.datetime(2024, 1, 2)
-    rows = []
-    for s_i, sym in enumerate(["A", "B", "C"]):
-        for i in range(150):
-            p = Decimal(100 + 10 * ((i + s_i) % 3))
-            rows.append((sym, start + dt.timedelta(minutes=5 * i), p, 1000 + i % 3, p + 1, p - 1))
-    hist = _history(spark, rows)
-    train = X.training_rows(hist)
-    models = forest.fit_per_symbol(train, num_trees=5)
-    monkeypatch.setattr(forest, "STAGE_ABOVE_MODELS", 100)
-    direct = forest.score(train, models, output="p").select("symbol", "window_start", "p")
-    monkeypatch.setattr(forest, "STAGE_ABOVE_MODELS", 1)
-    staged = forest.score(train, models, output="p").select("symbol", "window_start", "p")
-    assert staged.count() == direct.count() == train.count()
-    assert direct.exceptAll(staged).count() == 0
+@pytest.mark.parametrize("count", [1, 3])
+def test_scoring_keeps_symbols_exact(spark, count):
+    """Invented symbols that a folder name could not hold."""
+    symbols = ["", " A/B ", "x=%2F"]
+    rows = [(s, dt.datetime(2025, 3, 3, 10, 5 * i), *[float(i + k) for k in range(len(FEATURES))], 0.5) for s in symbols for i in range(6)]
+    schema = "symbol string, window_start timestamp_ntz, " + ", ".join(f"`{f}` double" for f in FEATURES) + ", label double"
+    table = spark.createDataFrame(rows, schema)
+    models = forest.fit_per_symbol(table.where(F.col("symbol").isin(symbols[:count])), num_trees=2, max_depth=2)
+    scored = forest.score(table.drop("label"), models).collect()
+    assert sorted(r["symbol"] for r in scored) == sorted(s for s in symbols for _ in range(6))
+    assert {r["symbol"] for r in scored if r["predicted_change"] == 0.5} == set(symbols[:count])
+    assert {r["symbol"] for r in scored if r["predicted_change"] is None} == set(symbols[count:])
