@@ -3,31 +3,34 @@
 Each trainable symbol gets its own ``Pipeline`` of a ``VectorAssembler``
 over the five features and a ``RandomForestRegressor`` predicting the next
 window's fractional price change. MLlib distributes one fit at a time, so
-the fits are submitted from a bounded thread pool over a cached training
-set; each fit reads only its symbol's rows, which a look-back bounds.
-Models are saved under a path derived from an escaped symbol, so any
-symbol text is safe, and saving again overwrites.
-
-Scoring loads each symbol's model once and scores that symbol's rows;
-a symbol without a model, or a row with a NULL feature, scores NULL.
+symbols are taken in groups of a fixed size: a group's forests are fitted
+concurrently, saved, and forgotten before the next group starts. Scoring goes
+through the saved models in the same groups and appends to one table. So
+neither the driver's memory nor any plan grows with the number of symbols.
 """
 
 from __future__ import annotations
 
 import hashlib
 import urllib.parse
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import batched
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from barsmith.schemas import FEATURES, LABEL, NUM_TREES
+from barsmith.session import run_folder
 
 MAX_DEPTH = 10
+#: Models that the driver holds, and that one plan scores with, at a time.
+GROUP = 16
 
 
 def model_path(root: str, symbol: str) -> str:
@@ -51,126 +54,93 @@ def forest_pipeline(seed: int = 42, num_trees: int = NUM_TREES, max_depth: int =
     return Pipeline(stages=[assembler, forest])
 
 
-def _default_parallelism(spark) -> int:
-    return min(16, max(2, spark.sparkContext.defaultParallelism))
-
-
-def fit_per_symbol(
-    train: DataFrame,
-    seed: int = 42,
-    num_trees: int = NUM_TREES,
-    max_depth: int = MAX_DEPTH,
-    parallelism: int | None = None,
-    partitions: int = 1,
-) -> dict[str, PipelineModel]:
-    """Fit one forest per symbol of ``train`` (five features and ``label``).
-
-    The training set is cached once and fits run concurrently from a
-    bounded thread pool. Each fit reads only its symbol's rows, in
-    ``partitions`` partitions. A forest's bootstrap samples depend on that
-    number, so it is the caller's choice and not taken from the row count. A
-    look-back history is small, and a fit runs one Spark job per tree level,
-    so spreading its rows over many tasks only adds scheduling.
-    """
-    cached = train.select("symbol", *FEATURES, LABEL).persist()
-    try:
-        # One small row per symbol: which models to fit.
-        symbols = [r["symbol"] for r in cached.select("symbol").distinct().collect()]
-        pipeline = forest_pipeline(seed, num_trees, max_depth)
+def _folder(spark: SparkSession, root: str):
+    """The file system that holds ``root``, and its path there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
-        def fit(symbol: str) -> tuple[str, PipelineModel]:
-            rows = cached.where(F.col("symbol") == F.lit(symbol)).coalesce(partitions)
-            return symbol, pipeline.fit(rows)
 
-        workers = parallelism or _default_parallelism(train.sparkSession)
-        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            return dict(pool.map(fit, sorted(symbols)))
-    finally:
-        cached.unpersist()
+def saved_symbols(spark: SparkSession, root: str) -> list[str]:
+    """The symbols that have a model in ``root``. A missing folder raises."""
+    files, path = _folder(spark, root)
+    return sorted(urllib.parse.unquote(found.getPath().getName().rsplit("-", 1)[0]) for found in files.listStatus(path))
 
 
-def save_models(models: dict[str, PipelineModel], model_root: str, parallelism: int = 8) -> dict[str, str]:
-    """Save each model under its symbol's path, overwriting; symbol -> path.
-    Saves run concurrently: each is a few small Spark writes."""
-
-    def save(item: tuple[str, PipelineModel]) -> tuple[str, str]:
-        symbol, model = item
-        path = model_path(model_root, symbol)
-        model.write().overwrite().save(path)
-        return symbol, path
+def _staged(rows: DataFrame, symbols: list[str]) -> DataFrame:
+    """``rows`` written once and read back with ``_model``, the place of their
+    symbol in ``symbols`` (-1: not there), as the partition. Each model then
+    reads one folder instead of filtering every row."""
+    spark = rows.sparkSession
+    # one short row per model, all of them listed on the driver already
+    places = F.broadcast(spark.createDataFrame([(s, i) for i, s in enumerate(symbols)], "symbol string, _model int"))
+    table = run_folder(spark, "by-model")
+    rows.join(places, "symbol", "left").select(*rows.columns, F.coalesce("_model", F.lit(-1)).alias("_model")).write.partitionBy("_model").parquet(table)
+    return spark.read.schema(StructType([*rows.schema, StructField("_model", IntegerType())])).parquet(table)
+
+
+def fit_groups(
+    train: DataFrame, seed: int = 42, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, partitions: int = 1
+) -> Iterator[dict[str, PipelineModel]]:
+    """Fit one forest per symbol of ``train`` (five features and ``label``);
+    yields them by symbol, one group at a time. Rows without symbol are ignored.
+
+    Each fit reads only its symbol's rows, in ``partitions`` sorted partitions.
+    A forest's bootstrap samples depend on both, so the same rows and seed give
+    the same forest. A look-back history is small, and a fit runs one Spark job
+    per tree level, so spreading its rows over many tasks only adds scheduling.
+    """
+    # one name per symbol reaches the driver
+    symbols = sorted(r["symbol"] for r in train.select("symbol").where("symbol is not null").distinct().collect())
+    source = _staged(train.select("symbol", *FEATURES, LABEL), symbols)
+    pipeline = forest_pipeline(seed, num_trees, max_depth)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return dict(pool.map(save, sorted(models.items())))
+    def fit(item: tuple[int, str]) -> tuple[str, PipelineModel]:
+        place, symbol = item
+        rows = source.where(F.col("_model") == place).coalesce(partitions).sortWithinPartitions(*FEATURES, LABEL)
+        return symbol, pipeline.fit(rows)
 
+    for group in batched(enumerate(symbols), GROUP):
+        with ThreadPoolExecutor(GROUP) as pool:
+            yield dict(pool.map(fit, group))
 
-def train_per_symbol(
-    train: DataFrame,
-    model_root: str,
-    seed: int = 42,
-    num_trees: int = NUM_TREES,
-    max_depth: int = MAX_DEPTH,
-    parallelism: int | None = None,
-) -> tuple[dict[str, PipelineModel], dict[str, str]]:
-    """Fit and save one forest per symbol; returns the fitted models and
-    symbol -> model path."""
-    models = fit_per_symbol(train, seed, num_trees, max_depth, parallelism)
-    return models, save_models(models, model_root)
 
+def save_models(models: dict[str, PipelineModel], root: str) -> None:
+    """Save each model under its symbol's path, replacing an earlier one."""
+    with ThreadPoolExecutor(GROUP) as pool:
+        list(pool.map(lambda item: item[1].write().overwrite().save(model_path(root, item[0])), models.items()))
 
-def load_models(paths: dict[str, str], parallelism: int = 8) -> dict[str, PipelineModel]:
-    """Load each symbol's saved model once (concurrently)."""
 
-    def load(item: tuple[str, str]) -> tuple[str, PipelineModel]:
-        return item[0], PipelineModel.load(item[1])
+def train_per_symbol(train: DataFrame, root: str, seed: int = 42, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> None:
+    """Fit one forest per symbol of ``train`` and save it in ``root``."""
+    files, path = _folder(train.sparkSession, root)
+    files.mkdirs(path)
+    for models in fit_groups(train, seed, num_trees, max_depth):
+        save_models(models, root)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return dict(pool.map(load, sorted(paths.items())))
 
+def append_scores(rows: DataFrame, models: dict[int | str, PipelineModel], keys: tuple[str, ...], output: str, table: str) -> None:
+    """Append (keys, output) to ``table`` for the rows that ``models``, by the
+    rows' ``_model``, can score: those with all features."""
+    complete = reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in FEATURES))
+    parts = []
+    for place, model in models.items():
+        part = rows.where((F.col("_model") == place) & complete).select(*keys, *[F.col(c).cast("double").alias(c) for c in FEATURES if c not in keys])
+        parts.append(model.transform(part).select(*keys, F.col("prediction").alias(output)))
+    reduce(DataFrame.unionByName, parts).write.mode("append").parquet(table)
 
-def _staged_by_symbol(rows: DataFrame) -> DataFrame:
-    """``rows`` written once to a table in the shared scratch folder and read
-    back with ``_part``, a digest of the symbol, as its partition: each model's
-    branch reads only its own symbol's folder. The symbol itself stays a plain
-    column, as folder names would turn an empty one into NULL."""
-    from barsmith.session import run_folder
 
+def score(rows: DataFrame, root: str, keys: tuple[str, ...] = ("symbol", "window_start"), output: str = "predicted_change") -> DataFrame:
+    """``rows`` with ``output``: the prediction of their symbol's model in
+    ``root``, NULL when the symbol has no model or a feature is NULL. ``keys``
+    identify a row. Other errors raise."""
     spark = rows.sparkSession
-    table = run_folder(spark, "score-input")
-    rows.withColumn("_part", _part(F.col("symbol"))).write.partitionBy("_part").parquet(table)
-    return spark.read.schema(StructType([*rows.schema, StructField("_part", StringType())])).parquet(table)
-
-
-def _part(symbol: Column) -> Column:
-    return F.concat(F.lit("s"), F.sha1(symbol))
-
-
-def score(
-    rows: DataFrame,
-    models: dict[str, PipelineModel],
-    keys: tuple[str, ...] = ("symbol", "window_start"),
-    output: str = "predicted_change",
-) -> DataFrame:
-    """``rows`` with ``output``: the symbol's model prediction, NULL when the
-    symbol has no model or a feature is NULL. ``keys`` identify a row.
-    Other errors raise.
-
-    Each model scores its own symbol's rows. The rows are first staged in a
-    table partitioned by symbol, so the input is computed once and each branch
-    reads one folder instead of filtering every row once per model.
-    """
-    complete = F.lit(True)
-    for name in FEATURES:
-        complete = complete & F.col(name).isNotNull()
-    if not models:
-        return rows.withColumn(output, F.lit(None).cast("double"))
-    source = _staged_by_symbol(rows)
-    parts = []
-    for symbol, model in models.items():
-        part = source.where((F.col("_part") == _part(F.lit(symbol))) & (F.col("symbol") == F.lit(symbol)) & complete).select(
-            *keys, *[F.col(c).cast("double").alias(c) for c in FEATURES if c not in keys]
-        )
-        parts.append(model.transform(part).select(*keys, F.col("prediction").alias(output)))
-    predictions = parts[0]
-    for part in parts[1:]:
-        predictions = predictions.unionByName(part)
-    return source.drop("_part").join(predictions, list(keys), "left")
+    symbols = saved_symbols(spark, root)
+    source = _staged(rows, symbols)
+    table = run_folder(spark, "scores")
+    scores = source.select(*keys, F.lit(None).cast("double").alias(output))
+    scores.where(F.lit(False)).write.parquet(table)
+    for group in batched(enumerate(symbols), GROUP):
+        with ThreadPoolExecutor(GROUP) as pool:
+            models = dict(pool.map(lambda item: (item[0], PipelineModel.load(model_path(root, item[1]))), group))
+        append_scores(source, models, keys, output, table)
+    return source.drop("_model").join(spark.read.schema(scores.schema).parquet(table), list(keys), "left")

@@ -62,19 +62,21 @@ def requests_without_data(spark: SparkSession, data_dir: str, days: int = DEFAUL
 
 
 def predict_requests_replay(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, seed: int = 42
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, seed: int = 42, models: str | None = None
 ) -> DataFrame:
     """Answer every logged predict request with the model's predicted next
     change from the symbol's latest window at request time.
 
-    Models are trained as of ``as_of`` on the 30 days before it (symbols
-    with at least 100 windows). The latest window at or before each request
+    ``models`` is a folder of saved models. Without it they are trained as of
+    ``as_of`` on the 30 days before it (symbols with at least 100 windows). The latest window at or before each request
     may lie any distance back; its volume_change is taken against the
     previous current window of the symbol.
     """
     windows = read_table(spark, data_dir, "processed_windows")
-    train = X.split_shuffled(X.training_rows(history(windows, as_of, days)), seed)
-    models, _ = forest.train_per_symbol(train.where(~F.col("is_test")), run_folder(spark, "models"), seed=seed)
+    if models is None:
+        models = run_folder(spark, "models")
+        train = X.split_shuffled(X.training_rows(history(windows, as_of, days)), seed)
+        forest.train_per_symbol(train.where(~F.col("is_test")), models, seed=seed)
     current = current_windows(windows)
     rows = RP.volume_changes_all(current).select(
         "symbol", "window_start", *[F.col(c).cast("double").alias(c) for c in FEATURES[:4]], "volume_change"

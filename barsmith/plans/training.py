@@ -13,7 +13,7 @@ from barsmith.operators import features as X
 from barsmith.operators.current import history
 from barsmith.operators.report import latest_window, symbol_report
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, FEATURES, MIN_TRAIN_ROWS
-from barsmith.session import run_folder
+from barsmith.session import run_folder, scratch_root
 from barsmith.sources.tables import read_table
 
 
@@ -71,54 +71,55 @@ def train_test_split_chronological(spark: SparkSession, data_dir: str) -> DataFr
     return X.split_chronological(rows).select("symbol", "window_start", "is_test")
 
 
-def _fit(spark: SparkSession, data_dir: str, seed: int = 42, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS, with_paths: bool = False):
-    """Training rows split by seed, and one fitted (and saved) forest per
-    symbol; with ``with_paths`` also the saved models' paths."""
-    split = X.split_shuffled(X.training_rows(_history(spark, data_dir, as_of, days)), seed).persist()
-    models, paths = forest.train_per_symbol(split.where(~F.col("is_test")), run_folder(spark, "models"), seed=seed)
-    return (split, models, paths) if with_paths else (split, models)
+def _split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """Training rows split by seed, computed once and kept for all steps of a job."""
+    scratch_root(spark)  # where checkpoints go
+    return X.split_shuffled(X.training_rows(_history(spark, data_dir)), seed).checkpoint()
+
+
+def _train(split: DataFrame, seed: int) -> str:
+    """Train and save a forest per symbol on the training split; returns the models' folder."""
+    root = run_folder(split.sparkSession, "models")
+    forest.train_per_symbol(split.where(~F.col("is_test")), root, seed=seed)
+    return root
 
 
 def train_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Fit a 100-tree forest per trainable symbol on its training split and
     save it; one row per trained symbol with n_train and num_trees."""
-    split, models = _fit(spark, data_dir, seed)
-    trained = spark.createDataFrame([(s,) for s in models], "symbol string")
-    counts = split.where(~F.col("is_test")).groupBy("symbol").agg(F.count(F.lit(1)).alias("n_train"))
-    return trained.join(counts, "symbol").select(
-        "symbol", "n_train", F.lit(forest.NUM_TREES).cast("int").alias("num_trees")
+    split = _split(spark, data_dir, seed)
+    _train(split, seed)
+    return split.where(~F.col("is_test")).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_train"), F.lit(forest.NUM_TREES).cast("int").alias("num_trees")
     )
 
 
 def train_symbol_models(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Train, save and score one forest per symbol: n_train, n_test and the
     held-out R squared."""
-    split, models = _fit(spark, data_dir, seed)
-    test = split.where(F.col("is_test"))
-    scored = forest.score(test, models, output="prediction")
+    split = _split(spark, data_dir, seed)
+    scored = forest.score(split.where(F.col("is_test")), _train(split, seed), output="prediction")
     r2 = X.r2_per_symbol(scored).select("symbol", "r2")
     counts = split.groupBy("symbol").agg(
         F.count(F.when(~F.col("is_test"), F.lit(1))).alias("n_train"),
         F.count(F.when(F.col("is_test"), F.lit(1))).alias("n_test"),
     )
-    trained = spark.createDataFrame([(s,) for s in models], "symbol string")
-    return trained.join(counts, "symbol").join(r2, "symbol", "left").select("symbol", "n_train", "n_test", "r2")
+    return counts.where("n_train > 0").join(r2, "symbol", "left").select("symbol", "n_train", "n_test", "r2")
 
 
 def model_round_trip(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Fit each model, save it, save again (overwrite), reload it, and score
     the symbol's training rows with both: the largest difference is 0."""
-    split = X.split_shuffled(X.training_rows(_history(spark, data_dir)), seed).persist()
-    fitted = forest.fit_per_symbol(split.where(~F.col("is_test")), seed=seed)
-    root = run_folder(spark, "models")
-    forest.save_models(fitted, root)
-    paths = forest.save_models(fitted, root)
-    in_memory = forest.score(split, fitted, output="_a")
-    reloaded = forest.score(split, forest.load_models(paths), output="_b")
-    both = in_memory.select("symbol", "window_start", "_a").join(
-        reloaded.select("symbol", "window_start", "_b"), ["symbol", "window_start"]
-    )
-    return both.where(F.col("symbol").isin(list(fitted))).groupBy("symbol").agg(
+    split = _split(spark, data_dir, seed)
+    root, table = run_folder(spark, "models"), run_folder(spark, "fitted-scores")
+    keys = ("symbol", "window_start")
+    for fitted in forest.fit_groups(split.where(~F.col("is_test")), seed):
+        forest.save_models(fitted, root)
+        forest.save_models(fitted, root)
+        forest.append_scores(split.withColumn("_model", F.col("symbol")), fitted, keys, "_a", table)
+    in_memory = spark.read.schema("symbol string, window_start timestamp_ntz, _a double").parquet(table)
+    reloaded = forest.score(split, root, output="_b").select(*keys, "_b")
+    return in_memory.join(reloaded, list(keys)).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.max(F.abs(F.col("_a") - F.col("_b"))).cast("double").alias("max_abs_diff"),
     )
@@ -131,28 +132,28 @@ def _history_features(hist: DataFrame) -> DataFrame:
     )
 
 
-def predict_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Score every history row with its symbol's saved model (loaded from
-    where training saved it); NULL when the symbol has no model or a
-    feature is NULL."""
-    _, _, paths = _fit(spark, data_dir, seed, with_paths=True)
-    rows = _history_features(_history(spark, data_dir))
-    return forest.score(rows, forest.load_models(paths)).select("symbol", "window_start", "predicted_change")
+def predict_rows(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
+    """Score every history row with its symbol's saved model; NULL when the
+    symbol has no model or a feature is NULL. ``models`` is a folder of saved
+    models; without it they are trained first."""
+    models = models or _train(_split(spark, data_dir, seed), seed)
+    return forest.score(_history_features(_history(spark, data_dir)), models).select("symbol", "window_start", "predicted_change")
 
 
-def predict_latest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def predict_latest(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
     """Predict the next window's change from each symbol's latest window
-    (the row training drops for lack of a label)."""
-    _, models = _fit(spark, data_dir, seed)
+    (the row training drops for lack of a label). ``models`` as in :func:`predict_rows`."""
+    models = models or _train(_split(spark, data_dir, seed), seed)
     rows = _history_features(_history(spark, data_dir))
     latest = rows.join(latest_window(_history(spark, data_dir)).select("symbol", "window_start"), ["symbol", "window_start"], "left_semi")
     return forest.score(latest, models).select("symbol", "window_start", "predicted_change")
 
 
-def key_metrics(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """The report joined with each symbol's live model prediction."""
+def key_metrics(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
+    """The report joined with each symbol's live model prediction. ``models``
+    as in :func:`predict_rows`."""
     report = symbol_report(_history(spark, data_dir))
-    predictions = predict_latest(spark, data_dir, seed).select("symbol", "predicted_change")
+    predictions = predict_latest(spark, data_dir, seed, models).select("symbol", "predicted_change")
     return report.join(predictions, "symbol", "left").select(
         "symbol", "last_price", "30_day_avg", "30_day_high", "30_day_low", "predicted_change"
     )

@@ -7,6 +7,7 @@ from barsmith.models import forest
 from barsmith.operators import features as X
 from barsmith.plans import reference_sql
 from barsmith.plans import training as P
+from barsmith.plans.requests import predict_requests_replay
 from barsmith.schemas import FEATURES
 from tests.oracle import assert_same
 
@@ -97,15 +98,10 @@ def test_planted_signal_is_learned(spark, tmp_path):
             for i in range(500)]
     hist = _history(spark, rows)
     split = X.split_shuffled(X.training_rows(hist), 42)
-    _, paths = forest.train_per_symbol(split.where(~F.col("is_test")), str(tmp_path / "models"), num_trees=20)
-    models = forest.load_models(paths)
-    scored = forest.score(split.where(F.col("is_test")), models, output="prediction")
-    r2 = X.r2_per_symbol(scored).collect()[0]["r2"]
-    assert r2 > 0.9
-    again = forest.score(split.where(F.col("is_test")), forest.load_models(paths), output="prediction")
-    diff = scored.join(again.withColumnRenamed("prediction", "p2"), ["symbol", "window_start"]).where(
-        F.col("prediction") != F.col("p2"))
-    assert diff.count() == 0
+    root = str(tmp_path / "models")
+    forest.train_per_symbol(split.where(~F.col("is_test")), root, num_trees=20)
+    scored = forest.score(split.where(F.col("is_test")), root, output="prediction")
+    assert X.r2_per_symbol(scored).collect()[0]["r2"] > 0.9
 
 
 def test_model_path_is_safe():
@@ -114,14 +110,60 @@ def test_model_path_is_safe():
 
 
 @pytest.mark.parametrize("count", [1, 3])
-def test_scoring_keeps_symbols_exact(spark, count):
+def test_scoring_keeps_symbols_exact(spark, tmp_path, monkeypatch, count):
     """Invented symbols that a folder name could not hold."""
     symbols = ["", " A/B ", "x=%2F"]
     rows = [(s, dt.datetime(2025, 3, 3, 10, 5 * i), *[float(i + k) for k in range(len(FEATURES))], 0.5) for s in symbols for i in range(6)]
     schema = "symbol string, window_start timestamp_ntz, " + ", ".join(f"`{f}` double" for f in FEATURES) + ", label double"
     table = spark.createDataFrame(rows, schema)
-    models = forest.fit_per_symbol(table.where(F.col("symbol").isin(symbols[:count])), num_trees=2, max_depth=2)
-    scored = forest.score(table.drop("label"), models).collect()
+    monkeypatch.setattr(forest, "GROUP", 2)
+    root = str(tmp_path / "models")
+    forest.train_per_symbol(table.where(F.col("symbol").isin(symbols[:count])), root, num_trees=2, max_depth=2)
+    assert forest.saved_symbols(spark, root) == sorted(symbols[:count])
+    scored = forest.score(table.drop("label"), root).collect()
     assert sorted(r["symbol"] for r in scored) == sorted(s for s in symbols for _ in range(6))
     assert {r["symbol"] for r in scored if r["predicted_change"] == 0.5} == set(symbols[:count])
     assert {r["symbol"] for r in scored if r["predicted_change"] is None} == set(symbols[count:])
+
+
+def _counts(split):
+    """Training and test rows by symbol."""
+    rows = split.groupBy("symbol").agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test")).collect()
+    return {r["symbol"]: (r["train"], r["test"]) for r in rows}
+
+
+def test_saved_models_serve_predictions(spark, sf_dir, tmp_path, monkeypatch):
+    """Counts follow the split; saved models serve all prediction jobs without new training."""
+    split = X.split_shuffled(P.training_rows(spark, sf_dir), 42)
+    expected = _counts(split)
+    assert expected
+    root = str(tmp_path / "models")
+    forest.train_per_symbol(split.where(~F.col("is_test")), root, num_trees=3, max_depth=3)
+
+    def untouched(*args, **kwargs):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(forest, "fit_groups", untouched)
+    history = P._history_features(P._history(spark, sf_dir)).collect()
+    able = {(r["symbol"], r["window_start"]) for r in history if r["symbol"] in expected and None not in [r[f] for f in FEATURES]}
+    rows = P.predict_rows(spark, sf_dir, models=root).collect()
+    assert len(rows) == len(history)
+    assert {(r["symbol"], r["window_start"]) for r in rows if r["predicted_change"] is not None} == able
+    latest = {r["symbol"]: r for r in P.predict_latest(spark, sf_dir, models=root).collect()}
+    assert {s: r["window_start"] for s, r in latest.items()} == {s: max(r["window_start"] for r in history if r["symbol"] == s) for s in {r["symbol"] for r in history}}
+    metrics = {r["symbol"]: r["predicted_change"] for r in P.key_metrics(spark, sf_dir, models=root).collect()}
+    assert metrics == {s: r["predicted_change"] for s, r in latest.items()}
+    requests = predict_requests_replay(spark, sf_dir, models=root).collect()
+    assert {r["symbol"] for r in requests if r["predicted_change"] is not None} <= set(expected)
+    assert any(r["symbol"] == "" for r in requests)
+
+
+def test_training_jobs(spark, sf_dir, monkeypatch):
+    """The three training jobs agree with the split on what they trained on."""
+    split = X.split_shuffled(P.training_rows(spark, sf_dir), 42)
+    counts = _counts(split)
+    assert {r["symbol"]: (r["n_train"], r["num_trees"]) for r in P.train_forest(spark, sf_dir).collect()} == {s: (n, 100) for s, (n, _) in counts.items()}
+    assert {r["symbol"]: (r["n_train"], r["n_test"]) for r in P.train_symbol_models(spark, sf_dir).collect()} == counts
+    trips = P.model_round_trip(spark, sf_dir).collect()
+    assert {r["symbol"]: r["max_abs_diff"] for r in trips} == dict.fromkeys(counts, 0.0)
+    assert {r["symbol"]: r["n_scored"] for r in trips} == {s: sum(n) for s, n in counts.items()}
