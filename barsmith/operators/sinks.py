@@ -3,10 +3,13 @@
 Parquet has no keys or transactions, so a keyed table is an append-only
 folder of write batches. Every write stamps its rows with the batch they
 belong to (``batch_id``) and a write sequence (``write_seq``, increasing
-with each write). A reader keeps, for each batch, only the rows of its
-latest write: a replayed batch replaces its own earlier rows and nothing
-else, so replays are harmless. The key is resolved when the table is read.
-A job never overwrites a path the same plan reads.
+with each write), and then adds its batches to a small log in the table's
+folder. A reader keeps, for each batch, only the rows of its latest logged
+write. So a replayed batch replaces its own earlier rows and nothing else, and
+a write that broke off is never seen. The log holds one short row per batch
+and write, so rows meet it in a broadcast join and are not shuffled. The key
+is resolved when the table is read. A job never overwrites a path the same
+plan reads.
 """
 
 from __future__ import annotations
@@ -40,55 +43,56 @@ def _exists(spark: SparkSession, path: str) -> bool:
 DATE_COLUMN = "bar_date"
 
 
-def append_batches(
-    batches: DataFrame, table: str, batch_col: str = "batch_id", date_from: str | None = None
-) -> None:
-    """Append rows that carry their write batch in ``batch_col``.
+def _log(table: str) -> str:
+    """The log of writes; readers of the data skip folders that begin with an underscore."""
+    return f"{table}/_writes/log"
 
-    One write may hold many batches. Rows are only ever added; readers see
-    each batch as its most recent write. With ``date_from`` the rows are
-    also partitioned by the date of that time column, so readers that know
-    their dates prune the rest of the table.
+
+def append_batches(rows: DataFrame, table: str, batch_id: int | None = None, date_from: str | None = None) -> None:
+    """Append rows as one batch, or as the batches that their column
+    ``batch_id`` names when no ``batch_id`` is given.
+
+    Rows are only ever added; readers see each batch as its most recent
+    write. With ``date_from`` the rows are also partitioned by the date of
+    that time column, so readers that know their dates prune the rest of the
+    table.
     """
-    stamped = batches.withColumn("write_seq", F.lit(time.time_ns()).cast("bigint"))
-    writer = stamped
+    write_seq = F.lit(time.time_ns()).cast("bigint").alias("write_seq")
+    if batch_id is None:
+        written = rows.select("batch_id").distinct()
+    else:
+        batch = F.lit(batch_id).cast("bigint")
+        rows, written = rows.withColumn("batch_id", batch), rows.sparkSession.range(1).select(batch.alias("batch_id"))
+    stamped = rows.select("*", write_seq)
     if date_from:
         # Range-partition on (date, time) so each task writes few, sorted
         # files per date rather than one small file for every date it holds.
         order = [F.col(DATE_COLUMN), F.col(date_from)]
-        writer = stamped.withColumn(DATE_COLUMN, F.to_date(F.col(date_from)))
-        writer.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy(
-            DATE_COLUMN
-        ).parquet(table)
+        dated = stamped.withColumn(DATE_COLUMN, F.to_date(F.col(date_from)))
+        dated.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
     else:
-        writer.write.mode("append").parquet(table)
+        stamped.write.mode("append").parquet(table)
+    written.select("batch_id", write_seq).write.mode("append").parquet(_log(table))
 
 
-def read_batches(
-    spark: SparkSession,
-    table: str,
-    schema: str,
-    batch_col: str = "batch_id",
-    dated: bool = False,
-    dates: tuple | None = None,
-) -> DataFrame:
-    """Every row of the table as of each batch's latest write.
+def read_batches(spark: SparkSession, table: str, schema: str, dated: bool = False, dates: tuple | None = None) -> DataFrame:
+    """Every row of the table as of each batch's latest write; no rows if
+    nothing was written yet.
 
     ``dated`` tables carry a date partition; ``dates`` (first, last) limits
-    the read to those partitions. A replayed batch rewrites the same rows,
-    hence the same dates, so its latest write is found within any date
-    range it touches.
+    the read to those partitions.
     """
-    if not _exists(spark, table):
-        return spark.createDataFrame([], f"{schema}, {batch_col} bigint")
-    full_schema = f"{schema}, {batch_col} bigint, write_seq bigint"
+    if not _exists(spark, _log(table)):
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    full_schema = f"{schema}, batch_id bigint, write_seq bigint"
     if dated:
         full_schema += f", {DATE_COLUMN} date"
     rows = spark.read.schema(full_schema).parquet(table)
     if dated and dates is not None:
         rows = rows.where(F.col(DATE_COLUMN).between(F.lit(dates[0]), F.lit(dates[1])))
-    latest = rows.groupBy(batch_col).agg(F.max("write_seq").alias("write_seq"))
-    result = rows.join(latest, [batch_col, "write_seq"], "left_semi").drop("write_seq")
+    log = spark.read.schema("batch_id bigint, write_seq bigint").parquet(_log(table))
+    latest = log.groupBy("batch_id").agg(F.max("write_seq").alias("write_seq"))
+    result = rows.join(latest, ["batch_id", "write_seq"], "left_semi").drop("write_seq")
     return result.drop(DATE_COLUMN) if dated else result
 
 
@@ -122,7 +126,7 @@ def insert_first_wins(
         new_rows = fresh.join(stored_keys, keys, "left_anti").persist()
         try:
             inserted = new_rows.count()
-            append_batches(new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, date_from=date_from)
+            append_batches(new_rows, table, batch_id, date_from)
         finally:
             new_rows.unpersist()
         return inserted
@@ -132,7 +136,7 @@ def insert_first_wins(
 
 def upsert_batch(incoming: DataFrame, table: str, batch_id: int) -> None:
     """Append one batch for a last-wins table; resolution happens on read."""
-    append_batches(incoming.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table)
+    append_batches(incoming, table, batch_id)
 
 
 def read_first_wins(

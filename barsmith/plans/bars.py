@@ -60,7 +60,10 @@ def raw_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_insert_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all deliveries into an empty raw table keeping the first write
-    per key, and read the table back. Applying them again changes nothing."""
+    per key, and read the table back. Applying them again changes nothing.
+
+    A later batch has larger ``ingest_seq`` values, so one pass that keeps the
+    lowest per key equals inserting batch after batch."""
     table = run_folder(spark, "raw-first-wins")
     deliveries = _raw(spark, data_dir).select(*RAW_COLUMNS)
     S.insert_first_wins(deliveries, table, 0, BAR_KEY, "ingest_seq", date_from="timestamp")
@@ -176,7 +179,8 @@ def processed_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 'rel' window batches under (symbol, window_start), the
-    latest batch winning. Replaying a batch changes nothing."""
+    latest batch winning. Replaying a batch changes nothing. The order of
+    writing doesn't matter, as the key is resolved by ``batch_id`` on reading."""
     table = run_folder(spark, "processed-upsert")
     rel = read_table(spark, data_dir, "processed_windows").where(F.col("store") == "rel").select(
         *WINDOW_COLUMNS, "batch_id"
@@ -187,9 +191,9 @@ def processed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_append_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each 'kv' micro-batch to the key-value window table in batch
-    order; a replayed batch replaces its own rows. Returns every appended
-    row with its batch_id, nothing merged."""
+    """Append all 'kv' micro-batches to the key-value window table in one
+    write that keeps them apart; a replayed batch replaces its own rows.
+    Returns every appended row with its batch_id, nothing merged."""
     table = run_folder(spark, "kv-append")
     kv = read_table(spark, data_dir, "processed_windows").where(F.col("store") == "kv").select(
         *WINDOW_COLUMNS, "batch_id"

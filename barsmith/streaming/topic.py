@@ -135,7 +135,7 @@ def dedup_bars(messages: DataFrame, table: str, checkpoint: str) -> StreamingQue
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         firsts = first_wins(batch, ["symbol", "timestamp"], "msg_id", ["price", "volume", "high", "low"])
-        S.append_batches(firsts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table)
+        S.append_batches(firsts, table, batch_id)
 
     return (
         ticks.writeStream.foreachBatch(upsert)
@@ -181,7 +181,7 @@ def windows_watermarked(messages: DataFrame, table: str, checkpoint: str, latene
     windows = window_stream(ticks)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        S.append_batches(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table)
+        S.append_batches(batch, table, batch_id)
 
     return (
         windows.writeStream.foreachBatch(upsert)
@@ -226,13 +226,11 @@ def topic_to_windows(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            rejected = batch.where(~F.col("ok")).select(
-                "msg_id", F.lit("undecodable").alias("reason"), F.lit(batch_id).cast("bigint").alias("batch_id")
-            )
-            S.append_batches(rejected, quarantine)
+            rejected = batch.where(~F.col("ok")).select("msg_id", F.lit("undecodable").alias("reason"))
+            S.append_batches(rejected, quarantine, batch_id)
             ticks = _price_columns(batch.where(F.col("ok")))
             firsts = first_wins(ticks, ["symbol", "timestamp"], "msg_id", ["price_dec", "high_dec", "low_dec", "volume"])
-            S.append_batches(firsts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), bars_table, date_from="timestamp")
+            S.append_batches(firsts, bars_table, batch_id, date_from="timestamp")
             touched = ticks.select("symbol", F.window("timestamp", window).start.alias("window_start")).distinct()
             bounds = ticks.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
             if bounds["lo"] is None:
@@ -247,12 +245,12 @@ def topic_to_windows(
                 touched, ["symbol", "window_start"], "left_semi"
             )
             windows = aggregate_windows(affected, price="price_dec", high="high_dec", low="low_dec", volume="volume", window=window)
-            tagged = windows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+            windows = windows.persist()
             try:
                 for table in window_tables.values():
-                    S.append_batches(tagged, table)
+                    S.append_batches(windows, table, batch_id)
             finally:
-                tagged.unpersist()
+                windows.unpersist()
         finally:
             batch.unpersist()
 

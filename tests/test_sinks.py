@@ -89,3 +89,27 @@ def test_insert_reports_rows_and_reload_adds_nothing(spark, tmp_path):
     # loading the same deliveries again as a later batch adds nothing
     assert S.insert_first_wins(rows, table, 1, KEY, "ingest_seq", date_from="timestamp") == 0
     assert _closes(S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, KEY, "ingest_seq", dated=True)) == [(30, 10.0), (35, 20.0)]
+
+
+def test_replays_and_broken_writes(spark, tmp_path):
+    """Replaying one of many batches replaces its rows only; a write without a log entry stays unseen."""
+    table = str(tmp_path / "raw")
+    rows = _bars(spark, [(30, "10", 1), (35, "20", 2), (40, "30", 3)])
+    S.append_batches(rows.withColumn("batch_id", F.col("ingest_seq")), table)
+    S.append_batches(_bars(spark, [(35, "21", 2)]), table, 2)
+    broken = rows.withColumn("batch_id", F.lit(1).cast("bigint")).withColumn("write_seq", F.lit(2**62))
+    broken.write.mode("append").parquet(table)  # made-up write that ended before its log entry
+    stored = S.read_batches(spark, table, S.RAW_TABLE_SCHEMA)
+    assert _closes(stored) == [(30, 10.0), (35, 21.0), (40, 30.0)]
+    plan = stored._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_one_load_equals_batch_after_batch(spark, tmp_path):
+    rows = [(30, "10", 1), (35, "20", 2), (30, "11", 3), (35, "21", 4), (40, "30", 5)]
+    whole, steps = str(tmp_path / "whole"), str(tmp_path / "steps")
+    S.insert_first_wins(_bars(spark, rows), whole, 0, KEY, "ingest_seq", date_from="timestamp")
+    for batch in range(3):
+        S.insert_first_wins(_bars(spark, rows[2 * batch : 2 * batch + 2]), steps, batch, KEY, "ingest_seq", date_from="timestamp")
+    read = lambda table: _closes(S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, KEY, "ingest_seq", dated=True))
+    assert read(whole) == read(steps) == [(30, 10.0), (35, 20.0), (40, 30.0)]
