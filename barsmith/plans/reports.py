@@ -16,6 +16,7 @@ from barsmith.functions.times import days_before, ntz_literal
 from barsmith.operators import report as R
 from barsmith.operators.current import history, resolve_windows
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, WINDOW_COLUMNS
+from barsmith.session import run_folder
 from barsmith.sources.tables import read_table, scan_processed_table as _scan_store
 
 
@@ -37,15 +38,25 @@ def symbol_report(
 
 
 def report_job(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, symbols: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    days: int = DEFAULT_DAYS,
+    symbols: Sequence[str] | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Serve the report for every symbol with stored windows.
+    """Write the report of every symbol with stored windows, and beside it the
+    requested symbols that have no history; return the report read back.
 
-    Only the look-back range is read (the window_start bound is pushed to
-    the scan). Requested symbols without history are listed separately by
-    :func:`symbols_without_data`.
+    The tables are ``report`` and ``without_history`` in ``target``, a new
+    folder of the caller's choice (default: one in the shared scratch folder).
+    Only the look-back range is read (the bound is pushed to the scan).
     """
-    return R.symbol_report(_history(spark, data_dir, as_of, days, symbols))
+    target = target or run_folder(spark, "report")
+    report = symbol_report(spark, data_dir, as_of, days, symbols)
+    report.write.parquet(f"{target}/report")
+    symbols_without_data(spark, data_dir, as_of, days).write.parquet(f"{target}/without_history")
+    return spark.read.schema(report.schema).parquet(f"{target}/report")
 
 
 def trailing_history(

@@ -26,3 +26,9 @@ JOBS = {
 def test_matches_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     assert_same(JOBS[name](spark, data_dir), reference_sql(name), data_dir)
+
+
+def test_report_job_lists_symbols_without_history(spark, sf_dir, tmp_path):
+    P.report_job(spark, sf_dir, target=str(tmp_path / "out"))
+    listed = {r["symbol"] for r in spark.read.parquet(str(tmp_path / "out" / "without_history")).collect()}
+    assert listed == {r["symbol"] for r in P.symbols_without_data(spark, sf_dir).collect()}
