@@ -40,6 +40,15 @@ def resolve_windows(
     return windows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ranked])
 
 
+def resolve_stores(windows: DataFrame, stores: tuple[str, ...]) -> DataFrame:
+    """One row per (symbol, window_start) that any of ``stores`` holds, with a
+    column per store: its current version, NULL where it has none. One pass
+    over the table serves all stores."""
+    version = F.struct(*_RANKED, *_CARRIED)
+    newest = [F.max(F.when(F.col("store") == F.lit(store), version)).alias(store) for store in stores]
+    return windows.where(F.col("store").isin(*stores)).groupBy("symbol", "window_start").agg(*newest)
+
+
 def current_windows(windows: DataFrame, store: str = CURRENT_STORE) -> DataFrame:
     """Current windows of one store: symbol, window_start, window_end, the
     four aggregates and the winning batch_id."""
@@ -103,5 +112,6 @@ __all__ = [
     "history",
     "last_wins",
     "look_back_bounds",
+    "resolve_stores",
     "resolve_windows",
 ]

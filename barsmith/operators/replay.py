@@ -1,27 +1,16 @@
 """Replay logged requests against the window history as of their arrival.
 
 A report request at time t covers the symbol's current windows with
-window_start in [t - days, t]. Joining each request to every window of its
-symbol would pair a busy symbol's requests with all its windows, so the
-range is split by calendar day instead:
-
-* whole days strictly inside the range come from one aggregate row per
-  (symbol, day), joined on that equi-key (each request expands to
-  ``days - 1`` day keys);
-* the two partial edge days come from a sorted scan inside each
-  (symbol, day) partition, where request markers are interleaved with the
-  day's windows and pick up running aggregates (forward from the start of
-  the day for the range end, backward from the end of the day for the range
-  start).
-
-Every partial result is a sum, count, max or min (or the max of a
-(window_start, value) struct for "latest"), so the parts combine exactly
-per request. No task sees more than one symbol-day of windows.
-
-The "latest window at or before t" with no look-back limit uses the same
-day split: the edge scan inside t's day, else the last window of the most
-recent earlier day with data, found on a (symbol, day) grid whose size is
-symbols times calendar days.
+window_start in [t - days, t]. Pairing each request with every window of its
+symbol would not scale, so the work that requests share is done once per
+distinct (symbol, day of arrival): the days wholly inside the range are summed,
+and the windows of the two days at its edges, at most two days of 5-minute
+windows, are listed. A request then meets one such row in an equi-join and adds
+the listed windows that lie within its own bounds. No request is sorted, and a
+busy symbol's requests can be split among tasks.
+
+The "latest window at or before t" with no look-back limit works alike: the
+day's windows are listed, beside the last window of any earlier day.
 """
 
 from __future__ import annotations
@@ -33,113 +22,82 @@ from pyspark.sql import functions as F
 from barsmith.functions.times import day_of
 
 _MEASURES = ["avg_price", "max_price", "min_price", "total_volume"]
-
-
-def _window_rows(current: DataFrame) -> DataFrame:
-    return current.select("symbol", F.col("window_start").alias("time"), *_MEASURES).withColumn(
-        "day", day_of(F.col("time"))
-    )
-
-
-def _part_aggregates() -> list[Column]:
-    """Aggregates of window rows, ignoring marker rows (kind 1), in the
-    order of ``_PART_COLUMNS``."""
-    is_window = F.col("kind") == 0
-    latest = F.when(is_window, F.struct(F.col("time").alias("ws"), F.col("avg_price").alias("avg")))
-    return [
-        F.sum(F.when(is_window, F.col("avg_price"))),
-        F.count(F.when(is_window, F.col("avg_price"))),
-        F.max(F.when(is_window, F.col("max_price"))),
-        F.min(F.when(is_window, F.col("min_price"))),
-        F.sum(F.when(is_window, F.col("total_volume"))),
-        F.count(F.when(is_window, F.lit(1))),
-        F.max(latest),
-    ]
-
-
-_PART_COLUMNS = ["sum_avg", "n_avg", "high", "low", "vol", "n_win", "latest"]
-
-
-def _edge_scan(windows: DataFrame, markers: DataFrame, backward: bool) -> DataFrame:
-    """Running aggregates of each marker's day, up to its time (forward) or
-    from its time to the end of the day (backward), both inclusive."""
-    union = windows.select(
-        "symbol", "day", "time", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("request_id"), *_MEASURES
-    ).unionByName(
-        markers.select(
-            "symbol",
-            "day",
-            "time",
-            F.lit(1).alias("kind"),
-            "request_id",
-            *[F.lit(None).cast(windows.schema[m].dataType).alias(m) for m in _MEASURES],
+_SUM = "decimal(38,4)"
+
+
+def _whole_days(current: DataFrame) -> DataFrame:
+    """One row per (symbol, day): its totals, and its windows as a list."""
+    latest = F.struct("window_start", "avg_price")
+    return current.groupBy("symbol", day_of(F.col("window_start")).alias("day")).agg(
+        F.sum("avg_price").alias("sum_avg"),
+        F.count("avg_price").alias("n_avg"),
+        F.max("max_price").alias("high"),
+        F.min("min_price").alias("low"),
+        F.sum("total_volume").alias("vol"),
+        F.count(F.lit(1)).alias("n_win"),
+        F.max(latest).alias("latest"),
+        F.collect_list(F.struct("window_start", *_MEASURES)).alias("windows"),
+    )
+
+
+def _spans(asked: DataFrame, current: DataFrame, days: int) -> DataFrame:
+    """Per distinct (symbol, end_day) of ``asked``: ``inner``, the totals of the
+    days between the two edge days, and ``edges``, the windows of these."""
+    keys = asked.select("symbol", "end_day").distinct()
+    keys = keys.withColumn("day", F.explode(F.sequence(F.col("end_day") - days, F.col("end_day"))))
+    at_edge = F.col("day").isin(F.col("end_day"), F.col("end_day") - days)
+    inner = lambda name: F.when(~at_edge, F.col(name))
+    return (
+        keys.join(_whole_days(current), ["symbol", "day"])
+        .groupBy("symbol", "end_day")
+        .agg(
+            F.struct(
+                F.coalesce(F.sum(inner("sum_avg")), F.lit(0)).cast(_SUM).alias("sum_avg"),
+                F.coalesce(F.sum(inner("n_avg")), F.lit(0)).cast("bigint").alias("n_avg"),
+                F.max(inner("high")).alias("high"),
+                F.min(inner("low")).alias("low"),
+                F.coalesce(F.sum(inner("vol")), F.lit(0)).cast("bigint").alias("vol"),
+                F.coalesce(F.sum(inner("n_win")), F.lit(0)).cast("bigint").alias("n_win"),
+                F.max(inner("latest")).alias("latest"),
+            ).alias("inner"),
+            F.flatten(F.collect_list(F.when(at_edge, F.col("windows")))).alias("edges"),
         )
     )
-    order = [F.col("time").desc(), F.col("kind")] if backward else [F.col("time"), F.col("kind")]
-    frame = Window.partitionBy("symbol", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = union.select(
-        "kind", "request_id", *[agg.over(frame).alias(name) for agg, name in zip(_part_aggregates(), _PART_COLUMNS)]
-    )
-    return scanned.where(F.col("kind") == 1).select("request_id", *_PART_COLUMNS)
 
 
-def daily_aggregates(windows: DataFrame) -> DataFrame:
-    """One row per (symbol, day) with the day's part aggregates."""
-    aggs = [agg.alias(name) for agg, name in zip(_part_aggregates(), _PART_COLUMNS)]
-    return windows.withColumn("kind", F.lit(0)).groupBy("symbol", "day").agg(*aggs)
+def _add_window(total: Column, window: Column) -> Column:
+    """A span's totals with one more window."""
+    price = window["avg_price"]
+    latest = F.struct(window["window_start"].alias("window_start"), price.alias("avg_price"))
+    return F.struct(
+        (total["sum_avg"] + F.coalesce(price, F.lit(0))).cast(_SUM).alias("sum_avg"),
+        (total["n_avg"] + price.isNotNull().cast("bigint")).alias("n_avg"),
+        F.greatest(total["high"], window["max_price"]).alias("high"),
+        F.least(total["low"], window["min_price"]).alias("low"),
+        (total["vol"] + F.coalesce(window["total_volume"], F.lit(0))).cast("bigint").alias("vol"),
+        (total["n_win"] + 1).alias("n_win"),
+        F.greatest(total["latest"], latest).alias("latest"),
+    )
 
 
 def range_reports(requests: DataFrame, current: DataFrame, days: int) -> DataFrame:
-    """Per request (request_id, symbol, requested_at): the report over the
-    symbol's current windows with window_start in [requested_at - days,
-    requested_at]. Columns: request_id, n_win and the report figures."""
+    """Each request (symbol, requested_at and any other columns) with the report
+    over the symbol's current windows with window_start in [requested_at - days,
+    requested_at]: n_win (0 without windows) and the report figures."""
     if days < 1:
         raise ValueError("days must be at least 1")
-    windows = _window_rows(current)
+    asked = requests.withColumn("end_day", day_of(F.col("requested_at")))
     start = F.col("requested_at") - F.expr(f"INTERVAL '{int(days)}' DAY")
-    req = requests.select(
-        "request_id",
-        "symbol",
-        F.col("requested_at"),
-        start.alias("range_start"),
-        day_of(F.col("requested_at")).alias("end_day"),
-        day_of(start).alias("start_day"),
-    )
-    end_markers = req.select("request_id", "symbol", F.col("end_day").alias("day"), F.col("requested_at").alias("time"))
-    start_markers = req.select("request_id", "symbol", F.col("start_day").alias("day"), F.col("range_start").alias("time"))
-    middle_keys = req.select(
-        "request_id",
-        "symbol",
-        F.explode(
-            F.when(
-                F.col("end_day") - F.col("start_day") >= 2,
-                F.sequence(F.col("start_day") + 1, F.col("end_day") - 1),
-            ).otherwise(F.array().cast("array<bigint>"))
-        ).alias("day"),
-    )
-    middle = middle_keys.join(daily_aggregates(windows), ["symbol", "day"]).select("request_id", *_PART_COLUMNS)
-    parts = (
-        _edge_scan(windows, end_markers, backward=False)
-        .unionByName(_edge_scan(windows, start_markers, backward=True))
-        .unionByName(middle)
-    )
-    combined = parts.groupBy("request_id").agg(
-        F.sum("sum_avg").alias("_sum"),
-        F.sum("n_avg").alias("_n"),
-        F.max("high").alias("_high"),
-        F.min("low").alias("_low"),
-        F.sum("vol").alias("_vol"),
-        F.sum("n_win").alias("n_win"),
-        F.max("latest").alias("_latest"),
-    )
-    return combined.select(
-        "request_id",
-        "n_win",
-        F.col("_latest.avg").cast("double").alias("last_price"),
-        F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")).alias("30_day_avg"),
-        F.col("_high").cast("double").alias("30_day_high"),
-        F.col("_low").cast("double").alias("30_day_low"),
-        F.coalesce(F.col("_vol"), F.lit(0)).cast("bigint").alias("30_day_volume"),
+    within = F.filter("edges", lambda w: w["window_start"].between(start, F.col("requested_at")))
+    total = F.aggregate(within, F.col("inner"), _add_window)
+    return asked.join(_spans(asked, current, days), ["symbol", "end_day"], "left").select(*requests.columns, total.alias("_t")).select(
+        *requests.columns,
+        F.coalesce("_t.n_win", F.lit(0)).cast("bigint").alias("n_win"),
+        F.col("_t.latest.avg_price").cast("double").alias("last_price"),
+        F.try_divide(F.col("_t.sum_avg").cast("double"), F.col("_t.n_avg").cast("double")).alias("30_day_avg"),
+        F.col("_t.high").cast("double").alias("30_day_high"),
+        F.col("_t.low").cast("double").alias("30_day_low"),
+        F.coalesce("_t.vol", F.lit(0)).cast("bigint").alias("30_day_volume"),
     )
 
 
@@ -168,31 +126,14 @@ def latest_at_or_before(requests: DataFrame, rows: DataFrame, payload: list[str]
     """Per request (request_id, symbol, requested_at), the symbol's row with
     the greatest window_start at or before requested_at, with ``payload``
     columns; NULLs when there is none."""
-    windows = rows.select("symbol", F.col("window_start").alias("time"), *payload).withColumn("day", day_of(F.col("time")))
-    value = F.struct(F.col("time").alias("ws"), *[F.col(c) for c in payload])
-    markers = requests.select(
-        "request_id", "symbol", day_of(F.col("requested_at")).alias("day"), F.col("requested_at").alias("time")
-    )
-    union = windows.select("symbol", "day", "time", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("request_id"), value.alias("v")).unionByName(
-        markers.select("symbol", "day", "time", F.lit(1).alias("kind"), "request_id", F.lit(None).cast(windows.select(value).schema[0].dataType).alias("v"))
-    )
-    frame = Window.partitionBy("symbol", "day").orderBy("time", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same_day = union.select("kind", "request_id", "symbol", "day", F.max("v").over(frame).alias("v")).where(F.col("kind") == 1)
-    # Last row of each earlier day with data, on a dense (symbol, day) grid.
-    daily_last = windows.groupBy("symbol", "day").agg(F.max(value).alias("_last"))
-    bounds = daily_last.groupBy("symbol").agg(F.min("day").alias("_lo")).join(
-        markers.groupBy("symbol").agg(F.max("day").alias("_hi")), "symbol"
-    )
-    grid = bounds.where(F.col("_hi") >= F.col("_lo")).select(
-        "symbol", F.explode(F.sequence("_lo", "_hi")).alias("day")
-    )
+    row = F.struct("window_start", *payload)
+    by_day = rows.groupBy("symbol", day_of(F.col("window_start")).alias("day")).agg(F.collect_list(row).alias("_rows"))
+    asked = requests.select("request_id", "symbol", "requested_at", day_of(F.col("requested_at")).alias("day"))
+    # Days with windows and days with requests, each with the last row before it.
     earlier = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    previous_day = grid.join(daily_last, ["symbol", "day"], "left").select(
-        "symbol", "day", F.last("_last", ignorenulls=True).over(earlier).alias("_prev")
-    )
-    found = same_day.join(previous_day, ["symbol", "day"], "left").select(
-        "request_id", F.coalesce(F.col("v"), F.col("_prev")).alias("v")
-    )
-    return requests.join(found, "request_id", "left").select(
-        "request_id", "symbol", F.col("v.ws").alias("window_start"), *[F.col(f"v.{c}").alias(c) for c in payload]
+    days = by_day.join(asked.select("symbol", "day").distinct(), ["symbol", "day"], "full_outer").select(
+        "symbol", "day", "_rows", F.last(F.array_max("_rows"), ignorenulls=True).over(earlier).alias("_previous")
     )
+    same_day = F.array_max(F.filter("_rows", lambda r: r["window_start"] <= F.col("requested_at")))
+    found = asked.join(days, ["symbol", "day"], "left").select("request_id", "symbol", F.coalesce(same_day, "_previous").alias("_row"))
+    return found.select("request_id", "symbol", *[F.col(f"_row.{c}").alias(c) for c in ("window_start", *payload)])

@@ -15,7 +15,7 @@ from barsmith.functions.messages import ENCODED_BAR_FIELDS
 from barsmith.functions.times import ntz_literal, parse_bar_time, wall_micros
 from barsmith.operators import bars as B
 from barsmith.operators import sinks as S
-from barsmith.operators.current import CURRENT_STORE, current_windows, first_wins, history, resolve_windows
+from barsmith.operators.current import CURRENT_STORE, current_windows, first_wins, history, resolve_stores, resolve_windows
 from barsmith.operators.report import symbol_report
 from barsmith.operators.windows import aggregate_windows
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, RAW_COLUMNS, WINDOW_COLUMNS
@@ -154,15 +154,12 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows the two stores hold differently after the dual write:
     kv_only, rel_only, or differ (NULL equals NULL)."""
     windows = read_table(spark, data_dir, "processed_windows")
-    kv = current_windows(windows, "kv").select(*WINDOW_COLUMNS)
-    rel = current_windows(windows, "rel").select(*WINDOW_COLUMNS)
-    k = kv.select("symbol", "window_start", F.struct("avg_price", "total_volume", "max_price", "min_price").alias("kv"))
-    r = rel.select("symbol", "window_start", F.struct("avg_price", "total_volume", "max_price", "min_price").alias("rel"))
-    both = k.join(r, ["symbol", "window_start"], "full_outer")
+    both = resolve_stores(windows, ("kv", "rel"))
+    values = lambda store: F.struct(*[F.col(f"{store}.{c}").alias(c) for c in ("avg_price", "total_volume", "max_price", "min_price")])
     status = (
         F.when(F.col("rel").isNull(), "kv_only")
         .when(F.col("kv").isNull(), "rel_only")
-        .when(~F.col("kv").eqNullSafe(F.col("rel")), "differ")
+        .when(~values("kv").eqNullSafe(values("rel")), "differ")
     )
     return both.select("symbol", "window_start", status.alias("status")).where(F.col("status").isNotNull())
 

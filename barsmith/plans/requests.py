@@ -43,11 +43,7 @@ def report_requests_replay(spark: SparkSession, data_dir: str, days: int = DEFAU
     before its arrival; requests without history get no row."""
     requests = _requests(spark, data_dir, "report")
     reports = RP.range_reports(requests, _windows_for(spark, data_dir, requests, days), days)
-    return (
-        requests.select("request_id", "symbol")
-        .join(reports.where(F.col("n_win") > 0), "request_id")
-        .select("request_id", "symbol", *REPORT_FIGURES)
-    )
+    return reports.where(F.col("n_win") > 0).select("request_id", "symbol", *REPORT_FIGURES)
 
 
 def requests_without_data(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -55,10 +51,7 @@ def requests_without_data(spark: SparkSession, data_dir: str, days: int = DEFAUL
     days before arrival."""
     requests = _requests(spark, data_dir)
     reports = RP.range_reports(requests, _windows_for(spark, data_dir, requests, days), days)
-    return (
-        requests.select("request_id", "route", "symbol")
-        .join(reports.where(F.col("n_win") == 0).select("request_id"), "request_id")
-    )
+    return reports.where(F.col("n_win") == 0).select("request_id", "route", "symbol")
 
 
 def predict_requests_replay(

@@ -75,3 +75,9 @@ def test_history_scan_skips_window_end(spark, sf_dir):
     plan = _formatted(reports.symbol_report(spark, sf_dir))
     schema = re.findall(r"ReadSchema: struct<([^>]*)>", plan)[0]
     assert "window_end" not in schema and "avg_price" in schema
+
+
+def test_store_comparison_reads_the_windows_once(spark, sf_dir):
+    plan = _formatted(bars.store_reconciliation(spark, sf_dir))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
