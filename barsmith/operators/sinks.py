@@ -14,6 +14,7 @@ plan reads.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from dataclasses import dataclass, field
 
@@ -75,12 +76,18 @@ def append_batches(rows: DataFrame, table: str, batch_id: int | None = None, dat
     written.select("batch_id", write_seq).write.mode("append").parquet(_log(table))
 
 
-def read_batches(spark: SparkSession, table: str, schema: str, dated: bool = False, dates: tuple | None = None) -> DataFrame:
+def dates_of(rows: DataFrame, column: str) -> list[dt.date]:
+    """The distinct dates of a time column: a short list, as it grows with the calendar only."""
+    found = rows.where(F.col(column).isNotNull()).select(F.to_date(column).alias("date")).distinct()
+    return sorted(row["date"] for row in found.collect())
+
+
+def read_batches(spark: SparkSession, table: str, schema: str, dated: bool = False, dates: list[dt.date] | None = None) -> DataFrame:
     """Every row of the table as of each batch's latest write; no rows if
     nothing was written yet.
 
-    ``dated`` tables carry a date partition; ``dates`` (first, last) limits
-    the read to those partitions.
+    ``dated`` tables carry a date partition; ``dates`` limits the read to
+    those partitions.
     """
     if not _exists(spark, _log(table)):
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
@@ -89,7 +96,7 @@ def read_batches(spark: SparkSession, table: str, schema: str, dated: bool = Fal
         full_schema += f", {DATE_COLUMN} date"
     rows = spark.read.schema(full_schema).parquet(table)
     if dated and dates is not None:
-        rows = rows.where(F.col(DATE_COLUMN).between(F.lit(dates[0]), F.lit(dates[1])))
+        rows = rows.where(F.col(DATE_COLUMN).isin(dates))
     log = spark.read.schema("batch_id bigint, write_seq bigint").parquet(_log(table))
     latest = log.groupBy("batch_id").agg(F.max("write_seq").alias("write_seq"))
     result = rows.join(latest, ["batch_id", "write_seq"], "left_semi").drop("write_seq")
@@ -113,10 +120,9 @@ def insert_first_wins(
     try:
         dates = None
         if date_from:
-            span = fresh.agg(F.min(F.to_date(date_from)).alias("lo"), F.max(F.to_date(date_from)).alias("hi")).first()
-            if span["lo"] is None:
+            dates = dates_of(fresh, date_from)
+            if not dates:
                 return 0
-            dates = (span["lo"], span["hi"])
         stored = read_batches(
             spark, table, _schema_of(incoming.select(*keys, order, *columns)), dated=bool(date_from), dates=dates
         )
@@ -232,6 +238,7 @@ __all__ = [
     "RAW_TABLE_SCHEMA",
     "WINDOW_TABLE_SCHEMA",
     "append_batches",
+    "dates_of",
     "dual_write_raw",
     "insert_first_wins",
     "read_batches",

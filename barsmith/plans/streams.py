@@ -18,8 +18,8 @@ from barsmith.sources.topic import stream_messages
 from barsmith.streaming import topic as T
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_messages(spark, table_path(data_dir, "bar_messages"))
+def _stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    return stream_messages(spark, table_path(data_dir, "bar_messages"), max_files=max_files)
 
 
 def stream_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +70,14 @@ def stream_windows_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_window_table(spark, f"{root}/table")
 
 
-def stream_topic_to_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_to_windows(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Decode, deduplicate and window the topic stream; upsert the windows
-    into the processed table and return it."""
+    into the processed table and return it. ``max_files`` bounds the files of
+    the topic that one micro-batch takes, to work off a backlog in steps."""
     root = run_folder(spark, "topic-windows")
     T.run(
         T.topic_to_windows(
-            _stream(spark, data_dir),
+            _stream(spark, data_dir, max_files),
             f"{root}/bars",
             {"processed": f"{root}/processed"},
             f"{root}/quarantine",

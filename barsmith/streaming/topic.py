@@ -2,9 +2,10 @@
 
 Each job reads the message log as an unbounded table, decodes it with the
 same column functions as the batch jobs, and writes through a checkpointed
-sink. ``run`` drives a query with ``availableNow`` (process what is there,
-then stop), so a job is also a repeatable batch over a folder of files;
-restarted on the same checkpoint it resumes after the last committed batch.
+sink. By default a job processes what is there and then stops, so it is also a
+repeatable batch over a folder of files; ``run`` waits for that. With another
+``trigger``, such as ``{"processingTime": "10 seconds"}``, it keeps running.
+Restarted on the same checkpoint it resumes after the last committed batch.
 
 Event time: topic bar times are naive wall-clock values; watermarks need
 instants, so streams carry ``event_time = to_instant(timestamp)`` and turn
@@ -17,6 +18,7 @@ micro-batch id: a replayed micro-batch rewrites its own rows only.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ from barsmith.operators.current import first_wins, resolve_windows
 from barsmith.operators.windows import aggregate_windows
 from barsmith.schemas import WINDOW, WINDOW_COLUMNS
 
+#: Process everything available, then stop.
+ALL_THEN_STOP: Mapping[str, object] = {"availableNow": True}
 TICK_FIELDS = ["msg_id", "symbol", "timestamp", "price", "volume", "high", "low"]
 BAR_TABLE_SCHEMA = (
     "symbol string, timestamp timestamp_ntz, msg_id bigint, price_dec decimal(18,4), "
@@ -96,7 +100,7 @@ def window_stream(ticks: DataFrame, window: str = WINDOW) -> DataFrame:
     )
 
 
-def copy_topic(messages: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def copy_topic(messages: DataFrame, sink: str, checkpoint: str, trigger: Mapping[str, object] = ALL_THEN_STOP) -> StreamingQuery:
     """Subscribe to the topic and land every message once (append)."""
     return (
         messages.select("msg_id", "published_at", F.col("value").cast("string").alias("value"))
@@ -104,12 +108,12 @@ def copy_topic(messages: DataFrame, sink: str, checkpoint: str) -> StreamingQuer
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
 
-def relay_raw_feed(messages: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def relay_raw_feed(messages: DataFrame, sink: str, checkpoint: str, trigger: Mapping[str, object] = ALL_THEN_STOP) -> StreamingQuery:
     """Relay every decoded message, unaggregated, to an append-only sink."""
     ticks = decoded_stream(messages).where(F.col("ok")).select(*TICK_FIELDS)
     return (
@@ -117,12 +121,12 @@ def relay_raw_feed(messages: DataFrame, sink: str, checkpoint: str) -> Streaming
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
 
-def dedup_bars(messages: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def dedup_bars(messages: DataFrame, table: str, checkpoint: str, trigger: Mapping[str, object] = ALL_THEN_STOP) -> StreamingQuery:
     """Count each (symbol, timestamp) once: keep the copy with the lowest
     msg_id.
 
@@ -140,7 +144,7 @@ def dedup_bars(messages: DataFrame, table: str, checkpoint: str) -> StreamingQue
     return (
         ticks.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
@@ -153,7 +157,7 @@ def read_dedup_bars(spark: SparkSession, table: str) -> DataFrame:
     return first_wins(rows, ["symbol", "timestamp"], "msg_id", ["price", "volume", "high", "low"])
 
 
-def windows_complete(messages: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def windows_complete(messages: DataFrame, sink: str, checkpoint: str, trigger: Mapping[str, object] = ALL_THEN_STOP) -> StreamingQuery:
     """All windows of every decoded message, re-emitted whole on each
     trigger (complete mode); the sink's snapshot is replaced each time and
     no late row is dropped."""
@@ -166,12 +170,19 @@ def windows_complete(messages: DataFrame, sink: str, checkpoint: str) -> Streami
         windows.writeStream.foreachBatch(replace)
         .option("checkpointLocation", checkpoint)
         .outputMode("complete")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
 
-def windows_watermarked(messages: DataFrame, table: str, checkpoint: str, lateness: str = "1 minute", mode: str = "update") -> StreamingQuery:
+def windows_watermarked(
+    messages: DataFrame,
+    table: str,
+    checkpoint: str,
+    lateness: str = "1 minute",
+    mode: str = "update",
+    trigger: Mapping[str, object] = ALL_THEN_STOP,
+) -> StreamingQuery:
     """Windows with ``lateness`` of allowed lateness: rows behind the
     watermark are dropped and closed windows leave the state. ``update``
     upserts changed windows each trigger; ``append`` emits each window once,
@@ -187,7 +198,7 @@ def windows_watermarked(messages: DataFrame, table: str, checkpoint: str, latene
         windows.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .outputMode(mode)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
@@ -202,10 +213,11 @@ def read_window_table(spark: SparkSession, table: str) -> DataFrame:
 def topic_to_windows(
     messages: DataFrame,
     bars_table: str,
-    window_tables: dict[str, str],
+    stores: Mapping[str, str | Callable[[DataFrame, int], None]],
     quarantine: str,
     checkpoint: str,
     window: str = WINDOW,
+    trigger: Mapping[str, object] = ALL_THEN_STOP,
 ) -> StreamingQuery:
     """Decode, deduplicate and window the topic, upserting windows into one
     or more stores.
@@ -219,6 +231,10 @@ def topic_to_windows(
     batch id. Deduplication lives in the bar table rather than in
     streaming state, so a copy arriving any time later is still recognised
     and no row is dropped as late. A replayed batch rewrites the same rows.
+
+    Each of ``stores`` is the path of a keyed table, or a function that writes a
+    micro-batch's windows elsewhere. It gets the windows and the batch id, and
+    may get the same batch again after a failure.
     """
     spark = messages.sparkSession
     decoded = decoded_stream(messages)
@@ -232,14 +248,12 @@ def topic_to_windows(
             firsts = first_wins(ticks, ["symbol", "timestamp"], "msg_id", ["price_dec", "high_dec", "low_dec", "volume"])
             S.append_batches(firsts, bars_table, batch_id, date_from="timestamp")
             touched = ticks.select("symbol", F.window("timestamp", window).start.alias("window_start")).distinct()
-            bounds = ticks.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-            if bounds["lo"] is None:
-                return
             # A 5-minute window never crosses midnight, so only the dates of
             # this batch's bars can hold bars of the windows it touched.
-            stored = S.read_batches(
-                spark, bars_table, BAR_TABLE_SCHEMA, dated=True, dates=(bounds["lo"].date(), bounds["hi"].date())
-            )
+            dates = S.dates_of(ticks, "timestamp")
+            if not dates:
+                return
+            stored = S.read_batches(spark, bars_table, BAR_TABLE_SCHEMA, dated=True, dates=dates)
             bars = first_wins(stored, ["symbol", "timestamp"], "msg_id", ["price_dec", "high_dec", "low_dec", "volume"])
             affected = bars.withColumn("window_start", F.window("timestamp", window).start).join(
                 touched, ["symbol", "window_start"], "left_semi"
@@ -247,8 +261,11 @@ def topic_to_windows(
             windows = aggregate_windows(affected, price="price_dec", high="high_dec", low="low_dec", volume="volume", window=window)
             windows = windows.persist()
             try:
-                for table in window_tables.values():
-                    S.append_batches(windows, table, batch_id)
+                for store in stores.values():
+                    if callable(store):
+                        store(windows, batch_id)
+                    else:
+                        S.append_batches(windows, store, batch_id)
             finally:
                 windows.unpersist()
         finally:
@@ -257,7 +274,7 @@ def topic_to_windows(
     return (
         decoded.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 

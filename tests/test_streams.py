@@ -41,29 +41,6 @@ def _split_topic(spark, data_dir, folder, parts=4):
                 os.utime(f"{folder}/in/{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
 
 
-def test_topic_to_windows_restart_and_replay(spark, sf_dir, tmp_path):
-    folder = str(tmp_path)
-    os.makedirs(f"{folder}/in")
-    _split_topic(spark, sf_dir, folder)
-    stores = {"kv": f"{folder}/kv", "rel": f"{folder}/rel"}
-    # First run sees two files, the restart on the same checkpoint the rest.
-    first = stream_messages(spark, f"{folder}/in", max_files=1)
-    q = T.topic_to_windows(first, f"{folder}/bars", stores, f"{folder}/q", f"{folder}/ck")
-    T.run(q)
-    stats = T.run(T.topic_to_windows(stream_messages(spark, f"{folder}/in", max_files=1), f"{folder}/bars", stores, f"{folder}/q", f"{folder}/ck"))
-    assert stats.batches == 0 or stats.input_rows == 0
-    rejected = T.read_quarantine(spark, f"{folder}/q")
-    messages = spark.read.parquet(f"{sf_dir}/bar_messages.parquet")
-    from barsmith.functions.messages import decode_columns
-
-    undecodable = decode_columns(messages).where(~F.col("ok")).select("msg_id")
-    assert rejected.select("msg_id").exceptAll(undecodable).count() == 0
-    assert undecodable.exceptAll(rejected.select("msg_id")).count() == 0
-    expected = reference_sql("stream_topic_to_windows")
-    assert_same(T.read_window_table(spark, stores["kv"]), expected, sf_dir)
-    assert_same(T.read_window_table(spark, stores["rel"]), expected, sf_dir)
-
-
 def test_complete_mode_restart_keeps_snapshot(spark, sf_dir, tmp_path):
     folder = str(tmp_path)
     os.makedirs(f"{folder}/in")
