@@ -1,16 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
-Training reads a bounded sample of labelled texts. It keeps the terms (words
-and their beginnings) that mark one label, and indexes the examples' TF-IDF
-vectors over them: posting lists cut into blocks of examples, each block with
-the largest weight of a term in it. A text's neighbours by cosine are found
-exactly, as only blocks whose bound beats the last neighbour so far are read.
+Training reads a bounded sample of labelled texts and indexes each over all its
+terms (words and their beginnings). A term's TF-IDF weight is scaled by how well
+it tells the labels apart, so that a rare insult outweighs a shared topic, but no
+term is left out. A text's neighbours by cosine are found exactly: common terms
+are multiplied as a matrix for many texts at once, the others by posting lists.
 They vote with their similarity, against the share of toxic examples overall.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,12 @@ from barsmith.llm.tables import bounded_sample, checkpointed, held_out, read
 
 #: Labelled texts that training reads at most, on average.
 TRAINING_TEXTS = 20_000
-#: Terms that the index knows at most, and how much each must tell (log-likelihood ratio).
-TERMS, EVIDENCE = 4096, 24.0
 #: Word beginnings that count as terms, in bytes.
 BEGINNINGS = (5, 6, 7, 8)
-BLOCK = 64
+#: Terms in more than this share of the examples are kept as a matrix.
+COMMON = 0.05
+#: Texts that are multiplied with that matrix at once.
+ROWS = 128
 NEIGHBOURS = 15
 #: Weight of the overall share of toxic examples, in neighbours.
 PRIOR = 1.0
@@ -50,55 +53,85 @@ def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(found), np.concatenate(owners), np.diff(first)
 
 
+def _counted(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms of each text, by text: hash, text and count."""
+    order = np.lexsort((hashes, owners))
+    hashes, owners = hashes[order], owners[order]
+    fresh = np.ones(len(hashes), bool)
+    fresh[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    at = np.flatnonzero(fresh)
+    return hashes[at], owners[at], np.diff(np.append(at, len(hashes)))
+
+
 @dataclass
 class Examples:
-    """Labelled examples as a block-max inverted index over the telling terms."""
+    """Labelled examples as an inverted index over all their terms."""
 
     terms: np.ndarray  # sorted hashes
-    idf: np.ndarray
+    gain: np.ndarray  # by term: inverse document frequency, scaled by evidence
     share: float  # of toxic texts in the sample
     labels: np.ndarray  # by example
     ids: np.ndarray
     first: np.ndarray  # where each term's postings begin
     example: np.ndarray  # by posting, rising within a term
-    weight: np.ndarray
-    bound: np.ndarray  # largest weight by term and block
+    count: np.ndarray  # of the term in the example
+    length: np.ndarray  # of each example's vector
+
+    @cached_property
+    def weight(self) -> np.ndarray:
+        """By posting; made where it is used, as counts are smaller to send."""
+        return ((1 + np.log(self.count, dtype=np.float32)) * np.repeat(self.gain, np.diff(self.first)) / self.length[self.example]).astype(np.float32)
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's column in the matrix of common terms, or -1, and that matrix."""
+        often = np.flatnonzero(np.diff(self.first) > COMMON * len(self.labels))
+        column = np.full(len(self.terms), -1)
+        column[often] = np.arange(len(often))
+        matrix = np.zeros((len(self.labels), len(often)), np.float32)
+        for k, t in enumerate(often.tolist()):
+            postings = slice(self.first[t], self.first[t + 1])
+            matrix[self.example[postings], k] = self.weight[postings]
+        return column, matrix
 
     def weigh(self, hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The telling terms of each text: text, term and TF-IDF weight, of length 1 per text."""
+        """The known terms of each text: text, term and weight, of length 1 per text."""
         if not len(self.terms):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-        hit = self.terms[at] == hashes
-        keys, counts = np.unique(owners[hit] * len(self.terms) + at[hit], return_counts=True)
-        text, term = np.divmod(keys, len(self.terms))
-        weight = (1 + np.log(counts)) * self.idf[term]
+        hashes, text, counts = _counted(hashes, owners)
+        term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        hit = (self.terms[term] == hashes) & (self.gain[term] > 0)
+        text, term = text[hit], term[hit]
+        weight = (1 + np.log(counts[hit])) * self.gain[term]
         return text, term, weight / np.sqrt(np.bincount(text, weight**2, texts))[text]
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The examples nearest to one text and their cosines; ties go to the earlier example."""
-        bounds = weight @ self.bound[term]
-        near, cosines = np.zeros(0, np.int64), np.zeros(0)
-        order = np.argsort(-bounds, kind="stable")
-        reach = 8
-        while len(order) and bounds[order[0]] > 0:
-            if len(near) == NEIGHBOURS and bounds[order[0]] < cosines[-1]:
-                break
-            blocks, order = np.sort(order[:reach]), order[reach:]
-            dots = np.zeros(len(blocks) * BLOCK)
-            for t, w in zip(term, weight):
-                postings = slice(self.first[t], self.first[t + 1])
-                example = self.example[postings]
-                at = np.minimum(np.searchsorted(blocks, example // BLOCK), len(blocks) - 1)
-                mine = blocks[at] == example // BLOCK
-                dots[at[mine] * BLOCK + example[mine] % BLOCK] += w * self.weight[postings][mine]
-            some = np.flatnonzero(dots)
-            near = np.concatenate((near, blocks[some // BLOCK] * BLOCK + some % BLOCK))
-            cosines = np.concatenate((cosines, np.round(dots[some], 9)))
-            best = np.lexsort((near, -cosines))[:NEIGHBOURS]
-            near, cosines = near[best], cosines[best]
-            reach *= 2
-        return near, cosines
+        return next(self.neighbours([(term, weight)]))
+
+    def neighbours(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for each of several texts, given as terms and weights."""
+        column, matrix = self.common
+        for start in range(0, len(texts), ROWS):
+            some = texts[start : start + ROWS]
+            asked = np.zeros((len(some), matrix.shape[1]))
+            for i, (term, weight) in enumerate(some):
+                often = column[term] >= 0
+                asked[i, column[term[often]]] = weight[often]
+            rough = asked.astype(np.float32) @ matrix.T
+            for i, (term, weight) in enumerate(some):
+                rare = column[term] < 0
+                begin, size = self.first[term[rare]], self.first[term[rare] + 1] - self.first[term[rare]]
+                postings = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+                dots = np.bincount(self.example[postings], self.weight[postings] * np.repeat(weight[rare], size), len(self.labels))
+                cosines = dots + rough[i]
+                # single precision chooses the candidates, with a margin far above its error
+                last = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0.0
+                near = np.flatnonzero(cosines >= last - 1e-4)
+                cosines = np.round(dots[near] + matrix[near].astype(float) @ asked[i], 9)
+                best = np.lexsort((near, -cosines))[:NEIGHBOURS]
+                best = best[cosines[best] > 0]
+                yield near[best], cosines[best]
 
 
 def _ratio(toxic: np.ndarray, clean: np.ndarray, toxics: int, cleans: int) -> np.ndarray:
@@ -123,50 +156,53 @@ def train(labelled: DataFrame) -> Examples:
         for batch in batches:
             toxic = np.array(batch.column("toxic").to_pylist(), np.int64) == 1
             for row, data, bounds in hashing.slices(batch.column("text")):
-                hashes, owners, _ = _terms(data, bounds)
-                order = np.lexsort((owners, hashes))
-                hashes, owners = hashes[order], owners[order]
-                once = np.ones(len(hashes), bool)
-                once[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-                term, at = np.unique(hashes[once], return_inverse=True)
-                marks = toxic[row + owners[once]]
-                held = np.bincount(at, marks, len(term)).astype(np.int64)
+                hashes, owners, _ = _counted(*_terms(data, bounds)[:2])
+                term, at = np.unique(hashes, return_inverse=True)
+                held = np.bincount(at, toxic[row + owners], len(term)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(held), pa.array(np.bincount(at, minlength=len(term)) - held)], ["term", "toxic", "clean"])
 
     rates = labelled.select("text", "toxic").mapInArrow(count, "term long, toxic long, clean long")
-    rates = rates.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") * max(cleans, 1) > 4 * F.col("clean") * max(toxics, 1))
-    told = rates.orderBy(F.desc("toxic"), "clean", "term").limit(8 * TERMS).toPandas()
-    told["ratio"] = _ratio(told["toxic"].to_numpy(float), told["clean"].to_numpy(float), toxics, cleans)
-    told = told[told["ratio"] >= EVIDENCE].nlargest(TERMS, "ratio")
-    terms = told["term"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(terms)
-    idf = np.log((toxics + cleans + 1) / (told["toxic"] + told["clean"]).to_numpy(float))[order]
+    told = rates.groupBy("term").agg(F.sum("toxic").cast("int").alias("toxic"), F.sum("clean").cast("int").alias("clean")).toArrow()
+    terms, toxic, clean = (told.column(c).to_numpy() for c in ("term", "toxic", "clean"))
+    order = np.argsort(terms.view(np.uint64))
+    terms, toxic, clean = terms.view(np.uint64)[order], toxic[order].astype(float), clean[order].astype(float)
+    gain = np.log((toxics + cleans + 1) / (toxic + clean)) * np.sqrt(np.maximum(_ratio(toxic, clean, toxics, cleans), 0))
+    if not toxics or not cleans:
+        gain[:] = 0
     nothing = np.zeros(0, np.int64)
-    index = Examples(terms[order], idf, toxics / max(toxics + cleans, 1), nothing, nothing, nothing, nothing, nothing, nothing)
+    index = Examples(terms, gain.astype(np.float32), toxics / max(toxics + cleans, 1), nothing, nothing, nothing, nothing, nothing, nothing)
+    shared = labelled.sparkSession.sparkContext.broadcast(terms)
 
-    def weigh(batches):
+    def look_up(batches):
         for batch in batches:
             for row, data, bounds in hashing.slices(batch.column("text")):
-                text, term, weight = index.weigh(*_terms(data, bounds)[:2], len(bounds) - 1)
-                some, first = np.unique(text, return_index=True)
-                rows = batch.slice(row).take(pa.array(some))
-                cuts = pa.array(np.append(first, len(text)), pa.int32())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("toxic"), pa.ListArray.from_arrays(cuts, pa.array(term)), pa.ListArray.from_arrays(cuts, pa.array(weight))], ["doc_id", "toxic", "terms", "weights"])
-
-    examples = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(weigh, "doc_id long, toxic int, terms array<long>, weights array<double>").toPandas()
-    # examples with the same leading terms share blocks, which keeps the bounds tight
-    examples["lead"] = [int(t[np.argmax(w)]) for t, w in zip(examples["terms"], examples["weights"])]
-    examples = examples.sort_values(["lead", "doc_id"]).reset_index(drop=True)
-    sizes = examples["terms"].map(len).to_numpy(np.int64)
-    example = np.repeat(np.arange(len(examples)), sizes)
-    term = np.concatenate([nothing, *examples["terms"]]).astype(np.int64)
-    weight = np.concatenate([np.zeros(0), *examples["weights"]])
-    order = np.lexsort((example, term))
-    index.example, index.weight = example[order], weight[order]
-    index.first = np.searchsorted(term[order], np.arange(len(terms) + 1))
-    index.labels, index.ids = examples["toxic"].to_numpy(np.int64), examples["doc_id"].to_numpy()
-    index.bound = np.zeros((len(terms), -(-len(examples) // BLOCK)))
-    np.maximum.at(index.bound, (term, example // BLOCK), weight)
+                hashes, text, times = _counted(*_terms(data, bounds)[:2])
+                term = np.searchsorted(shared.value, hashes)
+                cuts = pa.array(np.searchsorted(text, np.arange(len(bounds))), pa.int32())
+                rows = batch.slice(row, len(bounds) - 1)
+                lists = [pa.ListArray.from_arrays(cuts, pa.array(values)) for values in (term.astype(np.int32), times.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("toxic"), *lists], ["doc_id", "toxic", "terms", "times"])
+
+    examples = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(look_up, "doc_id long, toxic int, terms array<int>, times array<int>").toArrow()
+    shared.destroy()
+    ids, labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
+    order = np.argsort(ids, kind="stable")
+    index.ids, index.labels = ids[order], labels[order].astype(np.int64)
+    lists = [(t.values.to_numpy(), w.values.to_numpy()) for part in examples.to_batches() for t, w in zip(part["terms"], part["times"])]
+    sizes = np.zeros(len(terms) + 1, np.int64)
+    for term, _ in lists:
+        sizes[term + 1] += 1
+    index.first = np.cumsum(sizes)
+    most = max((int(times.max(initial=0)) for _, times in lists), default=0)
+    index.example = np.zeros(index.first[-1], np.min_scalar_type(len(lists)))
+    index.count = np.zeros(index.first[-1], np.min_scalar_type(most))
+    index.length = np.ones(len(lists), np.float32)
+    free = index.first[:-1].copy()
+    for i, row in enumerate(order.tolist()):
+        term, times = lists[row]
+        index.example[free[term]], index.count[free[term]] = i, times
+        free[term] += 1
+        index.length[i] = np.linalg.norm((1 + np.log(times)) * index.gain[term]) or 1
     return index
 
 
@@ -174,8 +210,8 @@ def score(docs: DataFrame, index: Examples) -> DataFrame:
     """Add toxicity (0 to 1) and evidence (doc_ids of the nearest toxic
     examples, at most three) to ``docs``, for each whole text.
 
-    A text without telling terms, null and empty ones too, gets the overall
-    share of toxic examples. Earlier columns of these names are replaced.
+    A text that shares no term with any example, null and empty ones too, gets
+    the overall share of toxic examples. Earlier columns of these names are replaced.
     """
     docs = docs.drop("toxicity", "evidence")
     shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -187,8 +223,8 @@ def score(docs: DataFrame, index: Examples) -> DataFrame:
             for row, data, bounds in hashing.slices(batch.column("text")):
                 text, term, weight = index.weigh(*_terms(data, bounds)[:2], len(bounds) - 1)
                 some, first = np.unique(text, return_index=True)
-                for i, a, b in zip(some.tolist(), first.tolist(), [*first[1:].tolist(), len(text)]):
-                    near, cosines = index.nearest(term[a:b], weight[a:b])
+                found = index.neighbours(list(zip(np.split(term, first[1:]), np.split(weight, first[1:])))) if len(some) else ()
+                for i, (near, cosines) in zip(some.tolist(), found):
                     toxic = index.labels[near] == 1
                     scores[row + i] = (cosines[toxic].sum() + PRIOR * index.share) / (cosines.sum() + PRIOR)
                     proofs[row + i] = index.ids[near[toxic]][:3].tolist()
