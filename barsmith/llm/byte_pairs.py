@@ -2,8 +2,9 @@
 
 A long text is cut into overlapping windows, each pre-tokenised by itself. A
 window that starts inside a pre-token soon falls into step with the one before
-it; at the first boundary both have, the text is cut. The pieces between cuts
-are encoded one by one, and their ids are those of the whole text. Decoding
+it; at the first boundary both have, the text is cut, but never after white
+space, whose split depends on what follows it. The pieces between cuts are
+encoded one by one, and their ids are those of the whole text. Decoding
 concatenates the bytes of the ids.
 """
 
@@ -52,7 +53,7 @@ def pieces(text: str, window: int = WINDOW, overlap: int = OVERLAP) -> Iterator[
         while True:
             stop = middle + reach
             ours = {start + b for b in _boundaries(text, start, stop) if start + b > middle}
-            cut = next((middle + b for b in _boundaries(text, middle, stop) if middle + b in ours), None)
+            cut = next((middle + b for b in _boundaries(text, middle, stop) if middle + b in ours and not text[middle + b - 1].isspace()), None)
             if cut or stop >= len(text):
                 break
             reach *= 4  # one pre-token fills the overlap
