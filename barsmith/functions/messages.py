@@ -28,7 +28,15 @@ def parse_message(value: Column) -> Column:
     end of an object, and would accept any text after it."""
     options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
     items = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), f"array<struct<{MESSAGE_FIELDS}>>", options)
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    return only_item(items)
+
+
+def only_item(items: Column) -> Column:
+    """The item of an array that has exactly one, else NULL.
+
+    The lambda names ``items`` once, however often it looks at them, so that
+    the expression behind it (here a JSON parser) runs once per row."""
+    return F.get(F.transform(F.array(items), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
 
 
 def decode_columns(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:

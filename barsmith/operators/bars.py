@@ -7,13 +7,14 @@ value arrived later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.messages import encode_bar_json
+from barsmith.functions.numeric import exact_ratio
 from barsmith.operators.current import first_wins, last_wins
 from barsmith.operators.windows import aggregate_windows
-from barsmith.schemas import RAW_COLUMNS
+from barsmith.schemas import RAW_COLUMNS, WINDOW
 
 BAR_KEY = ["symbol", "timestamp"]
 BAR_MEASURES = ["open", "high", "low", "close", "volume"]
@@ -56,6 +57,41 @@ def key_conflicts(deliveries: DataFrame) -> DataFrame:
     return per_key.where(F.col("n_versions") > 1)
 
 
+def revised_windows(deliveries: DataFrame) -> DataFrame:
+    """The windows that revised bars touch, computed from every bar's last version.
+
+    A bar is revised if its last delivery differs from its first. Windows
+    without one are neither computed nor returned.
+    """
+    versions = deliveries.groupBy(*BAR_KEY, *BAR_MEASURES).agg(F.min("ingest_seq").alias("_lo"), F.max("ingest_seq").alias("_hi"))
+    bars = versions.groupBy(*BAR_KEY).agg(F.min(F.struct("_lo", *BAR_MEASURES)).alias("_first"), F.max(F.struct("_hi", *BAR_MEASURES)).alias("_last"))
+    values = lambda version: F.struct(*[F.col(f"{version}.{c}").alias(c) for c in BAR_MEASURES])
+    window_start = F.window("timestamp", WINDOW).start.alias("_start")
+    touched = bars.where(~values("_first").eqNullSafe(values("_last"))).select("symbol", window_start).distinct()
+    last = bars.select(*BAR_KEY, "_last.*", window_start).join(touched, ["symbol", "_start"], "left_semi")
+    return aggregate_windows(last, price="close")
+
+
+def daily_candles(deliveries: DataFrame) -> DataFrame:
+    """One open-high-low-close candle per symbol and date with a bar, from every
+    bar's last delivery, and the close's change from the symbol's candle before.
+
+    ``open`` is the day's earliest open that isn't NULL, ``close`` its latest
+    such close. ``change`` is NULL without a candle before, if either close is
+    NULL, or if the one before is 0.
+    """
+    at = lambda price: F.when(F.col(price).isNotNull(), F.struct("timestamp", price))
+    days = last_delivery(deliveries).groupBy("symbol", F.to_date("timestamp").alias("date")).agg(
+        F.min(at("open"))["open"].alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max(at("close"))["close"].alias("close"),
+        F.sum("volume").alias("volume"),
+    )
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("date"))
+    return days.withColumn("change", exact_ratio(F.col("close"), before) - 1)
+
+
 def encode_bars(bars: DataFrame) -> DataFrame:
     """One JSON message per bar row: ingest_seq and value."""
     return bars.select(

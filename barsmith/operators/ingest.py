@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.messages import only_item
 from barsmith.functions.numeric import is_digits, is_finite_decimal_text, to_price
 from barsmith.functions.times import parse_bar_time
 from barsmith.schemas import (
@@ -28,7 +29,7 @@ from barsmith.schemas import (
     VOLUME_KEY,
 )
 
-BODY_FIELDS = f"`{SERIES_KEY}` map<string, string>"
+BODY_FIELDS = f"array<struct<`{SERIES_KEY}`: map<string, string>>>"
 PRICE_FIELDS = ["open", "high", "low", "close"]
 VALUE_KEYS = {"open": OPEN_KEY, "high": HIGH_KEY, "low": LOW_KEY, "close": CLOSE_KEY, "volume": VOLUME_KEY}
 
@@ -45,8 +46,10 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def series_of(body: Column) -> Column:
     """The ``Time Series (5min)`` map of a body; NULL when the body is not a
     JSON object or holds no series object. Each entry is parsed by itself, so
-    one that isn't an object has NULL values and spoils no other."""
-    entries = F.from_json(body, BODY_FIELDS)[SERIES_KEY]
+    one that isn't an object has NULL values and spoils no other. As the only
+    item of an array, a body can't have text after its object."""
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), BODY_FIELDS, {"allowSingleQuotes": "false"})
+    entries = only_item(items)[SERIES_KEY]
     return F.transform_values(entries, lambda _, entry: F.from_json(entry, "map<string, string>"))
 
 
@@ -98,13 +101,13 @@ def _bar_reason(entries: DataFrame) -> Column:
     )
 
 
-def normalize_entries(entries: DataFrame) -> DataFrame:
+def normalize_entries(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type and validate exploded entries, rejecting only the bad entry.
 
     ``reason`` is the first of bad_time, bad_price (a price that is not a
     finite decimal) and bad_volume (not digits only, or absent); NULL when
     the entry is a good bar. Prices become decimal(18,4), rounded half up.
-    Measures are NULL when the entry is not ok.
+    Measures are NULL when the entry is not ok. The columns in ``keep`` stay.
     """
     reason = _bar_reason(entries)
     ok = reason.isNull()
@@ -117,18 +120,20 @@ def normalize_entries(entries: DataFrame) -> DataFrame:
         ok.alias("ok"),
         reason.alias("reason"),
         "bar_time",
+        *keep,
     )
 
 
 def storage_reason(bars: DataFrame) -> Column:
-    """Why a normalized bar cannot enter the raw table, or NULL:
-    symbol_too_long (over 10 characters), then overflow (a price beyond
-    decimal(18,4)); the entry's own reason comes first."""
+    """Why a normalized bar cannot enter the raw table, or NULL: bad_symbol
+    (empty), symbol_too_long (over 10 characters), then overflow (a price
+    beyond decimal(18,4)); the entry's own reason comes first."""
     overflow = F.lit(False)
     for name in PRICE_FIELDS:
         overflow = overflow | F.col(name).isNull()
     return (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.coalesce(F.length("symbol"), F.lit(0)) == 0, "bad_symbol")
         .when(F.length("symbol") > MAX_SYMBOL_LENGTH, "symbol_too_long")
         .when(overflow, "overflow")
     )
@@ -164,7 +169,7 @@ def bar_rejects(responses: DataFrame) -> DataFrame:
 
 def valid_bars(responses: DataFrame) -> DataFrame:
     """Bars that may enter the raw table (symbol 1 to 10 characters)."""
-    return storable_bars(responses).where(F.col("reject").isNull() & (F.length("symbol") >= 1))
+    return storable_bars(responses).where(F.col("reject").isNull())
 
 
 def ingest_counts(responses: DataFrame) -> DataFrame:
@@ -179,19 +184,24 @@ def ingest_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def bars_per_response(parsed: DataFrame, storable: DataFrame) -> DataFrame:
-    """Per distinct response: series entries, bars fit for the raw table and
-    bars refused (an observable count for every landed poll)."""
-    per_bar = storable.groupBy("response_id").agg(
-        F.count(F.when(F.col("reject").isNull(), F.lit(1))).alias("valid_bars"),
-        F.count(F.when(F.col("reject").isNotNull(), F.lit(1))).alias("rejected_bars"),
-    )
-    entries = F.when(F.col("series").isNotNull(), F.size("series")).otherwise(F.lit(0)).cast("bigint")
-    return (
-        parsed.select("response_id", "symbol", "status_code", entries.alias("entries"))
-        .join(per_bar, "response_id", "left")
-        .na.fill(0, ["valid_bars", "rejected_bars"])
+def landed_bars(responses: DataFrame) -> DataFrame:
+    """Every bar of the landed responses and every refusal, in one pass.
+
+    One row per series entry, typed, with ``reject`` set to the reason why the
+    raw table can't take it (or NULL). A response that is refused whole, or has
+    an empty series, has one row without a bar_time. ``entries`` is the number
+    of series entries of the row's response.
+    """
+    parsed = with_series(distinct_responses(responses)).drop("body")
+    whole = F.when(F.coalesce(F.col("status_code") != 200, F.lit(True)), "status").when(
+        F.coalesce(F.col("source") != "intraday", F.lit(True)) | F.col("series").isNull(), "not_series"
     )
+    size = F.when(F.col("series").isNotNull(), F.size("series")).otherwise(0).alias("entries")
+    entries = parsed.select("response_id", "symbol", size, whole.alias("_whole"), F.explode_outer(F.when(whole.isNull(), F.col("series"))).alias("bar_time", "_values"))
+    values = [F.col("_values")[key].alias(name) for name, key in VALUE_KEYS.items()]
+    bars = normalize_entries(entries.select("response_id", "symbol", "bar_time", *values, "entries", "_whole"), keep=("entries", "_whole"))
+    reject = F.when(F.col("bar_time").isNull(), F.col("_whole")).otherwise(storage_reason(bars))
+    return bars.select("response_id", "symbol", "entries", "bar_time", "timestamp", *PRICE_FIELDS, "volume", reject.alias("reject"))
 
 
 def flag_ok_responses(responses: DataFrame) -> DataFrame:

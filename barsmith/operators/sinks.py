@@ -1,21 +1,15 @@
-"""Keyed tables on Parquet: appends, first-wins inserts, upserts, layouts.
-
-Parquet has no keys or transactions, so a keyed table is an append-only
-folder of write batches. Every write stamps its rows with the batch they
-belong to (``batch_id``) and a write sequence (``write_seq``, increasing
-with each write), and then adds its batches to a small log in the table's
-folder. A reader keeps, for each batch, only the rows of its latest logged
-write. So a replayed batch replaces its own earlier rows and nothing else, and
-a write that broke off is never seen. The log holds one short row per batch
-and write, so rows meet it in a broadcast join and are not shuffled. The key
-is resolved when the table is read. A job never overwrites a path the same
-plan reads.
+"""Keyed tables on Parquet: batches, first-wins inserts, upserts, layouts.
+
+Parquet has no keys or transactions, so a keyed table is a folder of write
+batches, each in a partition folder of its own. Writing a batch again, as a
+restarted job does, replaces that folder and nothing else (Spark's dynamic
+partition overwrite, which moves the new files in when all are written). The
+key is resolved when the table is read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,39 +35,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-DATE_COLUMN = "bar_date"
-
+#: Partition columns of keyed tables: the write batch, and the date of dated tables.
+BATCH_COLUMN, DATE_COLUMN = "write_batch", "bar_date"
 
-def _log(table: str) -> str:
-    """The log of writes; readers of the data skip folders that begin with an underscore."""
-    return f"{table}/_writes/log"
 
+def write_batch(rows: DataFrame, table: str, batch: int, date_from: str | None = None) -> None:
+    """Write rows as the table's batch of that number, in place of what it holds of it.
 
-def append_batches(rows: DataFrame, table: str, batch_id: int | None = None, date_from: str | None = None) -> None:
-    """Append rows as one batch, or as the batches that their column
-    ``batch_id`` names when no ``batch_id`` is given.
-
-    Rows are only ever added; readers see each batch as its most recent
-    write. With ``date_from`` the rows are also partitioned by the date of
-    that time column, so readers that know their dates prune the rest of the
-    table.
+    With ``date_from`` the batch is also partitioned by the date of that time
+    column, so readers that know their dates prune the rest of the table.
     """
-    write_seq = F.lit(time.time_ns()).cast("bigint").alias("write_seq")
-    if batch_id is None:
-        written = rows.select("batch_id").distinct()
-    else:
-        batch = F.lit(batch_id).cast("bigint")
-        rows, written = rows.withColumn("batch_id", batch), rows.sparkSession.range(1).select(batch.alias("batch_id"))
-    stamped = rows.select("*", write_seq)
+    rows, partitions = rows.withColumn(BATCH_COLUMN, F.lit(batch).cast("bigint")), [BATCH_COLUMN]
     if date_from:
         # Range-partition on (date, time) so each task writes few, sorted
         # files per date rather than one small file for every date it holds.
         order = [F.col(DATE_COLUMN), F.col(date_from)]
-        dated = stamped.withColumn(DATE_COLUMN, F.to_date(F.col(date_from)))
-        dated.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
-    else:
-        stamped.write.mode("append").parquet(table)
-    written.select("batch_id", write_seq).write.mode("append").parquet(_log(table))
+        rows = rows.withColumn(DATE_COLUMN, F.to_date(F.col(date_from))).repartitionByRange(*order).sortWithinPartitions(*order)
+        partitions.append(DATE_COLUMN)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table)
 
 
 def dates_of(rows: DataFrame, column: str) -> list[dt.date]:
@@ -83,28 +62,27 @@ def dates_of(rows: DataFrame, column: str) -> list[dt.date]:
 
 
 def read_batches(spark: SparkSession, table: str, schema: str, dated: bool = False, dates: list[dt.date] | None = None) -> DataFrame:
-    """Every row of the table as of each batch's latest write; no rows if
-    nothing was written yet.
-
-    ``dated`` tables carry a date partition; ``dates`` limits the read to
-    those partitions.
-    """
-    if not _exists(spark, _log(table)):
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    full_schema = f"{schema}, batch_id bigint, write_seq bigint"
-    if dated:
-        full_schema += f", {DATE_COLUMN} date"
-    rows = spark.read.schema(full_schema).parquet(table)
-    if dated and dates is not None:
+    """Every row of the table with its ``write_batch``; no rows if nothing was
+    written yet. ``dates`` limits the read of a ``dated`` table to those partitions."""
+    schema = f"{schema}, {BATCH_COLUMN} bigint"
+    if not _exists(spark, table):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, {DATE_COLUMN} date" if dated else schema).parquet(table)
+    if dates is not None:
         rows = rows.where(F.col(DATE_COLUMN).isin(dates))
-    log = spark.read.schema("batch_id bigint, write_seq bigint").parquet(_log(table))
-    latest = log.groupBy("batch_id").agg(F.max("write_seq").alias("write_seq"))
-    result = rows.join(latest, ["batch_id", "write_seq"], "left_semi").drop("write_seq")
-    return result.drop(DATE_COLUMN) if dated else result
+    return rows.drop(DATE_COLUMN)
+
+
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The number after the table's newest batch; 0 for a table without any."""
+    if not _exists(spark, table):
+        return 0
+    newest = spark.read.schema(f"{BATCH_COLUMN} bigint").parquet(table).agg(F.max(BATCH_COLUMN)).first()[0]
+    return 0 if newest is None else newest + 1
 
 
 def insert_first_wins(
-    incoming: DataFrame, table: str, batch_id: int, keys: list[str], order: str, date_from: str | None = None
+    incoming: DataFrame, table: str, batch: int, keys: list[str], order: str, date_from: str | None = None
 ) -> int:
     """Insert rows whose key the table does not hold yet (a first write wins).
 
@@ -116,49 +94,58 @@ def insert_first_wins(
     """
     spark = incoming.sparkSession
     columns = [c for c in incoming.columns if c not in keys and c != order]
+    schema = _schema_of(incoming.select(*keys, order, *columns))
     fresh = first_wins(incoming, keys, order, columns).persist()
     try:
-        dates = None
-        if date_from:
-            dates = dates_of(fresh, date_from)
-            if not dates:
-                return 0
-        stored = read_batches(
-            spark, table, _schema_of(incoming.select(*keys, order, *columns)), dated=bool(date_from), dates=dates
-        )
-        stored_keys = stored.where(F.col("batch_id") != F.lit(batch_id)).select(*keys)
-        # Cached so the count and the write (with its range sampling) share
-        # one computation of the anti join.
-        new_rows = fresh.join(stored_keys, keys, "left_anti").persist()
-        try:
-            inserted = new_rows.count()
-            append_batches(new_rows, table, batch_id, date_from)
-        finally:
-            new_rows.unpersist()
-        return inserted
+        dates = dates_of(fresh, date_from) if date_from else None
+        stored = read_batches(spark, table, schema, dated=bool(date_from), dates=dates).where(F.col(BATCH_COLUMN) != batch)
+        write_batch(fresh.join(stored.select(*keys), keys, "left_anti"), table, batch, date_from)
     finally:
         fresh.unpersist()
-
-
-def upsert_batch(incoming: DataFrame, table: str, batch_id: int) -> None:
-    """Append one batch for a last-wins table; resolution happens on read."""
-    append_batches(incoming, table, batch_id)
+    return read_batches(spark, table, schema, dated=bool(date_from)).where(F.col(BATCH_COLUMN) == batch).count()
 
 
 def read_first_wins(
     spark: SparkSession, table: str, schema: str, keys: list[str], order: str, dated: bool = False
 ) -> DataFrame:
     rows = read_batches(spark, table, schema, dated=dated)
-    columns = [c for c in rows.columns if c not in keys and c not in (order, "batch_id")]
+    columns = [c for c in rows.columns if c not in keys and c not in (order, BATCH_COLUMN)]
     return first_wins(rows, keys, order, columns)
 
 
 def read_last_wins(spark: SparkSession, table: str, schema: str, keys: list[str], order: str) -> DataFrame:
     rows = read_batches(spark, table, schema)
-    columns = [c for c in rows.columns if c not in keys and c not in (order, "batch_id")]
+    columns = [c for c in rows.columns if c not in keys and c not in (order, BATCH_COLUMN)]
     return last_wins(rows, keys, order, columns)
 
 
+def read_windows(spark: SparkSession, table: str, dated: bool = False, dates: list[dt.date] | None = None) -> DataFrame:
+    """A keyed window table with each (symbol, window_start) as its latest batch has it."""
+    rows = read_batches(spark, table, WINDOW_TABLE_SCHEMA, dated, dates).withColumnRenamed(BATCH_COLUMN, "batch_id")
+    return resolve_windows(rows).select(*WINDOW_COLUMNS)
+
+
+def upsert_changed_windows(fresh: DataFrame, table: str, changes: str) -> DataFrame:
+    """Write to a dated window table only those windows of ``fresh`` whose
+    values it doesn't hold yet.
+
+    Returns the written windows, each measure also as it was before (``old_``;
+    NULL for a new window). They are kept in ``changes``, a new folder, before
+    the table is touched: after a stop the next run finds the same changes again,
+    and after a finished run it finds none.
+    """
+    spark, key = fresh.sparkSession, ["symbol", "window_start"]
+    measures = [c for c in WINDOW_COLUMNS if c not in (*key, "window_end")]
+    stored = read_windows(spark, table, dated=True).select(*key, *[F.col(c).alias(f"old_{c}") for c in measures])
+    same = F.struct(*measures).eqNullSafe(F.struct(*[F.col(f"old_{c}").alias(c) for c in measures]))
+    both = fresh.join(stored.withColumn("_held", F.lit(True)), key, "left")
+    both.where(F.col("_held").isNull() | ~same).drop("_held").write.parquet(changes)
+    changed = spark.read.parquet(changes)
+    if not changed.isEmpty():
+        write_batch(changed.select(*WINDOW_COLUMNS), table, next_batch(spark, table), "window_start")
+    return changed
+
+
 def _schema_of(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
@@ -188,7 +175,7 @@ def dual_write_raw(deliveries: DataFrame, first_table: str, last_table: str, bat
     try:
         for name, write in (
             ("first", lambda: insert_first_wins(batch, first_table, batch_id, ["symbol", "timestamp"], "ingest_seq", "timestamp")),
-            ("last", lambda: upsert_batch(batch, last_table, batch_id)),
+            ("last", lambda: write_batch(batch, last_table, batch_id)),
         ):
             try:
                 write()
@@ -237,15 +224,17 @@ __all__ = [
     "DualWriteResult",
     "RAW_TABLE_SCHEMA",
     "WINDOW_TABLE_SCHEMA",
-    "append_batches",
     "dates_of",
     "dual_write_raw",
     "insert_first_wins",
+    "next_batch",
     "read_batches",
     "read_first_wins",
     "read_last_wins",
     "read_processed_layout",
-    "upsert_batch",
+    "read_windows",
+    "upsert_changed_windows",
+    "write_batch",
     "write_jdbc",
     "write_processed_layout",
     "write_resolved_state",

@@ -16,6 +16,7 @@ from barsmith.functions.times import ntz_literal, parse_bar_time, wall_micros
 from barsmith.operators import bars as B
 from barsmith.operators import sinks as S
 from barsmith.operators.current import CURRENT_STORE, current_windows, first_wins, history, resolve_stores, resolve_windows
+from barsmith.operators.repair import STORED_WINDOWS, repair_stores as _repair_stores
 from barsmith.operators.report import symbol_report
 from barsmith.operators.windows import aggregate_windows
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, RAW_COLUMNS, WINDOW_COLUMNS
@@ -75,7 +76,7 @@ def raw_upsert_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     table back. Applying them again changes nothing."""
     table = run_folder(spark, "raw-last-wins")
     deliveries = _raw(spark, data_dir).select(*RAW_COLUMNS)
-    S.upsert_batch(deliveries, table, 0)
+    S.write_batch(deliveries, table, 0)
     return S.read_last_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq").select(*RAW_COLUMNS)
 
 
@@ -164,6 +165,40 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("symbol", "window_start", status.alias("status")).where(F.col("status").isNotNull())
 
 
+def apply_bar_corrections(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Correct stored windows whose bars were delivered again with other values.
+
+    ``table`` is a processed table, a keyed table dated by window_start. Without
+    it, one is made in the shared scratch folder from every bar's first delivery,
+    as a stream job that keeps first copies would have left it. Only windows
+    with a revised bar are computed, and only those whose values change are
+    written. Returns these, new and old values; none when applied again.
+    """
+    deliveries, root = _raw(spark, data_dir), run_folder(spark, "corrections")
+    if table is None:
+        table = f"{root}/processed"
+        S.write_batch(B.bar_windows(deliveries), table, 0, "window_start")
+    changed = S.upsert_changed_windows(B.revised_windows(deliveries), table, f"{root}/changes")
+    return changed.drop("window_end")
+
+
+def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One open-high-low-close candle per symbol and trading day, with its
+    change from the day before."""
+    return B.daily_candles(_raw(spark, data_dir))
+
+
+def repair_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the 'kv' and 'rel' window batches into a table each, bring both
+    tables to equal contents, and return what each one lacked."""
+    root = run_folder(spark, "repair")
+    tables = {store: f"{root}/{store}" for store in ("kv", "rel")}
+    windows = read_table(spark, data_dir, "processed_windows")
+    for store, table in tables.items():
+        S.write_batch(windows.where(F.col("store") == store).select(*WINDOW_COLUMNS, "batch_id"), table, 0)
+    return _repair_stores(spark, tables, f"{root}/report").drop("batch_id")
+
+
 def processed_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each store's appended window batches into its current table,
     write it (a re-run writes the same table), and read it back."""
@@ -182,21 +217,21 @@ def processed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     rel = read_table(spark, data_dir, "processed_windows").where(F.col("store") == "rel").select(
         *WINDOW_COLUMNS, "batch_id"
     )
-    S.append_batches(rel, table)
-    stored = S.read_batches(spark, table, S.WINDOW_TABLE_SCHEMA)
+    S.write_batch(rel, table, 0)
+    stored = S.read_batches(spark, table, STORED_WINDOWS)
     return resolve_windows(stored).select(*WINDOW_COLUMNS)
 
 
 def batch_append_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all 'kv' micro-batches to the key-value window table in one
-    write that keeps them apart; a replayed batch replaces its own rows.
+    load, whose rows name their micro-batch; loading it again replaces it.
     Returns every appended row with its batch_id, nothing merged."""
     table = run_folder(spark, "kv-append")
     kv = read_table(spark, data_dir, "processed_windows").where(F.col("store") == "kv").select(
         *WINDOW_COLUMNS, "batch_id"
     )
-    S.append_batches(kv, table)
-    return S.read_batches(spark, table, S.WINDOW_TABLE_SCHEMA).select("batch_id", *WINDOW_COLUMNS)
+    S.write_batch(kv, table, 0)
+    return S.read_batches(spark, table, STORED_WINDOWS).select("batch_id", *WINDOW_COLUMNS)
 
 
 def table_layout(spark: SparkSession, data_dir: str) -> DataFrame:

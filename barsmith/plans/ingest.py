@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.messages import ENCODED_BAR_FIELDS, encode_bar_json
@@ -65,32 +67,45 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.ingest_counts(_responses(spark, data_dir))
 
 
+@dataclass
+class LoadCounts:
+    """What a load of landed responses held, counted while it was written."""
+
+    entries: int
+    refused_entries: int
+    refused_responses: int
+
+
+def land_responses(responses: DataFrame, folder: str) -> LoadCounts:
+    """Parse landed responses into a new ``folder``: bars and refusals, typed,
+    with the number of bars of each response and the reason of each refusal."""
+    counted = Observation()
+    is_bar, refused = F.col("bar_time").isNotNull(), F.col("reject").isNotNull()
+    counts = {"entries": is_bar, "refused_entries": is_bar & refused, "refused_responses": ~is_bar & refused}
+    landed = I.landed_bars(responses).observe(counted, *[F.count(F.when(which, 1)).alias(name) for name, which in counts.items()])
+    landed.write.parquet(folder)
+    return LoadCounts(**counted.get)
+
+
+def good_bars(landed: DataFrame) -> DataFrame:
+    """The landed bars that the raw table takes, ordered by their response."""
+    return landed.where("bar_time is not null and reject is null").select(
+        "symbol", "timestamp", *I.PRICE_FIELDS, "volume", F.col("response_id").alias("ingest_seq")
+    )
+
+
 def ingest_responses_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed responses into an empty raw table, first write wins.
 
-    Refused responses and bars go to a quarantine folder with their reason;
-    entry, loaded and refused bar counts per response are kept beside it. Loading the same responses
-    again adds nothing. Returns the raw table read back.
+    The responses are parsed once, into a table that keeps each refused response
+    and bar with its reason, and the number of bars of each response. The good
+    bars go from there to the raw table. Loading the same responses again adds
+    nothing. Returns the raw table read back.
     """
     root = run_folder(spark, "ingest")
-    parsed = I.parse_responses(_responses(spark, data_dir)).persist()
-    storable = I.storable_bars(parsed).persist()
-    try:
-        rejects = I.response_rejects(parsed).unionByName(
-            storable.where(F.col("reject").isNotNull()).select(
-                "response_id", "bar_time", "symbol", F.col("reject").alias("reason")
-            )
-        )
-        rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
-        I.bars_per_response(parsed, storable).write.mode("overwrite").parquet(f"{root}/counts")
-        bars = storable.where(F.col("reject").isNull() & (F.length("symbol") >= 1)).select(
-            "symbol", "timestamp", *I.PRICE_FIELDS, "volume", F.col("response_id").alias("ingest_seq")
-        )
-        table = f"{root}/raw"
-        S.insert_first_wins(bars, table, 0, BAR_KEY, "ingest_seq", date_from="timestamp")
-    finally:
-        storable.unpersist()
-        parsed.unpersist()
+    land_responses(_responses(spark, data_dir), f"{root}/landed")
+    table = f"{root}/raw"
+    S.insert_first_wins(good_bars(spark.read.parquet(f"{root}/landed")), table, 0, BAR_KEY, "ingest_seq", date_from="timestamp")
     return S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq", dated=True).select(*RAW_COLUMNS)
 
 

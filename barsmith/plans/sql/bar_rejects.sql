@@ -31,6 +31,7 @@ n AS (
 s AS (
   SELECT *,
     CASE WHEN reason IS NOT NULL THEN reason
+         WHEN coalesce(length(symbol), 0) = 0 THEN 'bad_symbol'
          WHEN length(symbol) > 10 THEN 'symbol_too_long'
          WHEN TRY_CAST(open AS DECIMAL(18,4)) IS NULL OR TRY_CAST(high AS DECIMAL(18,4)) IS NULL
            OR TRY_CAST(low AS DECIMAL(18,4)) IS NULL OR TRY_CAST(close AS DECIMAL(18,4)) IS NULL THEN 'overflow'

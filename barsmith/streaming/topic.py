@@ -29,7 +29,7 @@ from barsmith.functions.messages import decode_columns
 from barsmith.functions.numeric import to_price
 from barsmith.functions.times import to_instant, to_wall_clock
 from barsmith.operators import sinks as S
-from barsmith.operators.current import first_wins, resolve_windows
+from barsmith.operators.current import first_wins
 from barsmith.operators.windows import aggregate_windows
 from barsmith.schemas import WINDOW, WINDOW_COLUMNS
 
@@ -139,7 +139,7 @@ def dedup_bars(messages: DataFrame, table: str, checkpoint: str, trigger: Mappin
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         firsts = first_wins(batch, ["symbol", "timestamp"], "msg_id", ["price", "volume", "high", "low"])
-        S.append_batches(firsts, table, batch_id)
+        S.write_batch(firsts, table, batch_id)
 
     return (
         ticks.writeStream.foreachBatch(upsert)
@@ -192,7 +192,7 @@ def windows_watermarked(
     windows = window_stream(ticks)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        S.append_batches(batch, table, batch_id)
+        S.write_batch(batch, table, batch_id)
 
     return (
         windows.writeStream.foreachBatch(upsert)
@@ -206,8 +206,7 @@ def windows_watermarked(
 def read_window_table(spark: SparkSession, table: str) -> DataFrame:
     """A keyed window table with each (symbol, window_start) at its latest
     micro-batch."""
-    rows = S.read_batches(spark, table, S.WINDOW_TABLE_SCHEMA)
-    return resolve_windows(rows).select(*WINDOW_COLUMNS)
+    return S.read_windows(spark, table)
 
 
 def topic_to_windows(
@@ -243,10 +242,10 @@ def topic_to_windows(
         batch = batch.persist()
         try:
             rejected = batch.where(~F.col("ok")).select("msg_id", F.lit("undecodable").alias("reason"))
-            S.append_batches(rejected, quarantine, batch_id)
+            S.write_batch(rejected, quarantine, batch_id)
             ticks = _price_columns(batch.where(F.col("ok")))
             firsts = first_wins(ticks, ["symbol", "timestamp"], "msg_id", ["price_dec", "high_dec", "low_dec", "volume"])
-            S.append_batches(firsts, bars_table, batch_id, date_from="timestamp")
+            S.write_batch(firsts, bars_table, batch_id, date_from="timestamp")
             touched = ticks.select("symbol", F.window("timestamp", window).start.alias("window_start")).distinct()
             # A 5-minute window never crosses midnight, so only the dates of
             # this batch's bars can hold bars of the windows it touched.
@@ -265,7 +264,7 @@ def topic_to_windows(
                     if callable(store):
                         store(windows, batch_id)
                     else:
-                        S.append_batches(windows, store, batch_id)
+                        S.write_batch(windows, store, batch_id)
             finally:
                 windows.unpersist()
         finally:

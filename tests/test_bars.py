@@ -23,6 +23,9 @@ JOBS = {
     "batch_append_store": P.batch_append_store,
     "table_layout": P.table_layout,
     "events_symbol_report": P.events_symbol_report,
+    "daily_candles": P.daily_candles,
+    "apply_bar_corrections": P.apply_bar_corrections,
+    "repair_stores": P.repair_stores,
 }
 
 

@@ -78,13 +78,26 @@ def test_hand_sized_cases(spark):
     assert counts["AAA"]["entries"] == 2 * 6
 
 
-def test_bars_per_response(spark):
+def test_bodies_are_whole_json_objects(spark):
+    # Made-up bodies that hold a series but aren't JSON objects.
+    bodies = [GOOD + " trailing", GOOD.replace('"', "'"), f"[{GOOD}]", f"{GOOD}, {GOOD}", GOOD[:-1]]
+    df = _responses(spark, [(i, "AAA", "intraday", 200, body) for i, body in enumerate(bodies)])
+    assert I.explode_entries(df).count() == 0
+    assert [r["entries"] for r in I.ingest_counts(df).collect()] == [0]
+    assert {r["reason"] for r in I.bar_rejects(df).collect()} == {"not_series"}
+
+
+def test_landed_once_with_counts(spark, tmp_path):
     # Made-up poll responses for the test.
     bad_close = GOOD.replace('"4. close": "10.75"', '"4. close": "x"')
-    df = _responses(spark, [(1, "AAA", "intraday", 200, GOOD), (2, "AAA", "intraday", 200, bad_close),
-                            (3, "AAA", "intraday", 500, "oops")])
-    parsed = I.parse_responses(df)
-    got = {r["response_id"]: r for r in I.bars_per_response(parsed, I.storable_bars(parsed)).collect()}
-    assert (got[1]["entries"], got[1]["valid_bars"], got[1]["rejected_bars"]) == (2, 2, 0)
-    assert (got[2]["entries"], got[2]["valid_bars"], got[2]["rejected_bars"]) == (2, 1, 1)
-    assert (got[3]["entries"], got[3]["valid_bars"], got[3]["rejected_bars"]) == (0, 0, 0)
+    rows = [(1, "AAA", "intraday", 200, GOOD), (1, "AAA", "intraday", 200, GOOD), (2, "AAA", "intraday", 200, bad_close), (3, "AAA", "intraday", 500, "oops"),
+            (4, "AAA", "intraday", 200, '{"Time Series (5min)": {}}'), (5, "", "intraday", 200, GOOD)]
+    df = _responses(spark, rows)
+    counts = P.land_responses(df, str(tmp_path / "landed"))
+    assert counts == P.LoadCounts(entries=6, refused_entries=3, refused_responses=1)
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    assert {r["response_id"]: r["entries"] for r in landed.collect()} == {1: 2, 2: 2, 3: 0, 4: 0, 5: 2}
+    refused = landed.where("reject is not null").select("response_id", "bar_time", "symbol", "reject")
+    assert sorted(refused.collect(), key=str) == sorted(I.bar_rejects(df).collect(), key=str)
+    assert {r["reject"] for r in refused.where("response_id = 5").collect()} == {"bad_symbol"}
+    assert sorted(r["ingest_seq"] for r in P.good_bars(landed).collect()) == [1, 1, 2]

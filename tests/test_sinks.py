@@ -24,10 +24,10 @@ def test_first_and_last_wins_and_replay(spark, tmp_path):
     incoming = _bars(spark, [(30, "11", 2), (35, "20", 3), (35, "21", 4)])
     first, last = str(tmp_path / "first"), str(tmp_path / "last")
     S.insert_first_wins(existing, first, 0, KEY, "ingest_seq", date_from="timestamp")
-    S.upsert_batch(existing, last, 0)
+    S.write_batch(existing, last, 0)
     for _ in range(2):  # the second pass replays batch 1
         S.insert_first_wins(incoming, first, 1, KEY, "ingest_seq", date_from="timestamp")
-        S.upsert_batch(incoming, last, 1)
+        S.write_batch(incoming, last, 1)
         assert _closes(S.read_first_wins(spark, first, S.RAW_TABLE_SCHEMA, KEY, "ingest_seq", dated=True)) == [(30, 10.0), (35, 20.0)]
         assert _closes(S.read_last_wins(spark, last, S.RAW_TABLE_SCHEMA, KEY, "ingest_seq")) == [(30, 11.0), (35, 21.0)]
     # a replayed batch replaces only its own rows
@@ -91,18 +91,14 @@ def test_insert_reports_rows_and_reload_adds_nothing(spark, tmp_path):
     assert _closes(S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, KEY, "ingest_seq", dated=True)) == [(30, 10.0), (35, 20.0)]
 
 
-def test_replays_and_broken_writes(spark, tmp_path):
-    """Replaying one of many batches replaces its rows only; a write without a log entry stays unseen."""
-    table = str(tmp_path / "raw")
-    rows = _bars(spark, [(30, "10", 1), (35, "20", 2), (40, "30", 3)])
-    S.append_batches(rows.withColumn("batch_id", F.col("ingest_seq")), table)
-    S.append_batches(_bars(spark, [(35, "21", 2)]), table, 2)
-    broken = rows.withColumn("batch_id", F.lit(1).cast("bigint")).withColumn("write_seq", F.lit(2**62))
-    broken.write.mode("append").parquet(table)  # made-up write that ended before its log entry
-    stored = S.read_batches(spark, table, S.RAW_TABLE_SCHEMA)
-    assert _closes(stored) == [(30, 10.0), (35, 21.0), (40, 30.0)]
-    plan = stored._jdf.queryExecution().sparkPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+def test_a_replayed_batch_replaces_only_itself(spark, tmp_path):
+    for date_from in (None, "timestamp"):
+        table = str(tmp_path / f"raw-{date_from}")
+        assert S.next_batch(spark, table) == 0
+        for minute, close, seq in [(30, "10", 1), (35, "20", 2), (40, "30", 3), (35, "21", 2)]:
+            S.write_batch(_bars(spark, [(minute, close, seq)]), table, seq, date_from)
+        assert _closes(S.read_batches(spark, table, S.RAW_TABLE_SCHEMA, dated=bool(date_from))) == [(30, 10.0), (35, 21.0), (40, 30.0)]
+        assert S.next_batch(spark, table) == 4
 
 
 def test_one_load_equals_batch_after_batch(spark, tmp_path):
