@@ -25,10 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from barsmith.operators.sinks import next_batch, read_last_wins, write_batch
 from barsmith.schemas import FEATURES, LABEL, NUM_TREES
 from barsmith.session import run_folder
 
 MAX_DEPTH = 10
+#: Folder beside the models that says which rows each was trained on.
+TRAINED_ON = "_trained_on"
 #: Models that the driver holds, and that one plan scores with, at a time.
 GROUP = 16
 
@@ -63,7 +66,8 @@ def _folder(spark: SparkSession, root: str):
 def saved_symbols(spark: SparkSession, root: str) -> list[str]:
     """The symbols that have a model in ``root``. A missing folder raises."""
     files, path = _folder(spark, root)
-    return sorted(urllib.parse.unquote(found.getPath().getName().rsplit("-", 1)[0]) for found in files.listStatus(path))
+    names = [found.getPath().getName() for found in files.listStatus(path)]
+    return sorted(urllib.parse.unquote(name.rsplit("-", 1)[0]) for name in names if name != TRAINED_ON)
 
 
 def _staged(rows: DataFrame, symbols: list[str]) -> DataFrame:
@@ -74,7 +78,9 @@ def _staged(rows: DataFrame, symbols: list[str]) -> DataFrame:
     # one short row per model, all of them listed on the driver already
     places = F.broadcast(spark.createDataFrame([(s, i) for i, s in enumerate(symbols)], "symbol string, _model int"))
     table = run_folder(spark, "by-model")
-    rows.join(places, "symbol", "left").select(*rows.columns, F.coalesce("_model", F.lit(-1)).alias("_model")).write.partitionBy("_model").parquet(table)
+    placed = rows.join(places, "symbol", "left").select(*rows.columns, F.coalesce("_model", F.lit(-1)).alias("_model"))
+    # few files per model; the many rows without one are split again
+    placed.hint("rebalance", "_model").write.partitionBy("_model").parquet(table)
     return spark.read.schema(StructType([*rows.schema, StructField("_model", IntegerType())])).parquet(table)
 
 
@@ -118,6 +124,31 @@ def train_per_symbol(train: DataFrame, root: str, seed: int = 42, num_trees: int
         save_models(models, root)
 
 
+def train_changed(train: DataFrame, root: str, seed: int = 42, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> list[str]:
+    """Fit and save only the symbols whose rows, or settings, differ from those
+    that their model in ``root`` was trained on; returns these symbols.
+
+    What a model was trained on is noted when it is saved, so that symbols
+    missed by a stop are fitted by the next run.
+    """
+    spark = train.sparkSession
+    files, path = _folder(spark, root)
+    files.mkdirs(path)
+    row = F.xxhash64(F.lit(f"{seed} {num_trees} {max_depth}"), *FEATURES, LABEL).cast("decimal(20,0)")
+    # one short row per symbol reaches the driver, as the models' names do
+    now = train.where("symbol is not null").groupBy("symbol").agg(F.concat_ws(" ", F.count("*"), F.sum(row)).alias("digest"))
+    notes, batch = f"{root}/{TRAINED_ON}", next_batch(spark, f"{root}/{TRAINED_ON}")
+    noted = read_last_wins(spark, notes, "symbol string, digest string, n long", ["symbol"], "n")
+    held = {r["symbol"]: r["digest"] for r in noted.collect()}
+    saved = set(saved_symbols(spark, root))
+    changed = {r["symbol"]: r["digest"] for r in now.collect() if r["symbol"] not in saved or held.get(r["symbol"]) != r["digest"]}
+    if changed:
+        digests = spark.createDataFrame([(symbol, digest, batch) for symbol, digest in changed.items()], "symbol string, digest string, n long")
+        train_per_symbol(train.join(F.broadcast(digests), "symbol", "left_semi"), root, seed, num_trees, max_depth)
+        write_batch(digests, notes, batch)
+    return sorted(changed)
+
+
 def append_scores(rows: DataFrame, models: dict[int | str, PipelineModel], keys: tuple[str, ...], output: str, table: str) -> None:
     """Append (keys, output) to ``table`` for the rows that ``models``, by the
     rows' ``_model``, can score: those with all features."""
@@ -139,7 +170,9 @@ def score(rows: DataFrame, root: str, keys: tuple[str, ...] = ("symbol", "window
     table = run_folder(spark, "scores")
     scores = source.select(*keys, F.lit(None).cast("double").alias(output))
     scores.where(F.lit(False)).write.parquet(table)
-    for group in batched(enumerate(symbols), GROUP):
+    # only the models that rows ask for are loaded
+    asked = sorted(r["_model"] for r in source.select("_model").distinct().where("_model >= 0").collect())
+    for group in batched(((place, symbols[place]) for place in asked), GROUP):
         with ThreadPoolExecutor(GROUP) as pool:
             models = dict(pool.map(lambda item: (item[0], PipelineModel.load(model_path(root, item[1]))), group))
         append_scores(source, models, keys, output, table)

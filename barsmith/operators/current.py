@@ -79,6 +79,13 @@ def history(
     return current.select(*HISTORY_COLUMNS, "batch_id")
 
 
+def in_look_back(current: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The history columns of current windows, already resolved, with
+    window_start from ``as_of - days`` to ``as_of``, both inclusive."""
+    start, end = look_back_bounds(as_of, days)
+    return current.where(F.col("window_start").between(start, end)).select(*HISTORY_COLUMNS)
+
+
 def _pick(rows: DataFrame, keys: list[str], order: str, columns: list[str], lowest: bool) -> DataFrame:
     """Per key, the row with the lowest (or highest) ``order``.
 
@@ -110,6 +117,7 @@ __all__ = [
     "current_windows",
     "first_wins",
     "history",
+    "in_look_back",
     "last_wins",
     "look_back_bounds",
     "resolve_stores",

@@ -208,6 +208,19 @@ def read_processed_layout(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(f"{WINDOW_TABLE_SCHEMA}, date date").parquet(table)
 
 
+def write_by_symbol(current: DataFrame, table: str) -> None:
+    """Write windows to a new table with one folder per symbol, oldest first, for
+    readers that want one symbol. A digest names the folder, as a symbol can be any text."""
+    rows = current.select(*WINDOW_COLUMNS, F.sha1("symbol").alias("symbol_sha1"))
+    rows.hint("rebalance", "symbol_sha1").sortWithinPartitions("symbol_sha1", "window_start").write.partitionBy("symbol_sha1").parquet(table)
+
+
+def read_symbol(spark: SparkSession, table: str, symbol: str) -> DataFrame:
+    """One symbol's windows from a table that :func:`write_by_symbol` wrote; no other files are read."""
+    rows = spark.read.schema(f"{WINDOW_TABLE_SCHEMA}, symbol_sha1 string").parquet(table)
+    return rows.where((F.col("symbol_sha1") == F.sha1(F.lit(symbol))) & (F.col("symbol") == symbol)).drop("symbol_sha1")
+
+
 def write_resolved_state(windows: DataFrame, table: str) -> None:
     """Resolve appended window versions per store and key, and write them."""
     state = resolve_windows(windows, keys=("store", "symbol", "window_start"))
@@ -232,9 +245,11 @@ __all__ = [
     "read_first_wins",
     "read_last_wins",
     "read_processed_layout",
+    "read_symbol",
     "read_windows",
     "upsert_changed_windows",
     "write_batch",
+    "write_by_symbol",
     "write_jdbc",
     "write_processed_layout",
     "write_resolved_state",

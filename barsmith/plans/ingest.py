@@ -11,12 +11,16 @@ from barsmith.functions.messages import ENCODED_BAR_FIELDS, encode_bar_json
 from barsmith.functions.times import parse_bar_time
 from barsmith.operators import ingest as I
 from barsmith.operators import sinks as S
-from barsmith.schemas import RAW_COLUMNS
+from barsmith.schemas import PRICE, RAW_COLUMNS
 from barsmith.session import run_folder
 from barsmith.sources import topic
 from barsmith.sources.tables import read_table, scan_intraday_responses as _scan
 
 BAR_KEY = ["symbol", "timestamp"]
+LANDED_SCHEMA = (
+    "response_id bigint, symbol string, entries int, bar_time string, timestamp timestamp_ntz, "
+    f"open {PRICE}, high {PRICE}, low {PRICE}, close {PRICE}, volume bigint, reject string"
+)
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,37 +80,44 @@ class LoadCounts:
     refused_responses: int
 
 
-def land_responses(responses: DataFrame, folder: str) -> LoadCounts:
-    """Parse landed responses into a new ``folder``: bars and refusals, typed,
-    with the number of bars of each response and the reason of each refusal."""
+def land_responses(responses: DataFrame, table: str) -> LoadCounts:
+    """Parse the responses that a keyed table doesn't hold yet, and add them to it:
+    bars and refusals, typed, with the number of bars of each response and the
+    reason of each refusal."""
+    spark = responses.sparkSession
+    batch = S.next_batch(spark, table)
+    if batch:
+        held = S.read_batches(spark, table, "response_id bigint").select("response_id").distinct()
+        responses = responses.join(held, "response_id", "left_anti")
     counted = Observation()
     is_bar, refused = F.col("bar_time").isNotNull(), F.col("reject").isNotNull()
     counts = {"entries": is_bar, "refused_entries": is_bar & refused, "refused_responses": ~is_bar & refused}
     landed = I.landed_bars(responses).observe(counted, *[F.count(F.when(which, 1)).alias(name) for name, which in counts.items()])
-    landed.write.parquet(folder)
+    S.write_batch(landed, table, batch)
     return LoadCounts(**counted.get)
 
 
-def good_bars(landed: DataFrame) -> DataFrame:
-    """The landed bars that the raw table takes, ordered by their response."""
-    return landed.where("bar_time is not null and reject is null").select(
-        "symbol", "timestamp", *I.PRICE_FIELDS, "volume", F.col("response_id").alias("ingest_seq")
-    )
+def load_landed_bars(spark: SparkSession, landed: str, raw: str) -> int:
+    """Insert the good bars of landed batches that the raw table hasn't had yet;
+    the first write of a bar wins. Returns the number of bars inserted."""
+    newest = S.next_batch(spark, landed) - 1
+    bars = S.read_batches(spark, landed, LANDED_SCHEMA).where(F.col(S.BATCH_COLUMN) >= S.next_batch(spark, raw))
+    bars = bars.where("bar_time is not null and reject is null").select("symbol", "timestamp", *I.PRICE_FIELDS, "volume", F.col("response_id").alias("ingest_seq"))
+    return 0 if bars.isEmpty() else S.insert_first_wins(bars, raw, newest, BAR_KEY, "ingest_seq", date_from="timestamp")
 
 
-def ingest_responses_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load landed responses into an empty raw table, first write wins.
+def ingest_responses_to_raw(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load landed responses into the raw table, first write wins.
 
-    The responses are parsed once, into a table that keeps each refused response
-    and bar with its reason, and the number of bars of each response. The good
-    bars go from there to the raw table. Loading the same responses again adds
-    nothing. Returns the raw table read back.
+    The responses are parsed once, into the table ``landed``, which keeps each
+    refused response and bar with its reason, and the number of bars of each
+    response. The good bars go from there to the table ``raw``, which is returned.
+    Both are in ``folder`` (default: a new one). Loading the same responses again adds nothing.
     """
-    root = run_folder(spark, "ingest")
-    land_responses(_responses(spark, data_dir), f"{root}/landed")
-    table = f"{root}/raw"
-    S.insert_first_wins(good_bars(spark.read.parquet(f"{root}/landed")), table, 0, BAR_KEY, "ingest_seq", date_from="timestamp")
-    return S.read_first_wins(spark, table, S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq", dated=True).select(*RAW_COLUMNS)
+    folder = folder or run_folder(spark, "ingest")
+    land_responses(_responses(spark, data_dir), f"{folder}/landed")
+    load_landed_bars(spark, f"{folder}/landed", f"{folder}/raw")
+    return S.read_first_wins(spark, f"{folder}/raw", S.RAW_TABLE_SCHEMA, BAR_KEY, "ingest_seq", dated=True).select(*RAW_COLUMNS)
 
 
 def publish_bars_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ a fresh folder of the shared scratch root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import sinks as S
-from barsmith.schemas import WINDOW_COLUMNS
+from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, WINDOW_COLUMNS
 from barsmith.session import run_folder
 from barsmith.sources.tables import table_path
 from barsmith.sources.topic import stream_messages
+from barsmith.streaming import report as LR
 from barsmith.streaming import topic as T
 
 
@@ -87,6 +90,18 @@ def stream_topic_to_windows(spark: SparkSession, data_dir: str, max_files: int |
     return T.read_window_table(spark, f"{root}/processed")
 
 
+def live_report(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, folder: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Keep every symbol's trailing report current over the topic stream, and
+    return it as the last micro-batch left it. ``folder`` holds its tables and
+    checkpoint (default: a new one); another run there goes on where the last
+    ended. ``barsmith.streaming.report.live_report`` keeps running until stopped."""
+    folder = folder or run_folder(spark, "live-report")
+    T.run(LR.live_report(_stream(spark, data_dir, max_files), folder, lambda: as_of, days))
+    return LR.read_live_report(spark, folder)
+
+
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each micro-batch of deduplicated windows to both stores and
     return both stores' contents."""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.numeric import exact_ratio
 from barsmith.functions.times import ntz_literal
 from barsmith.models import forest
 from barsmith.operators import features as X
@@ -71,34 +72,41 @@ def train_test_split_chronological(spark: SparkSession, data_dir: str) -> DataFr
     return X.split_chronological(rows).select("symbol", "window_start", "is_test")
 
 
+def split_rows(history: DataFrame, seed: int) -> DataFrame:
+    """Training rows of a history, split by seed, computed once and kept for all steps of a job."""
+    scratch_root(history.sparkSession)  # where checkpoints go
+    return X.split_shuffled(X.training_rows(history), seed).checkpoint()
+
+
 def _split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    """Training rows split by seed, computed once and kept for all steps of a job."""
-    scratch_root(spark)  # where checkpoints go
-    return X.split_shuffled(X.training_rows(_history(spark, data_dir)), seed).checkpoint()
+    return split_rows(_history(spark, data_dir), seed)
 
 
-def _train(split: DataFrame, seed: int) -> str:
-    """Train and save a forest per symbol on the training split; returns the models' folder."""
-    root = run_folder(split.sparkSession, "models")
-    forest.train_per_symbol(split.where(~F.col("is_test")), root, seed=seed)
-    return root
+def train_models(split: DataFrame, seed: int, models: str | None = None) -> str:
+    """Train and save a forest per symbol on the training split; returns the
+    models' folder. In a folder that holds models already, only those whose
+    training rows changed are fitted again."""
+    models = models or run_folder(split.sparkSession, "models")
+    forest.train_changed(split.where(~F.col("is_test")), models, seed=seed)
+    return models
 
 
-def train_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def train_forest(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
     """Fit a 100-tree forest per trainable symbol on its training split and
-    save it; one row per trained symbol with n_train and num_trees."""
+    save it; one row per trained symbol with n_train and num_trees. ``models``
+    is where they are kept (default: a new folder); equal rows are not fitted twice."""
     split = _split(spark, data_dir, seed)
-    _train(split, seed)
+    train_models(split, seed, models)
     return split.where(~F.col("is_test")).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_train"), F.lit(forest.NUM_TREES).cast("int").alias("num_trees")
     )
 
 
-def train_symbol_models(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def train_symbol_models(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
     """Train, save and score one forest per symbol: n_train, n_test and the
-    held-out R squared."""
+    held-out R squared. ``models`` as in :func:`train_forest`."""
     split = _split(spark, data_dir, seed)
-    scored = forest.score(split.where(F.col("is_test")), _train(split, seed), output="prediction")
+    scored = forest.score(split.where(F.col("is_test")), train_models(split, seed, models), output="prediction")
     r2 = X.r2_per_symbol(scored).select("symbol", "r2")
     counts = split.groupBy("symbol").agg(
         F.count(F.when(~F.col("is_test"), F.lit(1))).alias("n_train"),
@@ -125,7 +133,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     )
 
 
-def _history_features(hist: DataFrame) -> DataFrame:
+def history_features(hist: DataFrame) -> DataFrame:
     """Every history row with its volume_change, features as double."""
     return X.with_changes(hist).select(
         "symbol", "window_start", *[F.col(c).cast("double").alias(c) for c in FEATURES[:4]], "volume_change"
@@ -136,19 +144,44 @@ def predict_rows(spark: SparkSession, data_dir: str, seed: int = 42, models: str
     """Score every history row with its symbol's saved model; NULL when the
     symbol has no model or a feature is NULL. ``models`` is a folder of saved
     models; without it they are trained first."""
-    models = models or _train(_split(spark, data_dir, seed), seed)
-    return forest.score(_history_features(_history(spark, data_dir)), models).select("symbol", "window_start", "predicted_change")
+    models = models or train_models(_split(spark, data_dir, seed), seed)
+    return forest.score(history_features(_history(spark, data_dir)), models).select("symbol", "window_start", "predicted_change")
 
 
 def predict_latest(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
     """Predict the next window's change from each symbol's latest window
     (the row training drops for lack of a label). ``models`` as in :func:`predict_rows`."""
-    models = models or _train(_split(spark, data_dir, seed), seed)
-    rows = _history_features(_history(spark, data_dir))
+    models = models or train_models(_split(spark, data_dir, seed), seed)
+    rows = history_features(_history(spark, data_dir))
     latest = rows.join(latest_window(_history(spark, data_dir)).select("symbol", "window_start"), ["symbol", "window_start"], "left_semi")
     return forest.score(latest, models).select("symbol", "window_start", "predicted_change")
 
 
+SCORE_FROM = dt.datetime(2025, 3, 8)
+
+
+def score_new_windows(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = SCORE_FROM, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS, seed: int = 42, models: str | None = None
+) -> DataFrame:
+    """Forecast every window from ``cutoff`` on with models of the time before
+    it, and set the real change to the symbol's next window beside the forecast.
+
+    The models learn from the ``days`` days before ``cutoff`` and are saved in
+    ``models`` (default: a new folder). They are trained once: with a folder that
+    holds them already, the same history fits none again. A forecast looks back
+    only, so later windows change neither a model nor an earlier forecast.
+    """
+    windows = history(read_table(spark, data_dir, "processed_windows"), as_of, (as_of - cutoff).days + 1 + days)
+    seen = windows.where(F.col("window_start") >= ntz_literal(cutoff - dt.timedelta(days=days)))
+    new = F.col("window_start") >= ntz_literal(cutoff)
+    models = train_models(split_rows(seen.where(~new), seed), seed, models)
+    following = F.lead("avg_price").over(X.by_time())
+    actual = exact_ratio(following, F.col("avg_price")) - 1
+    later = seen.where(new).select("symbol", "window_start", actual.alias("actual_change"))
+    scored = forest.score(history_features(seen).where(new), models).select("symbol", "window_start", "predicted_change")
+    return scored.join(later, ["symbol", "window_start"])
+
+
 def key_metrics(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
     """The report joined with each symbol's live model prediction. ``models``
     as in :func:`predict_rows`."""

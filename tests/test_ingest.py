@@ -100,4 +100,11 @@ def test_landed_once_with_counts(spark, tmp_path):
     refused = landed.where("reject is not null").select("response_id", "bar_time", "symbol", "reject")
     assert sorted(refused.collect(), key=str) == sorted(I.bar_rejects(df).collect(), key=str)
     assert {r["reject"] for r in refused.where("response_id = 5").collect()} == {"bad_symbol"}
-    assert sorted(r["ingest_seq"] for r in P.good_bars(landed).collect()) == [1, 1, 2]
+    raw = str(tmp_path / "raw")
+    assert P.load_landed_bars(spark, str(tmp_path / "landed"), raw) == 2  # both responses deliver the same two bars
+    # the same responses again add nothing, new ones only themselves
+    assert P.land_responses(df, str(tmp_path / "landed")) == P.LoadCounts(0, 0, 0)
+    assert P.load_landed_bars(spark, str(tmp_path / "landed"), raw) == 0
+    more = df.unionByName(_responses(spark, [(6, "BBB", "intraday", 200, GOOD)]))
+    assert P.land_responses(more, str(tmp_path / "landed")) == P.LoadCounts(2, 0, 0)
+    assert P.load_landed_bars(spark, str(tmp_path / "landed"), raw) == 2

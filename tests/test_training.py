@@ -144,7 +144,7 @@ def test_saved_models_serve_predictions(spark, sf_dir, tmp_path, monkeypatch):
         raise AssertionError("trained again")
 
     monkeypatch.setattr(forest, "fit_groups", untouched)
-    history = P._history_features(P._history(spark, sf_dir)).collect()
+    history = P.history_features(P._history(spark, sf_dir)).collect()
     able = {(r["symbol"], r["window_start"]) for r in history if r["symbol"] in expected and None not in [r[f] for f in FEATURES]}
     rows = P.predict_rows(spark, sf_dir, models=root).collect()
     assert len(rows) == len(history)
