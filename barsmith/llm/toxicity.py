@@ -33,6 +33,8 @@ HASH_BITS = 48
 COMMON = 0.05
 #: Examples in a block, and texts that are compared with a block at once.
 BLOCK, ROWS = 128, 256
+#: Postings that are added up at once, about.
+POSTINGS = 1 << 14
 #: Examples that the others are sorted by when the blocks are made.
 LANDMARKS = 64
 NEIGHBOURS = 15
@@ -156,13 +158,17 @@ class Examples:
 
     def _rare(self, lists: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """The part of every example's cosine that is due to these posting lists."""
-        if not len(lists):
-            return np.zeros(len(self.labels))
+        dots = np.zeros(len(self.labels))
         begin, end = self.first[lists], self.first[lists + 1]
-        postings = np.concatenate([self.posting[a:b] for a, b in zip(begin.tolist(), end.tolist())])
-        weights = np.repeat(weight, end - begin)
-        weights *= LOGS.take(postings & 0xFFFF, mode="clip")
-        return np.bincount(postings >> 16, weights, len(self.labels)) / self.length
+        # some lists at a time, so that what is made of them stays in the processor's cache
+        cuts = np.searchsorted(np.cumsum(end - begin), np.arange(0, (end - begin).sum(), POSTINGS)).tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(lists)]):
+            if a < b:
+                postings = np.concatenate([self.posting[i:j] for i, j in zip(begin[a:b].tolist(), end[a:b].tolist())])
+                weights = np.repeat(weight[a:b], end[a:b] - begin[a:b])
+                weights *= LOGS.take(postings & 0xFFFF, mode="clip")
+                np.add.at(dots, postings >> 16, weights)
+        return dots / self.length
 
 
 @dataclass
