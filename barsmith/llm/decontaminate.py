@@ -37,7 +37,7 @@ def words(text: Column) -> Column:
 
 
 def _seeds(df: DataFrame, column: str, short: list[int], whole: bool) -> DataFrame:
-    """Add (at, seed) for every place in the word hashes of ``column`` and every
+    """Add (at, mask, seed) for every place in the word hashes of ``column`` and every
     mask that fits there. Items of a length in ``short`` are one seed as a
     ``whole``; documents have seeds of each such length."""
     size = F.size(column)
@@ -49,7 +49,7 @@ def _seeds(df: DataFrame, column: str, short: list[int], whole: bool) -> DataFra
         if whole:
             fits &= size >= STRETCH if k < len(MASKS) else size == len(mask)
         seeds.append(F.when(fits, F.xxhash64(F.lit(k), *(F.get(column, F.col("at") + i) for i in mask))))
-    return df.where("at is not null").withColumn("seed", F.explode(F.array(*seeds)))
+    return df.where("at is not null").select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -92,6 +92,15 @@ def _longest_run(places: Column) -> Column:
 def _overlaps(texts: DataFrame, items: DataFrame, short: list[int], share: float) -> DataFrame:
     index = _seeds(items, "item", short, True).where("seed is not null").select("seed", "key", F.col("at").alias("item_at"))
     hits = _seeds(texts, "words", short, False).join(F.broadcast(index), "seed").join(F.broadcast(items), "key")
+    # where words repeat, many seeds hit at one shift; that of the first mask at the
+    # first of neighbouring places is enough
+    def match(mask: tuple[int, ...], back: int) -> Column:
+        pairs = (F.get("words", F.col("at") + (i - back)) == F.get("item", F.col("item_at") + (i - back)) for i in mask)
+        return F.coalesce(reduce(Column.__and__, pairs), F.lit(False))
+
+    before = (F.col("at") > 0) & (F.col("item_at") > 0)
+    again = reduce(Column.__or__, [(F.col("mask") == k) & before & match(mask, 1) | (F.col("mask") > k) & match(mask, 0) for k, mask in enumerate(MASKS)])
+    hits = hits.where(~again)
     shift = F.col("at") - F.col("item_at")
     agrees = lambda i: F.when(i + shift >= 0, F.get("words", i + shift)) == F.get("item", i)
     n_words = F.size("item")
