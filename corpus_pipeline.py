@@ -43,8 +43,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    leaks = decontaminate.contaminated(docs, read(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("id"), "text_key").distinct()
+    """Documents that repeat no benchmark item. Items of one or two words, such
+    as "Yes", are ordinary language and don't count."""
+    found = decontaminate.contaminated(docs, read(spark, data_dir, "benchmark")).where("n_words > 2")
+    leaks = found.select(F.col("doc_id").alias("id"), "text_key").distinct()
     same = docs["doc_id"].eqNullSafe(leaks["id"]) & (F.xxhash64(docs["text"]) == leaks["text_key"])
     return docs.select(*COLUMNS).join(leaks, same, "left_anti")
 
