@@ -37,9 +37,10 @@ def words(text: Column) -> Column:
 
 
 def _seeds(df: DataFrame, column: str, short: list[int], whole: bool) -> DataFrame:
-    """Add (at, seed) for every place in the word hashes of ``column`` and every
-    mask that fits there. Items of a length in ``short`` are one seed as a
-    ``whole``; documents have seeds of each such length."""
+    """Add (at, before, seed) for every place in the word hashes of ``column`` and
+    every mask that fits there. Items of a length in ``short`` are one seed as a
+    ``whole``; documents have seeds of each such length. ``before`` is the seed
+    of the first mask one place earlier, if there is one."""
     size = F.size(column)
     # outer: else the optimiser repeats the split of every text to drop short ones first
     df = df.withColumn("at", F.explode_outer(F.when(size > 0, F.sequence(F.lit(0), size - 1))))
@@ -49,7 +50,8 @@ def _seeds(df: DataFrame, column: str, short: list[int], whole: bool) -> DataFra
         if whole:
             fits &= size >= STRETCH if k < len(MASKS) else size == len(mask)
         seeds.append(F.when(fits, F.xxhash64(F.lit(k), *(F.get(column, F.col("at") + i) for i in mask))))
-    return df.where("at is not null").withColumn("seed", F.explode(F.array(*seeds)))
+    before = F.when(F.col("at") > 0, F.xxhash64(*(F.get(column, F.col("at") + i - 1) for i in MASKS[0])))
+    return df.where("at is not null").withColumn("before", before).withColumn("seed", F.explode(F.array(*seeds)))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -90,8 +92,11 @@ def _longest_run(places: Column) -> Column:
 
 
 def _overlaps(texts: DataFrame, items: DataFrame, short: list[int], share: float) -> DataFrame:
-    index = _seeds(items, "item", short, True).where("seed is not null").select("seed", "key", F.col("at").alias("item_at"))
-    hits = _seeds(texts, "words", short, False).join(F.broadcast(index), "seed").join(F.broadcast(items), "key")
+    index = _seeds(items, "item", short, True).where("seed is not null").select("seed", "key", F.col("at").alias("item_at"), F.col("before").alias("item_before"))
+    # One hit per shift is enough. Where the words one place earlier agree too, they
+    # are a hit of the same shift, so a long passage or a repeated word gives few.
+    fresh = F.coalesce(F.col("before") != F.col("item_before"), F.lit(True))
+    hits = _seeds(texts, "words", short, False).join(F.broadcast(index), "seed").where(fresh).join(F.broadcast(items), "key")
     shift = F.col("at") - F.col("item_at")
     agrees = lambda i: F.when(i + shift >= 0, F.get("words", i + shift)) == F.get("item", i)
     n_words = F.size("item")

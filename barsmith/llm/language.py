@@ -28,20 +28,27 @@ UNKNOWN = "und"
 
 
 @lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    """Each code point's lower-case letter or mark, or 0 for all others."""
-    table = np.zeros(0x110000, np.uint32)
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """Each code point's lower-case letter or mark, or 0 for all others, and whether it is a letter."""
+    table, letter = np.zeros(0x110000, np.uint32), np.zeros(0x110000, bool)
     for c in range(0x110000):
-        if unicodedata.category(chr(c))[0] in "LM":
-            table[c] = ord(chr(c).lower()[0])
-    return table
+        kind = unicodedata.category(chr(c))[0]
+        if kind in "LM":
+            table[c], letter[c] = ord(chr(c).lower()[0]), kind == "L"
+    return table, letter
 
 
 def _bins(data: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The bin of each n-gram by order and start, the texts' bounds in code points, and the letter count of each text."""
-    chars = _letters()[np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)]
+    table, letter = _letters()
+    points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    chars = table[points]
     heads = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
     bounds = heads[bounds]
+    # marks, such as those that colour an emoji, are no text of their own
+    known = np.diff(np.concatenate(([0], np.cumsum(letter[points])))[bounds])
+    for i in np.flatnonzero(known == 0):
+        chars[bounds[i] : bounds[i + 1]] = 0
     letters = np.concatenate(([0], np.cumsum(chars > 0)))
     bins = []
     rolled = np.zeros(len(chars), np.uint32)
@@ -55,7 +62,7 @@ def _bins(data: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.nd
                 ends = bounds[1:] - 1 - k
                 b[ends[ends >= 0]] = BINS
             bins.append(b)
-    return bins, bounds, np.diff(letters[bounds])
+    return bins, bounds, known
 
 
 def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
