@@ -7,7 +7,7 @@ value arrived later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.messages import encode_bar_json
@@ -92,6 +92,43 @@ def daily_candles(deliveries: DataFrame) -> DataFrame:
     return days.withColumn("change", exact_ratio(F.col("close"), before) - 1)
 
 
+#: Parts that each side's symbols are dealt into, so that pairs spread over its square.
+SYMBOL_PARTS = 16
+
+
+def change_correlations(candles: DataFrame) -> DataFrame:
+    """How alike the daily changes of every two symbols are: symbol_a < symbol_b,
+    n_days (dates on which both have a change) and Pearson's correlation over them.
+
+    ``candles`` has symbol, date and change, once per symbol and date, and is read
+    twice. Pairs without a common date have no row. The correlation is NULL for a
+    single date, or if either symbol's changes are all equal. Each symbol is one
+    row of changes, as long as the calendar, so a pair is compared in one place.
+    """
+    changes = candles.where(F.col("symbol").isNotNull() & F.col("change").isNotNull())
+    dates = [str(row["date"]) for row in changes.select("date").distinct().orderBy("date").collect()]
+    days = changes.groupBy("symbol").pivot("date", dates).agg(F.first("change"))
+    vectors = days.select("symbol", F.array(*[F.col(f"`{d}`") for d in dates]).cast("array<double>").alias("changes"))
+    own, other = F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_PARTS)), F.explode(F.sequence(F.lit(0), F.lit(SYMBOL_PARTS - 1)))
+    a = vectors.select(F.col("symbol").alias("symbol_a"), F.col("changes").alias("a"), own.cast("int").alias("part_a"), other.alias("part_b"))
+    b = vectors.select(F.col("symbol").alias("symbol_b"), F.col("changes").alias("b"), own.cast("int").alias("part_b"), other.alias("part_a"))
+    both = F.filter(F.arrays_zip("a", "b"), lambda d: d["a"].isNotNull() & d["b"].isNotNull())
+    pairs = a.join(b, ["part_a", "part_b"]).where("symbol_a < symbol_b").select("symbol_a", "symbol_b", both.alias("days")).where(F.size("days") > 0)
+    mean = lambda side: F.aggregate(F.col("days")[side], F.lit(0.0), lambda total, x: total + x) / F.size("days")
+    varies = lambda side: F.array_min(F.col("days")[side]) < F.array_max(F.col("days")[side])
+
+    def spread(one: str, two: str) -> Column:
+        return F.aggregate("days", F.lit(0.0), lambda total, d: total + (d[one] - F.col(f"mean_{one}")) * (d[two] - F.col(f"mean_{two}")))
+
+    correlation = spread("a", "b") / F.sqrt(spread("a", "a")) / F.sqrt(spread("b", "b"))
+    return pairs.withColumns({"mean_a": mean("a"), "mean_b": mean("b")}).select(
+        "symbol_a",
+        "symbol_b",
+        F.size("days").cast("bigint").alias("n_days"),
+        F.when(varies("a") & varies("b"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
+    )
+
+
 def encode_bars(bars: DataFrame) -> DataFrame:
     """One JSON message per bar row: ingest_seq and value."""
     return bars.select(

@@ -1,4 +1,4 @@
-"""Bring two window stores back to equal contents.
+"""Bring two window stores back to equal contents, and add windows that both lack.
 
 The stream job writes each batch to one store after the other. A stop in
 between leaves them different. The newest version of a window that either store
@@ -8,12 +8,15 @@ holds is the right one, and each store gets the versions it lacks.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import sinks as S
+from barsmith.operators.bars import last_delivery
 from barsmith.operators.current import resolve_stores
+from barsmith.operators.windows import aggregate_windows
 from barsmith.schemas import WINDOW_COLUMNS
 
 #: Stored windows name the micro-batch that they are from.
@@ -55,3 +58,35 @@ def repair_stores(spark: SparkSession, tables: Mapping[str, str], report: str) -
         if not lacking.isEmpty():
             S.write_batch(lacking, table, S.next_batch(spark, table))
     return told
+
+
+def _without(windows: DataFrame, held: DataFrame) -> DataFrame:
+    """The windows whose (symbol, window_start) isn't among those of ``held``."""
+    keys = held.select(F.col("symbol").alias("_symbol"), F.col("window_start").alias("_start"))
+    return windows.join(keys, F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("window_start") == F.col("_start")), "left_anti")
+
+
+def backfill_stores(spark: SparkSession, deliveries: DataFrame, tables: Mapping[str, str], planned: str, report: str) -> DataFrame:
+    """Compute the windows that no store (name: keyed table) holds from every bar's
+    last delivery, add them to each store, and return what was added.
+
+    The windows go to ``planned`` first, a keyed table that is kept between runs.
+    Each store then gets the planned windows that it lacks, so a run after a stop
+    finishes the work, and one more adds nothing. Windows that only one store
+    holds otherwise are left alone. ``report`` is a new folder for the result.
+    """
+    held = {store: S.read_batches(spark, table, STORED_WINDOWS) for store, table in tables.items()}
+    fresh = aggregate_windows(last_delivery(deliveries), price="close")
+    for rows in (*held.values(), S.read_batches(spark, planned, S.WINDOW_TABLE_SCHEMA)):
+        fresh = _without(fresh, rows)
+    S.write_batch(fresh, planned, S.next_batch(spark, planned))
+    plan = S.read_windows(spark, planned)
+    lacking = [_without(plan, rows).withColumn("store", F.lit(store)) for store, rows in held.items()]
+    reduce(DataFrame.unionByName, lacking).write.parquet(report)
+    told = spark.read.parquet(report)
+    for store, table in tables.items():
+        # a version that the stream writes later has a greater batch_id and wins
+        rows = told.where(F.col("store") == store).select(*WINDOW_COLUMNS, F.lit(-1).cast("bigint").alias("batch_id"))
+        if not rows.isEmpty():
+            S.write_batch(rows, table, S.next_batch(spark, table))
+    return told.select(*WINDOW_COLUMNS).distinct()

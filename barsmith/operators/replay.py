@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import day_of
+from barsmith.functions.times import day_of, wall_micros
 
 _MEASURES = ["avg_price", "max_price", "min_price", "total_volume"]
 _SUM = "decimal(38,4)"
@@ -137,3 +137,35 @@ def latest_at_or_before(requests: DataFrame, rows: DataFrame, payload: list[str]
     same_day = F.array_max(F.filter("_rows", lambda r: r["window_start"] <= F.col("requested_at")))
     found = asked.join(days, ["symbol", "day"], "left").select("request_id", "symbol", F.coalesce(same_day, "_previous").alias("_row"))
     return found.select("request_id", "symbol", *[F.col(f"_row.{c}").alias(c) for c in ("window_start", *payload)])
+
+
+def paper_trades(current: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per symbol, what following its forecasts would have made of 1, beside holding it.
+
+    ``current`` has one row per symbol and 5-minute window. A step leads from a
+    window with a positive avg_price to the symbol's next. The stock is held during
+    it if the last forecast (prediction_id, symbol, predicted_at, predicted_change)
+    made by the step's start is above 0. Returns symbol, n_steps, n_held,
+    traded_value and held_value, for symbols with a step.
+
+    Forecasts are first reduced to the last one before each window start, so what
+    a symbol's pass sorts grows with the calendar, not with the forecasts.
+    """
+    usable = forecasts.where(F.col("predicted_change").isNotNull() & ~F.isnan("predicted_change") & F.col("predicted_at").isNotNull())
+    five = F.lit(300_000_000)
+    wait = F.pmod(-wall_micros(F.col("predicted_at")), five)
+    known = usable.groupBy("symbol", F.timestamp_add("MICROSECOND", wait, F.col("predicted_at")).alias("time")).agg(
+        F.max(F.struct("predicted_at", "prediction_id", "predicted_change"))["predicted_change"].alias("forecast")
+    )
+    prices = current.where(F.col("avg_price") > 0).select("symbol", F.col("window_start").alias("time"), F.col("avg_price").cast("double").alias("price"))
+    moments = prices.unionByName(known, allowMissingColumns=True).groupBy("symbol", "time").agg(F.max("price").alias("price"), F.max("forecast").alias("forecast"))
+    by_time = Window.partitionBy("symbol").orderBy("time")
+    told = moments.withColumn("forecast", F.last("forecast", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    steps = told.where(F.col("price").isNotNull()).withColumn("growth", F.lead("price").over(by_time) / F.col("price")).where(F.col("growth").isNotNull())
+    held = F.when(F.col("forecast") > 0, F.col("growth"))
+    return steps.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_steps"),
+        F.count(held).alias("n_held"),
+        F.coalesce(F.product(held), F.lit(1.0)).alias("traded_value"),
+        F.product("growth").alias("held_value"),
+    )

@@ -16,7 +16,7 @@ from barsmith.functions.times import ntz_literal, parse_bar_time, wall_micros
 from barsmith.operators import bars as B
 from barsmith.operators import sinks as S
 from barsmith.operators.current import CURRENT_STORE, current_windows, first_wins, history, resolve_stores, resolve_windows
-from barsmith.operators.repair import STORED_WINDOWS, repair_stores as _repair_stores
+from barsmith.operators.repair import STORED_WINDOWS, backfill_stores, repair_stores as _repair_stores
 from barsmith.operators.report import symbol_report
 from barsmith.operators.windows import aggregate_windows
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, RAW_COLUMNS, WINDOW_COLUMNS
@@ -188,14 +188,42 @@ def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.daily_candles(_raw(spark, data_dir))
 
 
-def repair_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the 'kv' and 'rel' window batches into a table each, bring both
-    tables to equal contents, and return what each one lacked."""
-    root = run_folder(spark, "repair")
+def correlated_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of daily price changes for every two symbols, to see
+    whether a watchlist is really spread out. The candles are written first, so
+    the bars are read once."""
+    path = f"{run_folder(spark, 'correlations')}/candles"
+    daily_candles(spark, data_dir).select("symbol", "date", "change").write.parquet(path)
+    return B.change_correlations(spark.read.parquet(path))
+
+
+def _load_stores(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
+    """Load the 'kv' and 'rel' window batches into a keyed table each."""
     tables = {store: f"{root}/{store}" for store in ("kv", "rel")}
     windows = read_table(spark, data_dir, "processed_windows")
     for store, table in tables.items():
         S.write_batch(windows.where(F.col("store") == store).select(*WINDOW_COLUMNS, "batch_id"), table, 0)
+    return tables
+
+
+def backfill_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Add to both window stores the windows that neither holds, computed from
+    the raw bars, for instance after the stream job was down.
+
+    ``folder`` holds the stores' tables ``kv`` and ``rel`` and remembers what is
+    planned between runs. Without it, both are loaded into a new one first.
+    Returns the windows that were added; none when run again.
+    """
+    root = run_folder(spark, "backfill")
+    tables = {store: f"{folder}/{store}" for store in ("kv", "rel")} if folder else _load_stores(spark, data_dir, root)
+    return backfill_stores(spark, _raw(spark, data_dir), tables, f"{folder or root}/planned", f"{root}/report")
+
+
+def repair_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the 'kv' and 'rel' window batches into a table each, bring both
+    tables to equal contents, and return what each one lacked."""
+    root = run_folder(spark, "repair")
+    tables = _load_stores(spark, data_dir, root)
     return _repair_stores(spark, tables, f"{root}/report").drop("batch_id")
 
 

@@ -78,3 +78,9 @@ def predict_requests_replay(
     latest = RP.latest_at_or_before(requests, rows, FEATURES)
     scored = forest.score(latest, models, keys=("request_id",))
     return scored.select("request_id", "symbol", "window_start", "predicted_change")
+
+
+def trade_on_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the logged forecasts as paper trades, each with only what was known
+    at its moment, beside simply holding the symbol."""
+    return RP.paper_trades(current_windows(read_table(spark, data_dir, "processed_windows")), read_table(spark, data_dir, "prediction_log"))

@@ -26,6 +26,8 @@ JOBS = {
     "daily_candles": P.daily_candles,
     "apply_bar_corrections": P.apply_bar_corrections,
     "repair_stores": P.repair_stores,
+    "backfill_windows": P.backfill_windows,
+    "correlated_symbols": P.correlated_symbols,
 }
 
 

@@ -101,3 +101,34 @@ def test_repair_goes_on_after_a_stop(spark, sf_dir, tmp_path, monkeypatch):
     assert counts(R.repair_stores(spark, tables, str(tmp_path / "third"))) == {("kept", "kept")}
     kv, rel = (resolve_windows(S.read_batches(spark, t, R.STORED_WINDOWS)).select(*WINDOW_COLUMNS) for t in tables.values())
     assert kv.exceptAll(rel).isEmpty() and rel.exceptAll(kv).isEmpty()
+
+
+def test_backfill_goes_on_after_a_stop(spark, sf_dir, tmp_path, monkeypatch):
+    windows = spark.read.schema(TABLE_SCHEMAS["processed_windows"]).parquet(f"{sf_dir}/processed_windows.parquet")
+    tables = {store: str(tmp_path / store) for store in ("kv", "rel")}
+    for store, table in tables.items():
+        S.write_batch(windows.where(f"store = '{store}'").select(*WINDOW_COLUMNS, "batch_id"), table, 0)
+    held = {store: S.read_batches(spark, table, R.STORED_WINDOWS).count() for store, table in tables.items()}
+    write = S.write_batch
+
+    def stopped(rows, table, batch, date_from=None):
+        if table == tables["rel"]:
+            raise OSError("made up: stopped between the stores")
+        write(rows, table, batch, date_from)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped between"):
+        patched.setattr(S, "write_batch", stopped)
+        P.backfill_windows(spark, sf_dir, str(tmp_path))
+    added = P.backfill_windows(spark, sf_dir, str(tmp_path)).count()
+    assert added > 0 and P.backfill_windows(spark, sf_dir, str(tmp_path)).count() == 0
+    for store, table in tables.items():
+        assert S.read_batches(spark, table, R.STORED_WINDOWS).count() == held[store] + added
+
+
+def test_correlations_cover_exactly_the_common_dates(spark):
+    changes = {"A": [0.1, 0.2, 0.3, None], "B": [0.2, 0.4, 0.6, 9.0], "C": [None, 0.3, 0.1, 0.2], "D": [0.1, 0.1, 0.1, 0.5], "E": [None, None, None, 0.1]}
+    rows = [(s, at(0, day).date(), c) for s, values in changes.items() for day, c in enumerate(values)]
+    found = {(r["symbol_a"] + r["symbol_b"]): (r["n_days"], r["correlation"]) for r in B.change_correlations(spark.createDataFrame(rows, "symbol string, date date, change double")).collect()}
+    assert {pair: n for pair, (n, _) in found.items()} == {"AB": 3, "AC": 2, "AD": 3, "BC": 3, "BD": 4, "BE": 1, "CD": 3, "CE": 1, "DE": 1}
+    assert found["AB"][1] == pytest.approx(1) and found["AC"][1] == pytest.approx(-1)
+    assert found["AD"][1] is None and found["BE"][1] is None and found["BD"][1] > 0.99

@@ -12,6 +12,7 @@ from tests.oracle import assert_same, duckdb_rows
 JOBS = {
     "report_requests_replay": P.report_requests_replay,
     "requests_without_data": P.requests_without_data,
+    "trade_on_forecasts": P.trade_on_forecasts,
 }
 
 
@@ -73,3 +74,20 @@ def test_latest_at_or_before(spark, sf_dir):
         "SELECT r.request_id, max(c.window_start) FROM symbol_requests r LEFT JOIN cur c "
         "ON c.symbol = r.symbol AND c.window_start <= r.requested_at GROUP BY r.request_id", sf_dir)
     assert got == {k: v for k, v in expected}
+
+
+def test_paper_trades_know_no_later_forecast(spark):
+    # Made-up prices and forecasts.
+    t = lambda minutes, seconds=0: dt.datetime(2025, 3, 3, 10) + dt.timedelta(minutes=minutes, seconds=seconds)
+    windows = [("A", t(0), 10), ("A", t(5), 20), ("A", t(10), None), ("A", t(15), 10), ("A", t(60), 30), ("B", t(0), 5), ("C", t(0), 4), ("C", t(5), 0), ("C", t(10), 2)]
+    current = spark.createDataFrame([(s, w, None if p is None else Decimal(p)) for s, w, p in windows], "symbol string, window_start timestamp_ntz, avg_price decimal(18,4)")
+    log = [
+        (1, "A", t(0), 0.1),  # known at the very start
+        (2, "A", t(5), -0.1), (3, "A", t(2), 0.5),  # the later one counts
+        (4, "A", t(15), 0.1), (5, "A", t(15), float("nan")), (6, "A", t(15), None),
+        (7, "A", t(15, 1), -0.1),  # a second too late for the last step
+        (8, "C", t(0, 1), 0.1),
+    ]
+    forecasts = spark.createDataFrame(log, "prediction_id long, symbol string, predicted_at timestamp_ntz, predicted_change double")
+    found = {r["symbol"]: tuple(r)[1:] for r in RP.paper_trades(current, forecasts).collect()}
+    assert found == {"A": (3, 2, 6.0, 3.0), "C": (1, 0, 1.0, 0.5)}
