@@ -4,8 +4,10 @@ Email addresses, IP addresses, card and phone numbers are found by their form.
 They are the seeds of a bootstrapped search for identifiers of other forms. The
 two words before a seed are a lexical pattern for its kind. Patterns and the
 identifier-like tokens after them form a graph. In turns, a pattern is as good
-as the tokens it finds, and a token as good as the patterns that find it. What
-the best patterns find is reported too, as the kind they stand for.
+as the tokens it finds, and a token as good as the patterns that find it, until
+the scores settle. Seeds of the pattern's kind speak for it, those of other kinds
+against it; a token that nothing is known of yet does neither. What the best
+patterns find is reported too, as the kind they stand for.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from barsmith.llm.tables import checkpointed, read
 KINDS = ("email", "ip", "card", "phone")
 #: A pattern must stand before so many different seeds, and score so high.
 SUPPORT, CONFIDENCE = 3, 0.8
-TURNS = 3
+#: Scores have settled once none changes by more than this in a turn.
+SETTLED = 0.01
 
 # A match can begin only where a run of its characters does or right after the
 # match before (\G). Saying so keeps long runs from being searched again and again.
@@ -87,10 +90,14 @@ def discover(scanned: DataFrame) -> DataFrame:
     wrong = seeds.alias("s").join(induced.alias("i"), F.expr("s.pattern = i.pattern and s.kind <> i.kind")).select("i.pattern", "i.kind", "s.value", F.lit(-1.0).alias("seed"))
     edges = checkpointed(seeds.join(induced.select("pattern", "kind"), ["pattern", "kind"]).unionByName(wrong).unionByName(new))
     belief = F.when(F.col("seed") > 0, 1.0).when(F.col("seed") < 0, 0.0)
-    scores = edges.select("kind", "value").distinct().withColumn("worth", F.lit(0.5))
-    for _ in range(TURNS):
-        patterns = edges.join(scores, ["kind", "value"]).groupBy("pattern", "kind").agg(F.avg(F.coalesce(belief, "worth")).alias("score"))
-        scores = edges.join(patterns, ["pattern", "kind"]).groupBy("kind", "value").agg(F.avg("score").alias("worth"))
+    patterns = checkpointed(edges.groupBy("pattern", "kind").agg(F.avg(belief).alias("score")))
+    change = 1.0
+    while change > SETTLED:
+        worth = edges.join(patterns, ["pattern", "kind"]).groupBy("kind", "value").agg(F.avg("score").alias("worth"))
+        told = edges.join(worth, ["kind", "value"]).groupBy("pattern", "kind").agg(F.avg(F.coalesce(belief, "worth")).alias("score"))
+        told = checkpointed(told.join(patterns.withColumnRenamed("score", "before"), ["pattern", "kind"]))
+        change = told.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        patterns = told.drop("before")
     good = patterns.where(F.col("score") >= CONFIDENCE)
     # of several kinds for one token, the surer pattern's counts, then the first by name
     best = others.join(good, ["pattern", "kind"]).groupBy(*row, "start", "end").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
