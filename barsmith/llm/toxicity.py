@@ -182,6 +182,12 @@ class Index:
     def examples(self) -> Examples:
         return pickle.loads(self.packed)
 
+    def unpack(self) -> Examples:
+        """The examples, for a task that has no more use for the bytes."""
+        examples = self.examples
+        self.packed = b""
+        return examples
+
     def __getstate__(self) -> dict[str, bytes]:
         return {"packed": self.packed}
 
@@ -216,7 +222,8 @@ def _in_blocks(index: Examples, lists: list[tuple[np.ndarray, np.ndarray]]) -> N
     index.ids, index.labels = index.ids[order], index.labels[order]
     fill(order)
     if len(lists) > BLOCK:
-        matrix = index.common[1] * index.gain[index.common[0] >= 0]
+        matrix = index.common[1]
+        matrix *= index.gain[index.common[0] >= 0]  # in place, as it may take hundreds of megabytes
         like = matrix @ matrix[:: -(-len(lists) // LANDMARKS)].T
         groups = np.argsort(like.argmax(axis=1), kind="stable")
         index.ids, index.labels = index.ids[groups], index.labels[groups]
@@ -303,7 +310,7 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches):
-        index = shared.value.examples
+        index = shared.value.unpack()
         for batch in batches:
             scores, proofs = np.full(batch.num_rows, index.share), [[] for _ in range(batch.num_rows)]
             for row, data, bounds in hashing.slices(batch.column("text")):
