@@ -1,12 +1,11 @@
-"""One regression forest per symbol, trained with MLlib.
-
-Each trainable symbol gets its own ``Pipeline`` of a ``VectorAssembler``
-over the five features and a ``RandomForestRegressor`` predicting the next
-window's fractional price change. MLlib distributes one fit at a time, so
-symbols are taken in groups of a fixed size: a group's forests are fitted
-concurrently, saved, and forgotten before the next group starts. Scoring goes
-through the saved models in the same groups and appends to one table. So
-neither the driver's memory nor any plan grows with the number of symbols.
+"""One regression forest per symbol, all of them trained in one Spark job.
+
+Each trainable symbol gets its own random forest over the five features, which
+predicts the next window's fractional price change. A symbol's rows are one
+look-back history, so each forest is grown by one task from its own symbol's
+rows, and Spark deals the symbols out to the tasks. Models are kept as a table of
+trees with one folder per symbol. Scoring brings each symbol's rows and trees
+together in the same way. Neither trees nor rows pass through the driver.
 """
 
 from __future__ import annotations
@@ -14,17 +13,16 @@ from __future__ import annotations
 import hashlib
 import urllib.parse
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
+from barsmith.models import trees
 from barsmith.operators.sinks import next_batch, read_last_wins, write_batch
 from barsmith.schemas import FEATURES, LABEL, NUM_TREES
 from barsmith.session import run_folder
@@ -32,29 +30,26 @@ from barsmith.session import run_folder
 MAX_DEPTH = 10
 #: Folder beside the models that says which rows each was trained on.
 TRAINED_ON = "_trained_on"
-#: Models that the driver holds, and that one plan scores with, at a time.
-GROUP = 16
-
-
-def model_path(root: str, symbol: str) -> str:
-    """A folder name safe for any symbol text (and case-insensitive file
-    systems): the escaped symbol plus a short digest of the exact text."""
+#: Symbols whose models are saved, and noted as trained, at a time.
+GROUP = 2048
+#: Rows of one symbol that meet its trees in one place, about; a busy symbol is split.
+PIECE = 50_000
+#: Places per core that symbols are dealt out to, so that no core waits long for another.
+SPREAD = 8
+#: A row per tree: what each node cuts (-1: a leaf), and where, or the leaf's prediction.
+TREES = "symbol string, tree int, feature array<tinyint>, value array<double>"
+
+
+def _folder_name(symbol: str) -> str:
+    """A name safe for any symbol text (and case-insensitive file systems): the
+    escaped symbol plus a short digest of the exact text."""
     digest = hashlib.sha1(symbol.encode("utf-8")).hexdigest()[:10]
-    return f"{root.rstrip('/')}/{urllib.parse.quote(symbol, safe='')}-{digest}"
+    return f"{urllib.parse.quote(symbol, safe='')}-{digest}"
 
 
-def forest_pipeline(seed: int = 42, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
-    forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol=LABEL,
-        predictionCol="prediction",
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy="all",
-        seed=seed,
-    )
-    return Pipeline(stages=[assembler, forest])
+def model_path(root: str, symbol: str) -> str:
+    """The folder of a symbol's model. Spark escapes the name of a partition once more."""
+    return f"{root.rstrip('/')}/model={urllib.parse.quote(_folder_name(symbol), safe='')}"
 
 
 def _folder(spark: SparkSession, root: str):
@@ -67,53 +62,76 @@ def saved_symbols(spark: SparkSession, root: str) -> list[str]:
     """The symbols that have a model in ``root``. A missing folder raises."""
     files, path = _folder(spark, root)
     names = [found.getPath().getName() for found in files.listStatus(path)]
-    return sorted(urllib.parse.unquote(name.rsplit("-", 1)[0]) for name in names if name != TRAINED_ON)
+    models = [urllib.parse.unquote(name.removeprefix("model=")) for name in names if name.startswith("model=")]
+    return sorted(urllib.parse.unquote(name.rsplit("-", 1)[0]) for name in models)
 
 
-def _staged(rows: DataFrame, symbols: list[str]) -> DataFrame:
-    """``rows`` written once and read back with ``_model``, the place of their
-    symbol in ``symbols`` (-1: not there), as the partition. Each model then
-    reads one folder instead of filtering every row."""
-    spark = rows.sparkSession
-    # one short row per model, all of them listed on the driver already
-    places = F.broadcast(spark.createDataFrame([(s, i) for i, s in enumerate(symbols)], "symbol string, _model int"))
-    table = run_folder(spark, "by-model")
-    placed = rows.join(places, "symbol", "left").select(*rows.columns, F.coalesce("_model", F.lit(-1)).alias("_model"))
-    # few files per model; the many rows without one are split again
-    placed.hint("rebalance", "_model").write.partitionBy("_model").parquet(table)
-    return spark.read.schema(StructType([*rows.schema, StructField("_model", IntegerType())])).parquet(table)
+@dataclass
+class Forests:
+    """Forests of several symbols: their names, and a row per tree. The trees are
+    grown when they are first used, so persist them to use them twice."""
+
+    symbols: list[str]
+    trees: DataFrame
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.symbols)
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Rows of features from a column of arrays."""
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def _features() -> Column:
+    return F.array(*[F.col(name).cast("double") for name in FEATURES])
+
+
+def _places(spark: SparkSession) -> int:
+    return SPREAD * spark.sparkContext.defaultParallelism
 
 
 def fit_groups(
-    train: DataFrame, seed: int = 42, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, partitions: int = 1
-) -> Iterator[dict[str, PipelineModel]]:
-    """Fit one forest per symbol of ``train`` (five features and ``label``);
-    yields them by symbol, one group at a time. Rows without symbol are ignored.
-
-    Each fit reads only its symbol's rows, in ``partitions`` sorted partitions.
-    A forest's bootstrap samples depend on both, so the same rows and seed give
-    the same forest. A look-back history is small, and a fit runs one Spark job
-    per tree level, so spreading its rows over many tasks only adds scheduling.
+    train: DataFrame, seed: int = 42, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, partitions: int | None = None
+) -> Iterator[Forests]:
+    """One forest per symbol of ``train`` (five features and ``label``), a group of
+    symbols at a time. Rows without symbol are ignored.
+
+    The same rows and seed give the same forest, however the rows are dealt out.
+    ``partitions`` is the number of tasks that share the symbols.
     """
+
+    def fit(rows: pa.Table) -> pa.Table:
+        grown = list(trees.grow(_matrix(rows["x"]), rows["y"].to_numpy(), seed, num_trees, max_depth))
+        features, values = zip(*grown)
+        return pa.table({
+            "symbol": pa.repeat(rows["symbol"][0], len(grown)),
+            "tree": pa.array(range(len(grown)), pa.int32()),
+            "feature": pa.array(features, pa.list_(pa.int8())),
+            "value": pa.array(values, pa.list_(pa.float64())),
+        })
+
+    spark = train.sparkSession
     # one name per symbol reaches the driver
     symbols = sorted(r["symbol"] for r in train.select("symbol").where("symbol is not null").distinct().collect())
-    source = _staged(train.select("symbol", *FEATURES, LABEL), symbols)
-    pipeline = forest_pipeline(seed, num_trees, max_depth)
+    rows = train.select("symbol", _features().alias("x"), F.col(LABEL).cast("double").alias("y"))
+    for group in map(list, batched(symbols, GROUP)):
+        own = rows.join(F.broadcast(spark.createDataFrame([(symbol,) for symbol in group], "symbol string")), "symbol", "left_semi")
+        yield Forests(group, own.repartition(partitions or _places(spark), "symbol").groupBy("symbol").applyInArrow(fit, TREES))
 
-    def fit(item: tuple[int, str]) -> tuple[str, PipelineModel]:
-        place, symbol = item
-        rows = source.where(F.col("_model") == place).coalesce(partitions).sortWithinPartitions(*FEATURES, LABEL)
-        return symbol, pipeline.fit(rows)
 
-    for group in batched(enumerate(symbols), GROUP):
-        with ThreadPoolExecutor(GROUP) as pool:
-            yield dict(pool.map(fit, group))
+def save_models(models: Forests, root: str) -> None:
+    """Save each model under its symbol's path, replacing an earlier one."""
+    names = models.trees.sparkSession.createDataFrame([(symbol, _folder_name(symbol)) for symbol in models], "symbol string, model string")
+    table = models.trees.join(F.broadcast(names), "symbol")
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model").parquet(root)
 
 
-def save_models(models: dict[str, PipelineModel], root: str) -> None:
-    """Save each model under its symbol's path, replacing an earlier one."""
-    with ThreadPoolExecutor(GROUP) as pool:
-        list(pool.map(lambda item: item[1].write().overwrite().save(model_path(root, item[0])), models.items()))
+def load_models(spark: SparkSession, root: str, symbols: list[str]) -> DataFrame:
+    """The trees of these symbols' saved models; no other model is read."""
+    if not symbols:
+        return spark.createDataFrame([], TREES)
+    return spark.read.schema(TREES).parquet(*[model_path(root, symbol) for symbol in symbols])
 
 
 def train_per_symbol(train: DataFrame, root: str, seed: int = 42, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> None:
@@ -149,31 +167,39 @@ def train_changed(train: DataFrame, root: str, seed: int = 42, num_trees: int =
     return sorted(changed)
 
 
-def append_scores(rows: DataFrame, models: dict[int | str, PipelineModel], keys: tuple[str, ...], output: str, table: str) -> None:
-    """Append (keys, output) to ``table`` for the rows that ``models``, by the
-    rows' ``_model``, can score: those with all features."""
+def score_with(rows: DataFrame, models: DataFrame, output: str = "predicted_change") -> DataFrame:
+    """``rows`` with ``output``: the prediction of their symbol's trees in ``models``.
+    Rows whose symbol has none there, or with a NULL feature, get NULL."""
     complete = reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in FEATURES))
-    parts = []
-    for place, model in models.items():
-        part = rows.where((F.col("_model") == place) & complete).select(*keys, *[F.col(c).cast("double").alias(c) for c in FEATURES if c not in keys])
-        parts.append(model.transform(part).select(*keys, F.col("prediction").alias(output)))
-    reduce(DataFrame.unionByName, parts).write.mode("append").parquet(table)
-
-
-def score(rows: DataFrame, root: str, keys: tuple[str, ...] = ("symbol", "window_start"), output: str = "predicted_change") -> DataFrame:
+    # one short row per symbol
+    pieces = rows.where(complete).groupBy("symbol").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("_pieces"))
+    pieces = pieces.join(models.select("symbol").distinct(), "symbol")
+    spread = F.when(complete, F.pmod(F.xxhash64(*rows.columns), F.col("_pieces")).cast("int"))
+    placed = rows.join(pieces, "symbol", "left").select(*rows.columns, spread.alias("_piece"), _features().alias("_x"))
+    copies = models.join(pieces, "symbol").select("*", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece")).drop("_pieces")
+
+    def predict(some: pa.Table, forest: pa.Table) -> pa.Table:
+        grown = [(feature.values.to_numpy(), value.values.to_numpy()) for chunk in forest.to_batches() for feature, value in zip(chunk["feature"], chunk["value"])]
+        found = trees.predict(grown, _matrix(some["_x"])) if len(some) else np.empty(0)
+        return some.drop(["_piece", "_x"]).append_column(output, pa.array(found))
+
+    places, keys = _places(rows.sparkSession), ["symbol", "_piece"]
+    left, right = (side.repartition(places, *keys).groupBy(*keys) for side in (placed.where("_piece is not null"), copies))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    scored = left.cogroup(right).applyInArrow(predict, f"{schema}, `{output}` double")
+    rest = placed.where("_piece is null").select(*rows.columns, F.lit(None).cast("double").alias(output))
+    return scored.unionByName(rest)
+
+
+def score(rows: DataFrame, root: str, output: str = "predicted_change") -> DataFrame:
     """``rows`` with ``output``: the prediction of their symbol's model in
-    ``root``, NULL when the symbol has no model or a feature is NULL. ``keys``
-    identify a row. Other errors raise."""
+    ``root``, NULL when the symbol has no model or a feature is NULL. Other
+    errors raise."""
     spark = rows.sparkSession
-    symbols = saved_symbols(spark, root)
-    source = _staged(rows, symbols)
-    table = run_folder(spark, "scores")
-    scores = source.select(*keys, F.lit(None).cast("double").alias(output))
-    scores.where(F.lit(False)).write.parquet(table)
-    # only the models that rows ask for are loaded
-    asked = sorted(r["_model"] for r in source.select("_model").distinct().where("_model >= 0").collect())
-    for group in batched(((place, symbols[place]) for place in asked), GROUP):
-        with ThreadPoolExecutor(GROUP) as pool:
-            models = dict(pool.map(lambda item: (item[0], PipelineModel.load(model_path(root, item[1]))), group))
-        append_scores(source, models, keys, output, table)
-    return source.drop("_model").join(spark.read.schema(scores.schema).parquet(table), list(keys), "left")
+    saved = set(saved_symbols(spark, root))
+    table = run_folder(spark, "to-score")
+    rows.write.parquet(table)
+    rows = spark.read.schema(rows.schema).parquet(table)
+    # only the models that rows ask for are read
+    asked = sorted(r["symbol"] for r in rows.select("symbol").distinct().collect() if r["symbol"] in saved)
+    return score_with(rows, load_models(spark, root, asked), output)

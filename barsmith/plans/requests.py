@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.times import ntz_literal
 from barsmith.models import forest
-from barsmith.operators import features as X
 from barsmith.operators import replay as RP
 from barsmith.operators.current import current_windows, history
+from barsmith.plans.training import split_rows
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, FEATURES
 from barsmith.session import run_folder
 from barsmith.sources.tables import read_table
@@ -68,7 +68,7 @@ def predict_requests_replay(
     windows = read_table(spark, data_dir, "processed_windows")
     if models is None:
         models = run_folder(spark, "models")
-        train = X.split_shuffled(X.training_rows(history(windows, as_of, days)), seed)
+        train = split_rows(history(windows, as_of, days), seed)
         forest.train_per_symbol(train.where(~F.col("is_test")), models, seed=seed)
     current = current_windows(windows)
     rows = RP.volume_changes_all(current).select(
@@ -76,7 +76,7 @@ def predict_requests_replay(
     )
     requests = _requests(spark, data_dir, "predict").select("request_id", "symbol", "requested_at")
     latest = RP.latest_at_or_before(requests, rows, FEATURES)
-    scored = forest.score(latest, models, keys=("request_id",))
+    scored = forest.score(latest, models)
     return scored.select("request_id", "symbol", "window_start", "predicted_change")
 
 

@@ -118,19 +118,23 @@ def train_symbol_models(spark: SparkSession, data_dir: str, seed: int = 42, mode
 def model_round_trip(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Fit each model, save it, save again (overwrite), reload it, and score
     the symbol's training rows with both: the largest difference is 0."""
-    split = _split(spark, data_dir, seed)
-    root, table = run_folder(spark, "models"), run_folder(spark, "fitted-scores")
-    keys = ("symbol", "window_start")
+    split, root = _split(spark, data_dir, seed), run_folder(spark, "models")
+    keys, differences = ["symbol", "window_start"], run_folder(spark, "differences")
+    schema = "symbol string, n_scored long, max_abs_diff double"
+    spark.createDataFrame([], schema).write.parquet(differences)
     for fitted in forest.fit_groups(split.where(~F.col("is_test")), seed):
+        fitted.trees.persist()
         forest.save_models(fitted, root)
         forest.save_models(fitted, root)
-        forest.append_scores(split.withColumn("_model", F.col("symbol")), fitted, keys, "_a", table)
-    in_memory = spark.read.schema("symbol string, window_start timestamp_ntz, _a double").parquet(table)
-    reloaded = forest.score(split, root, output="_b").select(*keys, "_b")
-    return in_memory.join(reloaded, list(keys)).groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_scored"),
-        F.max(F.abs(F.col("_a") - F.col("_b"))).cast("double").alias("max_abs_diff"),
-    )
+        own = split.where(F.col("symbol").isin(fitted.symbols))
+        in_memory = forest.score_with(own, fitted.trees, "_a").select(*keys, "_a")
+        reloaded = forest.score(own, root, "_b").select(*keys, "_b")
+        in_memory.join(reloaded, keys).groupBy("symbol").agg(
+            F.count(F.lit(1)).alias("n_scored"),
+            F.max(F.abs(F.col("_a") - F.col("_b"))).cast("double").alias("max_abs_diff"),
+        ).write.mode("append").parquet(differences)
+        fitted.trees.unpersist()
+    return spark.read.schema(schema).parquet(differences)
 
 
 def history_features(hist: DataFrame) -> DataFrame:
