@@ -11,6 +11,7 @@ They vote with their similarity, against the share of toxic examples overall.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -173,14 +174,14 @@ class Examples:
 
 @dataclass
 class Index:
-    """The trained examples as bytes. They are unpacked where texts are compared;
-    the driver only passes them on."""
+    """The trained examples as compressed bytes. They are unpacked where texts are
+    compared; the driver only passes them on."""
 
     packed: bytes
 
     @cached_property
     def examples(self) -> Examples:
-        return pickle.loads(self.packed)
+        return pickle.loads(zlib.decompress(self.packed))
 
     def unpack(self) -> Examples:
         """The examples, for a task that has no more use for the bytes."""
@@ -192,6 +193,10 @@ class Index:
         return {"packed": self.packed}
 
 
+def _packed(examples: Examples) -> bytes:
+    return zlib.compress(pickle.dumps(examples), 1)
+
+
 def _ratio(toxic: np.ndarray, clean: np.ndarray, toxics: int, cleans: int) -> np.ndarray:
     """How much better two rates explain a term's counts than one (log-likelihood ratio)."""
     both = toxic + clean
@@ -200,6 +205,18 @@ def _ratio(toxic: np.ndarray, clean: np.ndarray, toxics: int, cleans: int) -> np
     return 2 * (part(toxic, np.maximum(both * share, 1e-9)) + part(clean, np.maximum(both * (1 - share), 1e-9)))
 
 
+def _gains(rates: DataFrame, toxics: int, cleans: int) -> tuple[np.ndarray, np.ndarray]:
+    """All terms, sorted, and what each is worth, from its counts by label."""
+    told = rates.groupBy("term").agg(F.sum("toxic").cast("int").alias("toxic"), F.sum("clean").cast("int").alias("clean")).toArrow()
+    terms, toxic, clean = (told.column(c).to_numpy() for c in ("term", "toxic", "clean"))
+    order = np.argsort(terms.view(np.uint64))
+    terms, toxic, clean = terms.view(np.uint64)[order], toxic[order].astype(float), clean[order].astype(float)
+    gain = np.log((toxics + cleans + 1) / (toxic + clean)) * np.sqrt(np.maximum(_ratio(toxic, clean, toxics, cleans), 0))
+    if not toxics or not cleans:
+        gain[:] = 0
+    return terms, gain.astype(np.float32)
+
+
 def _in_blocks(index: Examples, lists: list[tuple[np.ndarray, np.ndarray]]) -> None:
     """Fill the postings of ``index`` from each example's terms and counts. An
     example stands beside those that are nearest to the same landmark."""
@@ -260,15 +277,9 @@ def train(labelled: DataFrame) -> Index:
                 yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(held), pa.array(np.bincount(at, minlength=len(term)) - held)], ["term", "toxic", "clean"])
 
     rates = labelled.select("text", "toxic").mapInArrow(count, "term long, toxic long, clean long")
-    told = rates.groupBy("term").agg(F.sum("toxic").cast("int").alias("toxic"), F.sum("clean").cast("int").alias("clean")).toArrow()
-    terms, toxic, clean = (told.column(c).to_numpy() for c in ("term", "toxic", "clean"))
-    order = np.argsort(terms.view(np.uint64))
-    terms, toxic, clean = terms.view(np.uint64)[order], toxic[order].astype(float), clean[order].astype(float)
-    gain = np.log((toxics + cleans + 1) / (toxic + clean)) * np.sqrt(np.maximum(_ratio(toxic, clean, toxics, cleans), 0))
-    if not toxics or not cleans:
-        gain[:] = 0
+    terms, gain = _gains(rates, toxics, cleans)
     nothing = np.zeros(0, np.int64)
-    index = Examples(terms, gain.astype(np.float32), toxics / max(toxics + cleans, 1), nothing, nothing, nothing, nothing, nothing, nothing)
+    index = Examples(terms, gain, toxics / max(toxics + cleans, 1), nothing, nothing, nothing, nothing, nothing, nothing)
     shared = labelled.sparkSession.sparkContext.broadcast(index)
 
     def look_up(batches):
@@ -290,13 +301,13 @@ def train(labelled: DataFrame) -> Index:
         index = replace(index, ids=np.concatenate([nothing, *ids]), labels=np.concatenate([nothing, *labels]))
         _in_blocks(index, lists)
         fields = {name: getattr(index, name) for name in Examples.__dataclass_fields__}
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(Examples(**fields))], pa.binary())], ["packed"])
+        yield pa.RecordBatch.from_arrays([pa.array([_packed(Examples(**fields))], pa.binary())], ["packed"])
 
     examples = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(look_up, "doc_id long, toxic int, terms array<int>, times array<int>")
     # the sample is bounded, so one task can sort it into blocks
     packed = examples.repartition(1).mapInArrow(build, "packed binary").toArrow()["packed"]
     shared.destroy()
-    return Index(packed[0].as_py() if len(packed) else pickle.dumps(index))
+    return Index(packed[0].as_py() if len(packed) else _packed(index))
 
 
 def score(docs: DataFrame, index: Index) -> DataFrame:
