@@ -19,6 +19,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ from barsmith.operators.sinks import next_batch, read_last_wins, write_batch
 from barsmith.schemas import FEATURES, LABEL, NUM_TREES
 from barsmith.session import run_folder
 
+# tasks get this module's code sent, so that workers need no copy of the library
+register_pickle_by_value(trees)
+
 MAX_DEPTH = 10
 #: Folder beside the models that says which rows each was trained on.
 TRAINED_ON = "_trained_on"
@@ -78,11 +82,6 @@ class Forests:
         return iter(self.symbols)
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Rows of features from a column of arrays."""
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
-
-
 def _features() -> Column:
     return F.array(*[F.col(name).cast("double") for name in FEATURES])
 
@@ -102,7 +101,7 @@ def fit_groups(
     """
 
     def fit(rows: pa.Table) -> pa.Table:
-        grown = list(trees.grow(_matrix(rows["x"]), rows["y"].to_numpy(), seed, num_trees, max_depth))
+        grown = list(trees.grow(trees.matrix(rows["x"]), rows["y"].to_numpy(), seed, num_trees, max_depth))
         features, values = zip(*grown)
         return pa.table({
             "symbol": pa.repeat(rows["symbol"][0], len(grown)),
@@ -180,7 +179,7 @@ def score_with(rows: DataFrame, models: DataFrame, output: str = "predicted_chan
 
     def predict(some: pa.Table, forest: pa.Table) -> pa.Table:
         grown = [(feature.values.to_numpy(), value.values.to_numpy()) for chunk in forest.to_batches() for feature, value in zip(chunk["feature"], chunk["value"])]
-        found = trees.predict(grown, _matrix(some["_x"])) if len(some) else np.empty(0)
+        found = trees.predict(grown, trees.matrix(some["_x"])) if len(some) else np.empty(0)
         return some.drop(["_piece", "_x"]).append_column(output, pa.array(found))
 
     places, keys = _places(rows.sparkSession), ["symbol", "_piece"]

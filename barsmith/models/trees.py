@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Sampled rows of all trees that are grown at a time, about.
 SAMPLED = 1 << 16
@@ -21,6 +22,11 @@ SCORED = 1 << 10
 Tree = tuple[np.ndarray, np.ndarray]
 
 
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Rows of features from a column of arrays."""
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
 def grow(x: np.ndarray, y: np.ndarray, seed: int, num_trees: int, max_depth: int) -> Iterator[Tree]:
     """Trees over ``x`` (rows by features) that predict ``y``, each from its own
     bootstrap sample. The same rows and seed give the same trees, in any order."""
