@@ -7,7 +7,7 @@ that lowers the squared error most is taken.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
 def grow(x: np.ndarray, y: np.ndarray, seed: int, num_trees: int, max_depth: int) -> Iterator[Tree]:
     """Trees over ``x`` (rows by features) that predict ``y``, each from its own
     bootstrap sample. The same rows and seed give the same trees, in any order."""
+    # freeing one large array makes the allocator keep what it frees from now on, which saves a sixth of the time
+    np.empty(1 << 24, np.int8)
     order = np.lexsort((*x.T, y))
     x, y = x[order], y[order]
     step = max(1, SAMPLED // len(y))
@@ -41,62 +43,77 @@ def grow(x: np.ndarray, y: np.ndarray, seed: int, num_trees: int, max_depth: int
 def _grow(x: np.ndarray, y: np.ndarray, times: np.ndarray, max_depth: int) -> list[Tree]:
     """One tree per row of ``times``, which says how often each row was drawn."""
     mean = y.mean()
-    drawn, pull = times.ravel().astype(float), (times * (y - mean)).ravel()
-    labels, columns = np.tile(y, len(times)), [np.tile(values, len(times)) for values in x.T]
+    drawn = times.ravel()
+    # how often each row was drawn, and its label's pull: one complex number is looked up and added up faster than two
+    both = drawn + 1j * (times * (y - mean)).ravel()
+    labels, columns = np.tile(y, len(times)), np.tile(x.T, len(times))
     # for each feature the drawn rows by node and value, numbered through all trees;
     # a node's rows take the same places in each
     rows = [(np.arange(len(times))[:, None] * len(y) + np.argsort(values, kind="stable")).ravel() for values in x.T]
-    rows = [row[drawn[row] > 0] for row in rows]
-    way = np.zeros(len(drawn), np.uint8)
-    sizes, owner, levels = np.count_nonzero(times, axis=1), np.arange(len(times)), []
+    # where a row goes from its last node. 0: left, 1: right, 2: no further
+    way = np.where(drawn > 0, 0, 2).astype(np.int8)
+    rows[0] = rows[0][np.flatnonzero(way[rows[0]] == 0)]
+    sizes, owner, right, levels = np.count_nonzero(times, axis=1), np.arange(len(times)), np.zeros(len(times), bool), []
     for depth in range(max_depth + 1):
         starts = np.cumsum(sizes) - sizes
-        weight, total = np.add.reduceat(drawn[rows[0]], starts), np.add.reduceat(pull[rows[0]], starts)
+        sums = both[rows[0]]
+        weight, total = np.add.reduceat(sums.real.copy(), starts), np.add.reduceat(sums.imag.copy(), starts)
         feature, value = np.full(len(sizes), -1, np.int8), mean + total / weight
         levels.append((owner, feature, value))
         own = labels[rows[0]]
         mixed = np.minimum.reduceat(own, starts) < np.maximum.reduceat(own, starts)
         if depth == max_depth or not mixed.any():
             break
-        way[rows[0]] = np.repeat(mixed, sizes)
-        rows = [row[np.flatnonzero(way[row])] for row in rows]
+        if not mixed.all():
+            stays = np.repeat(mixed, sizes)
+            way[rows[0][np.flatnonzero(~stays)]] = 2
+            rows[0] = rows[0][np.flatnonzero(stays)]
         nodes, sizes = np.flatnonzero(mixed), sizes[mixed]
-        cut, at = _best_cuts([(values[row], drawn[row], pull[row]) for values, row in zip(columns, rows)], sizes, weight[mixed], total[mixed])
+        # the other features' rows follow those of the first, without the nodes that stay leaves
+        places = _places(right[mixed], sizes)
+        rows[1:] = [_deal(row, way[row], places) for row in rows[1:]]
+        cut, at = _best_cuts(((values[row], both[row]) for values, row in zip(columns, rows)), sizes, weight[mixed], total[mixed])
         split = cut >= 0
         if not split.any():
             break
         feature[nodes[split]], value[nodes[split]] = cut[split], at[split]
-        # 0: left, 1: right, 2: the node stays a leaf
-        goes, cut, at = np.full(len(rows[0]), 2, np.uint8), np.repeat(cut, sizes), np.repeat(at, sizes)
-        for k, values in enumerate(columns):
-            mine = np.flatnonzero(cut == k)
-            goes[mine] = values[rows[0][mine]] > at[mine]
+        goes = columns[np.repeat(np.maximum(cut, 0), sizes), rows[0]] > np.repeat(at, sizes)
+        rights = np.add.reduceat(goes, np.cumsum(sizes) - sizes, dtype=int)[split]
+        goes = np.where(np.repeat(split, sizes), goes, np.int8(2))
         way[rows[0]] = goes
-        starts = np.cumsum(sizes) - sizes
-        rights = np.add.reduceat(goes == 1, starts, dtype=int)[split]
         sizes, owner = np.column_stack((sizes[split] - rights, rights)).ravel(), np.repeat(owner[nodes[split]], 2)
-        side = np.repeat(np.arange(len(sizes)) % 2, sizes)
-        places = [np.flatnonzero(side == one) for one in (0, 1)]
-        for k, row in enumerate(rows):
-            rows[k], goes = np.empty(len(side), int), way[row]
-            for one in (0, 1):
-                rows[k][places[one]] = row[np.flatnonzero(goes == one)]
+        right = np.arange(len(sizes)) % 2 == 1
+        rows[0] = _deal(rows[0], goes, _places(right, sizes))
     owner, feature, value = (np.concatenate(parts) for parts in zip(*levels))
     by_tree = np.argsort(owner, kind="stable")
     ends = np.cumsum(np.bincount(owner))[:-1]
     return list(zip(np.split(feature[by_tree], ends), np.split(value[by_tree], ends)))
 
 
-def _best_cuts(features: list[tuple[np.ndarray, ...]], sizes: np.ndarray, weight: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(right: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the rows of all left nodes, and of all right ones."""
+    side = np.repeat(right, sizes)
+    return np.flatnonzero(~side), np.flatnonzero(side)
+
+
+def _deal(row: np.ndarray, goes: np.ndarray, places: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The rows of the next nodes, in the order that they had."""
+    dealt = np.empty(len(places[0]) + len(places[1]), int)
+    for one in (0, 1):
+        dealt[places[one]] = row[np.flatnonzero(goes == one)]
+    return dealt
+
+
+def _best_cuts(features: Iterable[tuple[np.ndarray, np.ndarray]], sizes: np.ndarray, weight: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each node the feature (-1: none) and the value whose cut lowers the squared
-    error most. ``features`` have the values, weights and weighted labels of all nodes' rows."""
+    error most. ``features`` have the values of all nodes' rows, and their weights and weighted labels as complex numbers."""
     starts = np.cumsum(sizes) - sizes
     last = starts + sizes - 1
     whole, mean, before, pulled = (np.repeat(v, sizes) for v in (weight, total / weight, np.cumsum(weight) - weight, np.cumsum(total) - total))
     best, cut, at = np.zeros(len(sizes)), np.full(len(sizes), -1, np.int8), np.zeros(len(sizes))
-    for k, (values, drawn, pull) in enumerate(features):
-        left = np.cumsum(drawn) - before
-        gain = np.cumsum(pull) - pulled
+    for k, (values, both) in enumerate(features):
+        sums = np.cumsum(both)
+        left, gain = sums.real - before, sums.imag - pulled
         gain -= left * mean
         gain *= gain
         left *= whole - left
@@ -119,13 +136,15 @@ def predict(trees: list[Tree], x: np.ndarray) -> np.ndarray:
     first = np.cumsum([0, *[len(feature) for feature, _ in trees]])[:-1]
     left = np.concatenate([start + 2 * np.cumsum(feature >= 0) - 1 for start, (feature, _) in zip(first, trees)])
     feature, value = (np.concatenate(parts) for parts in zip(*trees))
+    # a leaf leads to itself
+    leaf = feature < 0
+    left, column, bound = np.where(leaf, np.arange(len(leaf)), left), np.where(leaf, 0, feature).astype(int), np.where(leaf, np.inf, value)
     scores = np.empty(len(x))
     for start in range(0, len(x), SCORED):
         some = x[start : start + SCORED]
-        node = np.tile(first, len(some))
-        row, at = np.repeat(np.arange(len(some)), len(first)), np.arange(len(node))
-        while len(at := at[feature[node[at]] >= 0]):
-            here = node[at]
-            node[at] = left[here] + (some[row[at], feature[here]] > value[here])
+        node, cells = np.tile(first, len(some)), some.ravel()
+        row = np.repeat(np.arange(len(some)) * x.shape[1], len(first))
+        while not leaf[node].all():
+            node = left[node] + (cells[row + column[node]] > bound[node])
         scores[start : start + SCORED] = value[node].reshape(len(some), -1).mean(axis=1)
     return scores

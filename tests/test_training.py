@@ -167,3 +167,13 @@ def test_training_jobs(spark, sf_dir, monkeypatch):
     trips = P.model_round_trip(spark, sf_dir).collect()
     assert {r["symbol"]: r["max_abs_diff"] for r in trips} == dict.fromkeys(counts, 0.0)
     assert {r["symbol"]: r["n_scored"] for r in trips} == {s: sum(n) for s, n in counts.items()}
+
+
+def _scans(table, name):
+    """How often a plan reads a table's files."""
+    return table._jdf.queryExecution().optimizedPlan().toString().count(f"Relation [{name}")
+
+
+def test_history_is_read_once(spark, sf_dir, tmp_path):
+    """The choice of trainable symbols does not read the history again."""
+    assert _scans(P.training_rows(spark, sf_dir), "batch_id") == 1

@@ -72,3 +72,19 @@ def test_only_asked_models_are_read(spark, tmp_path):
         if "S1-" not in str(path):
             path.write_text("damaged, made up for this test")
     assert forest.score(rows.where("symbol = 'S1'"), str(root)).where("predicted_change is not null").count() == 10
+
+
+def test_trees_and_scores_with_rows_that_cannot_be_cut():
+    """Made-up rows: many equal ones, pure nodes on each level, and values beyond those learned."""
+    made_up = np.random.default_rng(9)
+    x = made_up.integers(0, 4, size=(80, 3)).astype(float)
+    y = (x[:, 0] > 1) * 1.0 + (x[:, 1] > 2) * (x[:, 0] > 2) * made_up.normal(size=80)
+    order = np.lexsort((*x.T, y))
+    x, y = x[order], y[order]
+    asked = np.vstack((x, [[-np.inf, 9, 0], [np.inf, np.inf, np.inf]]))
+    for i, tree in enumerate(trees.grow(x, y, 3, 6, 5)):
+        times = np.bincount(np.random.default_rng((3, i)).integers(80, size=80), minlength=80)
+        drawn = times > 0
+        plain = _plain(x[drawn], y[drawn], times[drawn], 5)
+        assert trees.predict([tree], x[drawn]) == pytest.approx([_follow(plain, row) for row in x[drawn]])
+        assert np.isfinite(trees.predict([tree], asked)).all()
