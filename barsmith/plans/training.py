@@ -12,7 +12,7 @@ from barsmith.functions.times import ntz_literal
 from barsmith.models import forest
 from barsmith.operators import features as X
 from barsmith.operators.current import history
-from barsmith.operators.report import latest_window, symbol_report
+from barsmith.operators.report import symbol_report
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, FEATURES, MIN_TRAIN_ROWS
 from barsmith.session import run_folder, scratch_root
 from barsmith.sources.tables import read_table
@@ -78,6 +78,13 @@ def split_rows(history: DataFrame, seed: int) -> DataFrame:
     return X.split_shuffled(X.training_rows(history), seed).checkpoint()
 
 
+def keep_history(history: DataFrame) -> DataFrame:
+    """The same history, resolved once and kept for all steps of a job."""
+    spark, folder = history.sparkSession, run_folder(history.sparkSession, "history")
+    history.write.parquet(folder)
+    return spark.read.schema(history.schema).parquet(folder)
+
+
 def _split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     return split_rows(_history(spark, data_dir), seed)
 
@@ -144,6 +151,20 @@ def history_features(hist: DataFrame) -> DataFrame:
     )
 
 
+def latest_features(hist: DataFrame) -> DataFrame:
+    """The features of each symbol's latest history row."""
+    following = F.lead("window_start").over(X.by_time())
+    return history_features(hist.where("symbol is not null")).withColumn("_next", following).where("_next is null").drop("_next")
+
+
+def _with_models(hist: DataFrame, seed: int, models: str | None) -> tuple[DataFrame, str]:
+    """The history, and the folder of its symbols' models, which are trained if none is given."""
+    if models:
+        return hist, models
+    hist = keep_history(hist)
+    return hist, train_models(split_rows(hist, seed), seed)
+
+
 def predict_rows(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
     """Score every history row with its symbol's saved model; NULL when the
     symbol has no model or a feature is NULL. ``models`` is a folder of saved
@@ -155,10 +176,8 @@ def predict_rows(spark: SparkSession, data_dir: str, seed: int = 42, models: str
 def predict_latest(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
     """Predict the next window's change from each symbol's latest window
     (the row training drops for lack of a label). ``models`` as in :func:`predict_rows`."""
-    models = models or train_models(_split(spark, data_dir, seed), seed)
-    rows = history_features(_history(spark, data_dir))
-    latest = rows.join(latest_window(_history(spark, data_dir)).select("symbol", "window_start"), ["symbol", "window_start"], "left_semi")
-    return forest.score(latest, models).select("symbol", "window_start", "predicted_change")
+    hist, models = _with_models(_history(spark, data_dir), seed, models)
+    return forest.score(latest_features(hist), models).select("symbol", "window_start", "predicted_change")
 
 
 SCORE_FROM = dt.datetime(2025, 3, 8)

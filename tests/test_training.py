@@ -175,5 +175,26 @@ def _scans(table, name):
 
 
 def test_history_is_read_once(spark, sf_dir, tmp_path):
-    """The choice of trainable symbols does not read the history again."""
+    """Neither the choice of symbols nor that of their latest windows reads the history again."""
     assert _scans(P.training_rows(spark, sf_dir), "batch_id") == 1
+    assert _scans(P.latest_features(P._history(spark, sf_dir)), "batch_id") == 1
+
+
+def test_latest_features_are_those_of_the_latest_window(spark, sf_dir):
+    rows = P.history_features(P._history(spark, sf_dir)).collect()
+    latest = {r["symbol"]: r for r in sorted(rows, key=lambda r: r["window_start"])}
+    assert {r["symbol"]: r for r in P.latest_features(P._history(spark, sf_dir)).collect()} == latest
+
+
+def test_jobs_resolve_the_history_once(spark, sf_dir, monkeypatch):
+    """Training, forecasts and report of a job share one history."""
+    kept, keep = [], P.keep_history
+    monkeypatch.setattr(P, "keep_history", lambda history: kept.append(keep(history)) or kept[-1])
+    fit = forest.fit_groups
+    monkeypatch.setattr(forest, "fit_groups", lambda train, seed: fit(train, seed, 2, 2))
+    monkeypatch.setattr(forest, "train_changed", lambda train, root, seed: forest.train_per_symbol(train, root, seed))
+    monkeypatch.setattr(forest, "train_per_symbol", lambda train, root, seed: [forest.save_models(m, root) for m in forest.fit_groups(train, seed)])
+    for job in (P.predict_latest,):
+        kept.clear()
+        assert job(spark, sf_dir).where("predicted_change is not null").count()
+        assert len(kept) == 1
