@@ -208,9 +208,9 @@ def score_new_windows(
 def key_metrics(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
     """The report joined with each symbol's live model prediction. ``models``
     as in :func:`predict_rows`."""
-    report = symbol_report(_history(spark, data_dir))
-    predictions = predict_latest(spark, data_dir, seed, models).select("symbol", "predicted_change")
-    return report.join(predictions, "symbol", "left").select(
+    hist, models = _with_models(_history(spark, data_dir), seed, models)
+    predictions = forest.score(latest_features(hist), models).select("symbol", "predicted_change")
+    return symbol_report(hist).join(predictions, "symbol", "left").select(
         "symbol", "last_price", "30_day_avg", "30_day_high", "30_day_low", "predicted_change"
     )
 
