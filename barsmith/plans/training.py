@@ -169,8 +169,8 @@ def predict_rows(spark: SparkSession, data_dir: str, seed: int = 42, models: str
     """Score every history row with its symbol's saved model; NULL when the
     symbol has no model or a feature is NULL. ``models`` is a folder of saved
     models; without it they are trained first."""
-    models = models or train_models(_split(spark, data_dir, seed), seed)
-    return forest.score(history_features(_history(spark, data_dir)), models).select("symbol", "window_start", "predicted_change")
+    hist, models = _with_models(_history(spark, data_dir), seed, models)
+    return forest.score(history_features(hist), models).select("symbol", "window_start", "predicted_change")
 
 
 def predict_latest(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:
