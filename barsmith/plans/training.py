@@ -195,14 +195,13 @@ def score_new_windows(
     only, so later windows change neither a model nor an earlier forecast.
     """
     windows = history(read_table(spark, data_dir, "processed_windows"), as_of, (as_of - cutoff).days + 1 + days)
-    seen = windows.where(F.col("window_start") >= ntz_literal(cutoff - dt.timedelta(days=days)))
+    seen = keep_history(windows.where(F.col("window_start") >= ntz_literal(cutoff - dt.timedelta(days=days))))
     new = F.col("window_start") >= ntz_literal(cutoff)
     models = train_models(split_rows(seen.where(~new), seed), seed, models)
     following = F.lead("avg_price").over(X.by_time())
     actual = exact_ratio(following, F.col("avg_price")) - 1
-    later = seen.where(new).select("symbol", "window_start", actual.alias("actual_change"))
-    scored = forest.score(history_features(seen).where(new), models).select("symbol", "window_start", "predicted_change")
-    return scored.join(later, ["symbol", "window_start"])
+    later = history_features(seen).withColumn("actual_change", actual).where(new)
+    return forest.score(later, models).select("symbol", "window_start", "predicted_change", "actual_change")
 
 
 def key_metrics(spark: SparkSession, data_dir: str, seed: int = 42, models: str | None = None) -> DataFrame:

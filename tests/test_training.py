@@ -194,7 +194,7 @@ def test_jobs_resolve_the_history_once(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(forest, "fit_groups", lambda train, seed: fit(train, seed, 2, 2))
     monkeypatch.setattr(forest, "train_changed", lambda train, root, seed: forest.train_per_symbol(train, root, seed))
     monkeypatch.setattr(forest, "train_per_symbol", lambda train, root, seed: [forest.save_models(m, root) for m in forest.fit_groups(train, seed)])
-    for job in (P.key_metrics, P.predict_latest, P.predict_rows):
+    for job in (P.key_metrics, P.predict_latest, P.predict_rows, P.score_new_windows):
         kept.clear()
         assert job(spark, sf_dir).where("predicted_change is not null").count()
         assert len(kept) == 1
