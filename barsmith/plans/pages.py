@@ -15,7 +15,7 @@ from barsmith.operators import sinks as S
 from barsmith.operators.current import current_windows, in_look_back
 from barsmith.operators.windows import aggregate_windows
 from barsmith.plans.ingest import ingest_responses_to_raw
-from barsmith.plans.training import history_features, split_rows, train_models
+from barsmith.plans.training import latest_features, split_rows, train_models
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS
 from barsmith.session import run_folder
 from barsmith.sources.tables import read_table
@@ -25,9 +25,7 @@ log = logging.getLogger(__name__)
 
 def _forecasts(history: DataFrame, models: str) -> DataFrame:
     """Each symbol's forecast from its latest window: symbol, predicted_change."""
-    rows = history_features(history)
-    latest = R.latest_window(history).select("symbol", "window_start")
-    return forest.score(rows.join(latest, ["symbol", "window_start"], "left_semi"), models).select("symbol", "predicted_change")
+    return forest.score(latest_features(history), models).select("symbol", "predicted_change")
 
 
 def publish_pages(
