@@ -74,8 +74,9 @@ def trainable(history: DataFrame, min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
 
 def training_rows(history: DataFrame, min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """Labelled training rows of the trainable symbols, measures as double."""
+    whole = by_time().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # counted where the changes are computed anyway, so that the history is read once
-    counted = history.where("symbol is not null").withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
+    counted = history.where("symbol is not null").withColumn("_n", F.count(F.lit(1)).over(whole))
     gated = counted.where(F.col("_n") >= min_rows)
     labelled = label_next_change(drop_incomplete(with_changes(gated)))
     return labelled.select(
