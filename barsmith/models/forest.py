@@ -123,7 +123,9 @@ def save_models(models: Forests, root: str) -> None:
     """Save each model under its symbol's path, replacing an earlier one."""
     names = models.trees.sparkSession.createDataFrame([(symbol, _folder_name(symbol)) for symbol in models], "symbol string, model string")
     table = models.trees.join(F.broadcast(names), "symbol")
-    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model").parquet(root)
+    # hardly a value occurs twice in a forest, so a dictionary would only take time
+    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("parquet.enable.dictionary", "false")
+    writer.partitionBy("model").parquet(root)
 
 
 def load_models(spark: SparkSession, root: str, symbols: list[str]) -> DataFrame:
@@ -178,6 +180,7 @@ def score_with(rows: DataFrame, models: DataFrame, output: str = "predicted_chan
     copies = models.join(pieces, "symbol").select("*", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece")).drop("_pieces")
 
     def predict(some: pa.Table, forest: pa.Table) -> pa.Table:
+        forest = forest.sort_by("tree")  # a mean's last digits depend on the order
         grown = [(feature.values.to_numpy(), value.values.to_numpy()) for chunk in forest.to_batches() for feature, value in zip(chunk["feature"], chunk["value"])]
         found = trees.predict(grown, trees.matrix(some["_x"])) if len(some) else np.empty(0)
         return some.drop(["_piece", "_x"]).append_column(output, pa.array(found))

@@ -14,7 +14,7 @@ from barsmith.operators import features as X
 from barsmith.operators.current import history
 from barsmith.operators.report import symbol_report
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS, FEATURES, MIN_TRAIN_ROWS
-from barsmith.session import run_folder, scratch_root
+from barsmith.session import run_folder
 from barsmith.sources.tables import read_table
 
 
@@ -74,15 +74,19 @@ def train_test_split_chronological(spark: SparkSession, data_dir: str) -> DataFr
 
 def split_rows(history: DataFrame, seed: int) -> DataFrame:
     """Training rows of a history, split by seed, computed once and kept for all steps of a job."""
-    scratch_root(history.sparkSession)  # where checkpoints go
-    return X.split_shuffled(X.training_rows(history), seed).checkpoint()
+    return _keep(X.split_shuffled(X.training_rows(history), seed), "split")
 
 
 def keep_history(history: DataFrame) -> DataFrame:
     """The same history, resolved once and kept for all steps of a job."""
-    spark, folder = history.sparkSession, run_folder(history.sparkSession, "history")
-    history.write.parquet(folder)
-    return spark.read.schema(history.schema).parquet(folder)
+    return _keep(history, "history")
+
+
+def _keep(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, written once to a new folder, from where each step reads only the columns that it needs."""
+    spark, folder = rows.sparkSession, run_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
@@ -126,17 +130,17 @@ def model_round_trip(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     """Fit each model, save it, save again (overwrite), reload it, and score
     the symbol's training rows with both: the largest difference is 0."""
     split, root = _split(spark, data_dir, seed), run_folder(spark, "models")
-    keys, differences = ["symbol", "window_start"], run_folder(spark, "differences")
+    differences = run_folder(spark, "differences")
     schema = "symbol string, n_scored long, max_abs_diff double"
     spark.createDataFrame([], schema).write.parquet(differences)
     for fitted in forest.fit_groups(split.where(~F.col("is_test")), seed):
         fitted.trees.persist()
         forest.save_models(fitted, root)
         forest.save_models(fitted, root)
-        own = split.where(F.col("symbol").isin(fitted.symbols))
-        in_memory = forest.score_with(own, fitted.trees, "_a").select(*keys, "_a")
-        reloaded = forest.score(own, root, "_b").select(*keys, "_b")
-        in_memory.join(reloaded, keys).groupBy("symbol").agg(
+        own = split.where(F.col("symbol").isin(fitted.symbols)).select("symbol", "window_start", *FEATURES)
+        # the reloaded models score the rows that carry the first scores, so the two need no join
+        in_memory = forest.score_with(own, fitted.trees, "_a")
+        forest.score(in_memory, root, "_b").groupBy("symbol").agg(
             F.count(F.lit(1)).alias("n_scored"),
             F.max(F.abs(F.col("_a") - F.col("_b"))).cast("double").alias("max_abs_diff"),
         ).write.mode("append").parquet(differences)

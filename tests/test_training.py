@@ -198,3 +198,18 @@ def test_jobs_resolve_the_history_once(spark, sf_dir, monkeypatch):
         kept.clear()
         assert job(spark, sf_dir).where("predicted_change is not null").count()
         assert len(kept) == 1
+
+
+def test_steps_read_only_the_columns_they_need(spark, sf_dir):
+    symbols = P.split_rows(P._history(spark, sf_dir), 42).select("symbol")
+    assert "ReadSchema: struct<symbol:string>" in symbols._jdf.queryExecution().executedPlan().toString()
+
+
+def test_round_trip_scores_rows_with_both_forests_at_once(spark, sf_dir, monkeypatch):
+    """The reloaded models get the rows with the scores of those in memory, so no join brings the two together."""
+    fit, score, seen = forest.fit_groups, forest.score, []
+    monkeypatch.setattr(forest, "fit_groups", lambda train, seed: fit(train, seed, 2, 2))
+    monkeypatch.setattr(forest, "score", lambda rows, *args: seen.append(rows.columns) or score(rows, *args))
+    trips = P.model_round_trip(spark, sf_dir).collect()
+    assert trips and {r["max_abs_diff"] for r in trips} == {0.0}
+    assert all("_a" in columns for columns in seen)
