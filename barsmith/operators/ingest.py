@@ -35,12 +35,16 @@ VALUE_KEYS = {"open": OPEN_KEY, "high": HIGH_KEY, "low": LOW_KEY, "close": CLOSE
 
 
 RESPONSE_COLUMNS = ["response_id", "symbol", "source", "status_code", "body"]
+#: Shares per core, at least, that responses are dealt out to: parsing takes far longer than their size suggests.
+SPREAD = 4
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id (rows landed twice are identical copies),
     with only the columns ingestion reads."""
-    return responses.select(*RESPONSE_COLUMNS).dropDuplicates(["response_id"])
+    spark = responses.sparkSession
+    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), SPREAD * spark.sparkContext.defaultParallelism)
+    return responses.select(*RESPONSE_COLUMNS).repartition(places, "response_id").dropDuplicates(["response_id"])
 
 
 def series_of(body: Column) -> Column:
@@ -90,15 +94,18 @@ def explode_entries(responses: DataFrame) -> DataFrame:
     )
 
 
-def _bar_reason(entries: DataFrame) -> Column:
+def _checked(entries: DataFrame) -> DataFrame:
+    """Entries with their ``timestamp``, and the ``reason`` why they are no good bars (or NULL)."""
     prices_ok = F.lit(True)
     for name in PRICE_FIELDS:
         prices_ok = prices_ok & is_finite_decimal_text(F.col(name))
-    return (
-        F.when(parse_bar_time(F.col("bar_time")).isNull(), "bad_time")
+    reason = (
+        F.when(F.col("timestamp").isNull(), "bad_time")
         .when(~prices_ok, "bad_price")
         .when(~is_digits(F.col("volume")) | F.col("volume").try_cast("bigint").isNull(), "bad_volume")
     )
+    # columns of their own, so that each is computed once for all that use it
+    return entries.withColumn("timestamp", parse_bar_time(F.col("bar_time"))).withColumn("reason", reason)
 
 
 def normalize_entries(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -109,16 +116,15 @@ def normalize_entries(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     the entry is a good bar. Prices become decimal(18,4), rounded half up.
     Measures are NULL when the entry is not ok. The columns in ``keep`` stay.
     """
-    reason = _bar_reason(entries)
-    ok = reason.isNull()
-    return entries.select(
+    ok = F.col("reason").isNull()
+    return _checked(entries).select(
         "response_id",
         "symbol",
-        parse_bar_time(F.col("bar_time")).alias("timestamp"),
+        "timestamp",
         *[F.when(ok, to_price(F.col(name))).alias(name) for name in PRICE_FIELDS],
         F.when(ok, F.col("volume").try_cast("bigint")).alias("volume"),
         ok.alias("ok"),
-        reason.alias("reason"),
+        "reason",
         "bar_time",
         *keep,
     )
@@ -222,12 +228,10 @@ def chart_documents(responses: DataFrame) -> DataFrame:
 def publishable_bars(responses: DataFrame) -> DataFrame:
     """Bars whose five values parse (finite prices, digits-only volume),
     repeats across responses kept, typed for a message: prices as double."""
-    entries = explode_entries(responses)
-    reason = _bar_reason(entries)
-    return entries.where(reason.isNull()).select(
+    return _checked(explode_entries(responses)).where(F.col("reason").isNull()).select(
         "response_id",
         "symbol",
-        parse_bar_time(F.col("bar_time")).alias("timestamp"),
+        "timestamp",
         *[F.col(name).try_cast("double").alias(name) for name in PRICE_FIELDS],
         F.col("volume").try_cast("bigint").alias("volume"),
     )

@@ -15,7 +15,7 @@ from barsmith.operators import sinks as S
 from barsmith.operators.current import current_windows, in_look_back
 from barsmith.operators.windows import aggregate_windows
 from barsmith.plans.ingest import ingest_responses_to_raw
-from barsmith.plans.training import latest_features, split_rows, train_models
+from barsmith.plans.training import keep_history, latest_features, split_rows, train_models
 from barsmith.schemas import DEFAULT_AS_OF, DEFAULT_DAYS
 from barsmith.session import run_folder
 from barsmith.sources.tables import read_table
@@ -83,7 +83,7 @@ def quotes_to_dashboard(
     windows = f"{folder}/windows"
     bars = ingest_responses_to_raw(spark, data_dir, folder)
     S.upsert_changed_windows(aggregate_windows(bars), windows, run_folder(spark, "changed-windows"))
-    history = in_look_back(S.read_windows(spark, windows, dated=True), as_of, days)
+    history = keep_history(in_look_back(S.read_windows(spark, windows, dated=True), as_of, days))
     models = train_models(split_rows(history, seed), seed, f"{folder}/models")
     report = R.symbol_report(history).join(history.groupBy("symbol").agg(F.count("*").alias("n_windows")), "symbol")
     return report.join(_forecasts(history, models), "symbol", "left")

@@ -3,6 +3,7 @@ import pytest
 from barsmith.operators import ingest as I
 from barsmith.plans import ingest as P
 from barsmith.plans import reference_sql
+from barsmith.sources.tables import read_table
 from tests.oracle import assert_same
 
 JOBS = {
@@ -108,3 +109,9 @@ def test_landed_once_with_counts(spark, tmp_path):
     more = df.unionByName(_responses(spark, [(6, "BBB", "intraday", 200, GOOD)]))
     assert P.land_responses(more, str(tmp_path / "landed")) == P.LoadCounts(2, 0, 0)
     assert P.load_landed_bars(spark, str(tmp_path / "landed"), raw) == 2
+
+
+def test_each_value_is_checked_once(spark, sf_dir):
+    """Neither the typed columns nor the reason of a refusal repeat the checks of an entry."""
+    plan = I.landed_bars(read_table(spark, sf_dir, "quote_responses"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(close") == plan.count("RLIKE(bar_time") == 1
